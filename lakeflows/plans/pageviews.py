@@ -45,26 +45,30 @@ def pageview_items_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pv.page_items(_pageviews(spark, tables_dir))
 
 
-def load_pageviews(spark: SparkSession, tables_dir: str, table_dir: str) -> str:
+def load_pageviews(spark: SparkSession, tables_dir: str, table_dir: str) -> DataFrame:
     """Write valid dump lines into a page-view table partitioned by period and file.
 
     Each dump file is its own partition inside its period, and partitions are
     overwritten dynamically: reloading a file replaces that file's rows and
     leaves the rest of the table as it was.  Invalid lines are written to a
-    quarantine table beside it.  Returns the table path.
+    quarantine table beside it.  Returns the loaded rows as computed.
     """
     parsed = _parsed(spark, tables_dir)
-    keyed = pv.pageviews(parsed).withColumn("file_key", F.sha1("path"))
-    write_partitions_replacing(keyed, table_dir, ["period", "file_key"])
+    loaded = pv.pageviews(parsed)
+    write_partitions_replacing(loaded.withColumn("file_key", F.sha1("path")), table_dir, ["period", "file_key"])
     write_parquet(pv.pageview_rejects(parsed), table_dir + "_quarantine", mode="append")
-    return table_dir
+    return loaded
+
+
+def read_pageviews(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Read a table written by :func:`load_pageviews`."""
+    return spark.read.schema(PAGEVIEW_TABLE_SCHEMA).parquet(table_dir).select(*pv.PAGEVIEW_COLUMNS)
 
 
 def pageview_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed page-view table, written partitioned by period and read back."""
+    """The typed page-view table, written partitioned by period, invalid lines quarantined."""
     start(spark)
-    path = load_pageviews(spark, tables_dir, new_output_dir(spark, "pageviews"))
-    return spark.read.schema(PAGEVIEW_TABLE_SCHEMA).parquet(path).select(*pv.PAGEVIEW_COLUMNS)
+    return load_pageviews(spark, tables_dir, new_output_dir(spark, "pageviews"))
 
 
 def project_monthly_views(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,8 +11,13 @@ from pyspark.sql import functions as F
 def write_parquet(
     df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()
 ) -> None:
-    """Write a Parquet dataset; the default mode replaces a previous dataset at ``path``."""
-    writer = df.write.mode(mode)
+    """Write a Parquet dataset; the default mode replaces a previous dataset at ``path``.
+
+    A partitioned write first rebalances rows on the partition columns, so each
+    partition value is written by few tasks (few files) while adaptive
+    execution still splits a value that holds too many rows.
+    """
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -25,7 +30,8 @@ def write_partitions_replacing(df: DataFrame, path: str, partition_by: Sequence[
     slice's rows and leaves every other partition untouched.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
