@@ -46,20 +46,15 @@ def _quarantine(parsed: DataFrame, checks: list[tuple[Column, str]]) -> Column:
     return reason
 
 
-def parse_trips(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed trips and the quarantine of invalid lines.
-
-    A line is valid with at least ten fields whose id, duration, start
-    terminal, end terminal and bike fields are 32-bit integers.  The zip code
-    is set only when exactly eleven fields remain.  Returns ``(trips, rejects)``.
-    """
-    body = lines.where(F.col("value") != TRIP_HEADER)
+def classify_trip_lines(lines: DataFrame) -> DataFrame:
+    """Every trip line with ``is_header``, typed fields and a rejection ``reason``."""
     f = jvm_split("value", ",")
     n = F.size(f)
-    typed = body.select(
+    typed = lines.select(
         "path",
         "line_no",
         "value",
+        (F.col("value") == TRIP_HEADER).alias("is_header"),
         n.alias("n_fields"),
         parse_int32(F.get(f, 0)).alias("id"),
         parse_int32(F.get(f, 1)).alias("duration"),
@@ -84,7 +79,18 @@ def parse_trips(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
             (F.col("bike").isNull(), "bike is not an integer"),
         ],
     )
-    checked = typed.withColumn("reason", reason)
+    return typed.withColumn("reason", F.when(~F.col("is_header"), reason))
+
+
+def parse_trips(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed trips and the quarantine of invalid lines.
+
+    Header lines are dropped wherever they occur.  A line is valid with at
+    least ten fields whose id, duration, start terminal, end terminal and bike
+    fields are 32-bit integers.  The zip code is set only when exactly eleven
+    fields remain.  Returns ``(trips, rejects)``.
+    """
+    checked = classify_trip_lines(lines).where(~F.col("is_header"))
     trips = checked.where(F.col("reason").isNull()).select("path", "line_no", *TRIP_COLUMNS)
     rejects = checked.where(F.col("reason").isNotNull()).select("path", "line_no", "value", "reason")
     return trips, rejects
@@ -96,14 +102,14 @@ def unique_trips(trips: DataFrame) -> DataFrame:
     return first_by_key(trips, ["id"], ["path", "line_no"], values).select(*TRIP_COLUMNS)
 
 
-def parse_stations(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid station lines (with position) and the quarantine of invalid ones."""
-    body = lines.where(F.col("value") != STATION_HEADER)
+def classify_station_lines(lines: DataFrame) -> DataFrame:
+    """Every station line with ``is_header``, typed fields and a rejection ``reason``."""
     f = jvm_split("value", ",")
-    typed = body.select(
+    typed = lines.select(
         "path",
         "line_no",
         "value",
+        (F.col("value") == STATION_HEADER).alias("is_header"),
         F.size(f).alias("n_fields"),
         parse_int32(F.get(f, 0)).alias("id"),
         F.get(f, 1).alias("name"),
@@ -123,7 +129,12 @@ def parse_stations(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
             (F.col("docks").isNull(), "dock count is not an integer"),
         ],
     )
-    checked = typed.withColumn("reason", reason)
+    return typed.withColumn("reason", F.when(~F.col("is_header"), reason))
+
+
+def parse_stations(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid station lines (with position) and the quarantine of invalid ones; headers dropped."""
+    checked = classify_station_lines(lines).where(~F.col("is_header"))
     valid = checked.where(F.col("reason").isNull()).select("path", "line_no", *STATION_COLUMNS)
     rejects = checked.where(F.col("reason").isNotNull()).select("path", "line_no", "value", "reason")
     return valid, rejects
