@@ -13,6 +13,7 @@ from lakeflows.functions.strings import (
     parse_decimal_number,
     parse_int32,
     parse_int64,
+    with_split,
 )
 from lakeflows.functions.titles import clean_title, title_year, title_slug
 from lakeflows.functions.geo import trip_distance_miles
@@ -33,6 +34,7 @@ __all__ = [
     "parse_decimal_number",
     "parse_int32",
     "parse_int64",
+    "with_split",
     "clean_title",
     "title_year",
     "title_slug",

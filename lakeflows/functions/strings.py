@@ -13,7 +13,7 @@ conventions follow ``String.split`` and ``String.trim``:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters U+0000 .. U+0020, the set removed by a JVM String.trim().
@@ -34,17 +34,43 @@ def _literal_regex(text: str) -> str:
     return "\\Q" + text + "\\E"
 
 
+_REGEX_META = ".$|()[{^?*+\\"
+
+
+def _split_pattern(delimiter: str) -> str:
+    """A Java regex for a literal delimiter; one-character delimiters get the form that
+    ``String.split`` handles without the regex engine."""
+    if len(delimiter) == 1:
+        return "\\" + delimiter if delimiter in _REGEX_META else delimiter
+    return _literal_regex(delimiter)
+
+
+def _strip_trailing(c: Column, delimiter: str) -> Column:
+    if len(delimiter) == 1:
+        return F.rtrim(c, F.lit(delimiter))
+    return F.regexp_replace(c, f"(?:{_literal_regex(delimiter)})+\\z", "")
+
+
 def jvm_split(c: Column | str, delimiter: str) -> Column:
     """Split on a literal delimiter, dropping trailing empty fields like the JVM."""
     c = _col(c)
-    pattern = _literal_regex(delimiter)
-    stripped = F.regexp_replace(c, f"(?:{pattern})+\\z", "")
+    stripped = _strip_trailing(c, delimiter)
     only_delimiters = (F.length(c) > 0) & (F.length(stripped) == 0)
     return F.when(only_delimiters, F.array().cast("array<string>")).otherwise(
-        F.split(stripped, pattern)
+        F.split(stripped, _split_pattern(delimiter))
     )
 
 
+def with_split(df: DataFrame, source: str, delimiter: str, into: str) -> DataFrame:
+    """Add ``into``: :func:`jvm_split` of column ``source``, computed once per row.
+
+    The array is produced by a one-element ``explode`` rather than a projection,
+    so filters on fields parsed from it (validity checks) stay above it instead
+    of being pushed down with the split expression copied into them.
+    """
+    return df.select("*", F.explode(F.array(jvm_split(source, delimiter))).alias(into))
+
+
 def jvm_trim(c: Column | str) -> Column:
     """Strip characters U+0000 to U+0020 at both ends."""
     return F.btrim(_col(c), F.lit(JVM_BLANKS))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeflows.functions import clean_title, jvm_split, parse_int32, title_slug, title_year
+from lakeflows.functions import clean_title, jvm_split, parse_int32, title_slug, title_year, with_split
 from lakeflows.operators.common import count_where, last_by_key
 
 HEADER_FIRST_FIELD = "movieId"
@@ -32,7 +32,7 @@ ITEM_COLUMNS = (
 
 def parse_catalogue(lines: DataFrame) -> DataFrame:
     """Classify catalogue lines as ``header``, ``bad`` or ``movie`` and split movie fields."""
-    fields = jvm_split("value", ",")
+    fields = F.col("_f")
     first = F.get(fields, 0)
     movie_id = parse_int32(first)
     kind = (
@@ -41,7 +41,7 @@ def parse_catalogue(lines: DataFrame) -> DataFrame:
         .otherwise(F.lit("movie"))
     )
     middle = F.slice(fields, 2, F.greatest(F.size(fields) - 2, F.lit(0)))
-    return lines.select(
+    return with_split(lines, "value", ",", "_f").select(
         "path",
         "line_no",
         "value",

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeflows.functions import first_match_or, jvm_split, jvm_trim, parse_int64
+from lakeflows.functions import first_match_or, jvm_trim, parse_int64, with_split
 from lakeflows.operators.common import count_where, last_by_key, top_k, top_k_per_group
 from lakeflows.sources import files_one_level_below
 
@@ -38,7 +38,7 @@ def dump_period(path):
 
 def parse_dump_lines(lines: DataFrame, root: str = DUMP_ROOT) -> DataFrame:
     """Every line with its file's scan flag and period, parsed fields and a rejection reason."""
-    f = jvm_split("value", " ")
+    f = F.col("_f")
     n = F.size(f)
     views = parse_int64(F.get(f, 2))
     size = parse_int64(F.get(f, 3))
@@ -48,7 +48,7 @@ def parse_dump_lines(lines: DataFrame, root: str = DUMP_ROOT) -> DataFrame:
         .when(size.isNull(), F.lit("size is not a 64-bit integer"))
     )
     domain = F.get(f, 0)
-    return lines.select(
+    return with_split(lines, "value", " ", "_f").select(
         "path",
         "line_no",
         "value",

@@ -13,13 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeflows.functions import jvm_split
+from lakeflows.functions import with_split
 from lakeflows.operators.common import count_where, top_k
 
 
 def tokens(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per token (``word``), with the ``keep`` columns of its line."""
-    return lines.select(*keep, F.explode(jvm_split("value", " ")).alias("word"))
+    return with_split(lines, "value", " ", "_tokens").select(*keep, F.explode("_tokens").alias("word"))
 
 
 def word_counts(lines: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeflows.functions import (
-    jvm_split,
+    with_split,
     parse_decimal_number,
     parse_int32,
     parse_trip_time,
@@ -48,9 +48,9 @@ def _quarantine(parsed: DataFrame, checks: list[tuple[Column, str]]) -> Column:
 
 def classify_trip_lines(lines: DataFrame) -> DataFrame:
     """Every trip line with ``is_header``, typed fields and a rejection ``reason``."""
-    f = jvm_split("value", ",")
+    f = F.col("_f")
     n = F.size(f)
-    typed = lines.select(
+    typed = with_split(lines, "value", ",", "_f").select(
         "path",
         "line_no",
         "value",
@@ -104,8 +104,8 @@ def unique_trips(trips: DataFrame) -> DataFrame:
 
 def classify_station_lines(lines: DataFrame) -> DataFrame:
     """Every station line with ``is_header``, typed fields and a rejection ``reason``."""
-    f = jvm_split("value", ",")
-    typed = lines.select(
+    f = F.col("_f")
+    typed = with_split(lines, "value", ",", "_f").select(
         "path",
         "line_no",
         "value",
