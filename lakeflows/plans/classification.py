@@ -52,3 +52,19 @@ def gbt_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gbt_model_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, _ = train_classifier(spark, tables_dir)
     return cl.model_trees(spark, model)
+
+
+# Reference SQL (DuckDB dialect): labels numbered by falling frequency, ties by label text.
+LABEL_INDEX_SQL = """
+WITH samples AS (
+  SELECT CAST(CAST(split_part(trim(value, ' ' || chr(9) || chr(13) || chr(10)), ' ', 1) AS DOUBLE) AS VARCHAR)
+         AS label_text
+  FROM training_lines
+  WHERE trim(value, ' ' || chr(9) || chr(13) || chr(10)) <> ''
+    AND NOT starts_with(trim(value, ' ' || chr(9) || chr(13) || chr(10)), '#')
+)
+SELECT label_text, count(*) AS samples,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, label_text) - 1 AS DOUBLE) AS "index"
+FROM samples
+GROUP BY label_text
+"""

@@ -146,3 +146,48 @@ def ratings_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     start(spark)
     latest, _ = rt.latest_ratings(_ratings(spark, tables_dir))
     return latest.select("userid", "movieid", "rating", "rated_at")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for checking the jobs.
+
+# Rating summary per non-null movie id, every row counted as given.
+MOVIE_RATING_STATS_SQL = """
+SELECT movieid, count(*) AS rows, count(rating) AS ratings, count(DISTINCT userid) AS raters,
+       avg(rating) AS mean_rating, min(rating) AS min_rating, max(rating) AS max_rating,
+       min(rated_at) AS first_rated, max(rated_at) AS last_rated
+FROM movie_ratings
+WHERE movieid IS NOT NULL
+GROUP BY movieid
+"""
+
+# Rating activity per non-null user, with distinct UTC rating days.
+USER_RATING_ACTIVITY_SQL = """
+SELECT userid, count(*) AS rows, count(DISTINCT movieid) AS movies, avg(rating) AS mean_rating,
+       min(rated_at) AS first_rated, max(rated_at) AS last_rated,
+       count(DISTINCT CAST(timezone('UTC', rated_at) AS DATE)) AS active_days
+FROM movie_ratings
+WHERE userid IS NOT NULL
+GROUP BY userid
+"""
+
+# Catalogue lines listing each genre: lines split on commas (trailing empty fields
+# dropped), headers and lines without a 32-bit integer id dropped, genres split on pipes.
+GENRE_LINE_COUNTS_SQL = """
+WITH split AS (
+  SELECT CASE WHEN length(value) > 0 AND length(rtrim(value, ',')) = 0 THEN []::VARCHAR[]
+              ELSE string_split(rtrim(value, ','), ',') END AS f
+  FROM movie_lines
+), movies AS (
+  SELECT f[-1] AS last_field
+  FROM split
+  WHERE len(f) > 0 AND f[1] <> 'movieId'
+    AND regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f[1] AS INTEGER) IS NOT NULL
+)
+SELECT genre, count(*) AS movies
+FROM (
+  SELECT unnest(CASE WHEN length(last_field) > 0 AND length(rtrim(last_field, '|')) = 0 THEN []::VARCHAR[]
+                     ELSE string_split(rtrim(last_field, '|'), '|') END) AS genre
+  FROM movies
+)
+GROUP BY genre
+"""

@@ -130,3 +130,60 @@ def movie_monthly_wiki_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 def preview_rows(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     start(spark)
     return pv.preview_rows(lines(spark, tables_dir, "pageview_lines"), n)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for checking the jobs.
+
+# Valid lines of dump files one folder below the root, with project and mobile flag.
+_DUMP_LINES_CTE = """
+WITH split AS (
+  SELECT path, line_no,
+         CASE WHEN length(value) > 0 AND length(rtrim(value, ' ')) = 0 THEN []::VARCHAR[]
+              ELSE string_split(rtrim(value, ' '), ' ') END AS f
+  FROM pageview_lines
+  WHERE regexp_full_match(path, '/lake/wikidumps/[^/]+/[^/]*\\.combined')
+), valid AS (
+  SELECT path, line_no, f[1] AS domain, split_part(f[1], '.', 1) AS project,
+         ends_with(f[1], '.m') AS mobile, f[2] AS name, CAST(f[3] AS BIGINT) AS views,
+         coalesce(regexp_extract(path, '[0-9]{4}-[0-9]{2}'), '') AS found_period
+  FROM split
+  WHERE len(f) >= 4
+    AND regexp_full_match(f[3], '[+-]?[0-9]+') AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL
+    AND regexp_full_match(f[4], '[+-]?[0-9]+') AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL
+)
+"""
+
+# The ten projects with the most views.
+TOP_PROJECTS_SQL = _DUMP_LINES_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY views DESC, project) AS INTEGER) AS rank, project, views
+FROM (SELECT project, CAST(sum(views) AS BIGINT) AS views FROM valid GROUP BY project)
+QUALIFY rank <= 10
+"""
+
+# Views and mobile share per project.
+MOBILE_SHARE_SQL = _DUMP_LINES_CTE + """
+SELECT project, CAST(sum(views) AS BIGINT) AS views,
+       CAST(coalesce(sum(views) FILTER (WHERE mobile), 0) AS BIGINT) AS mobile_views,
+       CASE WHEN sum(views) <> 0
+            THEN coalesce(sum(views) FILTER (WHERE mobile), 0) / sum(views) END AS mobile_share
+FROM valid
+GROUP BY project
+"""
+
+# Lines, views, mobile views and distinct page names per period and project.
+PROJECT_MONTHLY_VIEWS_SQL = _DUMP_LINES_CTE + """
+SELECT CASE WHEN found_period = '' THEN 'none' ELSE found_period END AS period, project,
+       count(*) AS lines, CAST(sum(views) AS BIGINT) AS views,
+       CAST(coalesce(sum(views) FILTER (WHERE ends_with(domain, '.m')), 0) AS BIGINT) AS mobile_views,
+       count(DISTINCT name) AS pages
+FROM valid
+GROUP BY 1, 2
+"""
+
+# The ten most viewed pages of each project.
+TOP_PAGES_PER_PROJECT_SQL = _DUMP_LINES_CTE + """
+SELECT project, CAST(row_number() OVER (PARTITION BY project ORDER BY views DESC, name) AS INTEGER) AS rank,
+       name, views
+FROM (SELECT project, name, CAST(sum(views) AS BIGINT) AS views FROM valid GROUP BY project, name)
+QUALIFY rank <= 10
+"""

@@ -40,3 +40,47 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_top_words(spark: SparkSession, tables_dir: str, share: float = 0.005) -> DataFrame:
     start(spark)
     return tx.frequent_words(_lines(spark, tables_dir), share)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for checking the jobs.
+
+# Tokens split on single spaces with trailing empty tokens dropped; counted per token.
+WORD_COUNT_SQL = """
+SELECT word, count(*) AS count
+FROM (
+  SELECT unnest(CASE WHEN length(value) > 0 AND length(rtrim(value, ' ')) = 0 THEN []::VARCHAR[]
+                     ELSE string_split(rtrim(value, ' '), ' ') END) AS word
+  FROM text_lines
+)
+GROUP BY word
+"""
+
+# Lines containing a lower-case a, a lower-case b, and all lines.
+LETTER_LINE_COUNTS_SQL = """
+SELECT count(*) FILTER (WHERE contains(value, 'a')) AS lines_with_a,
+       count(*) FILTER (WHERE contains(value, 'b')) AS lines_with_b,
+       count(*) AS total_lines
+FROM text_lines
+"""
+
+# Lines holding the literal substring 'the'.
+LINES_WITH_THE_SQL = """
+SELECT path, line_no, value FROM text_lines WHERE contains(value, 'the')
+"""
+
+# The 20 most frequent non-empty tokens.
+TOP_WORDS_SQL = """
+WITH counts AS (
+  SELECT word, count(*) AS count
+  FROM (
+    SELECT unnest(CASE WHEN length(value) > 0 AND length(rtrim(value, ' ')) = 0 THEN []::VARCHAR[]
+                       ELSE string_split(rtrim(value, ' '), ' ') END) AS word
+    FROM text_lines
+  )
+  WHERE word <> ''
+  GROUP BY word
+)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count
+FROM counts
+QUALIFY rank <= 20
+"""
