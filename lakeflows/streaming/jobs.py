@@ -66,26 +66,48 @@ def start_cumulative_word_count(lines: DataFrame, table: str, checkpoint: str, *
 
 
 def start_daily_word_count(
-    lines: DataFrame, table: str, checkpoint: str, delay: str = "1 day", **trigger
+    lines: DataFrame, table: str, checkpoint: str, delay_hours: int = 24, **trigger
 ) -> StreamingQuery:
-    """Non-empty word counts per UTC day of arrival, dropping files more than ``delay`` behind.
-
-    The watermark trails the latest arrival seen by ``delay``; a file whose
-    day window ends at or before it is late and dropped.  Each batch writes
-    the (day, word) counts it changed; :func:`current_rows` gives the table.
+    """Non-empty word counts per UTC day of arrival, ignoring files a day behind the stream.
+
+    ``W`` is the latest arrival among all earlier micro-batches; a file whose
+    day window ends at or before ``W - delay_hours`` is late and adds nothing.
+    Spark's own watermark filters late rows with the previous batch's
+    watermark, one batch behind this rule, so the job keeps ``W`` itself: every
+    batch records its latest arrival in ``<table>_progress`` (per ``batch_id``)
+    and its counts in ``table``.  Both writes replace a replayed batch, and
+    ``W`` only reads earlier batches, so a replay gives the same rows.
+    :func:`daily_totals` sums the counts.
     """
-    words = tx.tokens(lines, keep=["arrived_at"]).where(F.col("word") != "")
-    counts = (
-        words.withWatermark("arrived_at", delay)
-        .groupBy(F.window("arrived_at", "1 day").alias("w"), "word")
-        .agg(F.count("*").alias("count"))
-        .select(F.to_date(F.col("w.start")).alias("day"), "word", "count")
-    )
+    spark = lines.sparkSession
+    progress = table + "_progress"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, batch_id, table)
+        try:
+            earlier = spark.read.schema("arrived_at timestamp, batch_id bigint").parquet(progress)
+            latest = earlier.where(F.col("batch_id") < batch_id).agg(F.max("arrived_at")).first()[0]
+        except Exception as missing:  # first batch: nothing recorded yet
+            if "PATH_NOT_FOUND" not in str(missing) and "does not exist" not in str(missing):
+                raise
+            latest = None
+        window_end = F.date_trunc("day", F.col("arrived_at")) + F.expr("INTERVAL 1 DAY")
+        kept = batch
+        if latest is not None:
+            cutoff = F.lit(latest) - F.expr(f"INTERVAL {int(delay_hours)} HOURS")
+            kept = batch.where(window_end > cutoff)
+        words = tx.tokens(kept, keep=["arrived_at"]).where(F.col("word") != "")
+        counts = words.groupBy(F.to_date(F.date_trunc("day", "arrived_at")).alias("day"), "word").agg(
+            F.count("*").alias("count")
+        )
+        _write_batch(counts, batch_id, table)
+        _write_batch(batch.agg(F.max("arrived_at").alias("arrived_at")), batch_id, progress)
+
+    return _start(lines, handle, checkpoint, **trigger)
+
 
-    return _start(counts, handle, checkpoint, output_mode="update", **trigger)
+def daily_totals(changes: DataFrame) -> DataFrame:
+    """Word counts per day summed over the per-batch counts of :func:`start_daily_word_count`."""
+    return changes.groupBy("day", "word").agg(F.sum("count").cast("bigint").alias("count"))
 
 
 def start_project_views(lines: DataFrame, table: str, checkpoint: str, **trigger) -> StreamingQuery:
