@@ -4,9 +4,9 @@ A catalogue title such as ``Blue Gate The (Porte bleue La) (1998)`` carries the
 release year in parentheses, alternate names in further parentheses and a
 trailing article.  The rules, applied in order:
 
-1. If the title holds a year (four digits that alone fill a pair of
-   parentheses), delete every copy of that ``(year)`` and every double quote,
-   then trim.
+1. If the title holds a year greater than 0 (four digits that alone fill a
+   pair of parentheses), delete every copy of that ``(year)`` and every double
+   quote, then trim.
 2. If a ``(`` occurs after the first character, cut at the first ``(`` and trim.
 3. If the text ends with `` The`` (case-sensitive), move that article to the
    front.
@@ -44,7 +44,7 @@ def clean_title(title: Column | str) -> Column:
     title = _col(title)
     year = _year_text(title)
     step1 = F.when(
-        year != "",
+        F.coalesce(year.try_cast("int"), F.lit(0)) > 0,
         jvm_trim(
             F.replace(
                 F.replace(title, F.concat(F.lit("("), year, F.lit(")")), F.lit("")),

@@ -18,16 +18,19 @@ def _samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def training_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """LIBSVM sample lines as labelled sparse vectors (zero-based indices); blank and comment lines skipped."""
     start(spark)
     return _samples(spark, tables_dir)
 
 
 def label_index_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct labels numbered by falling frequency, as the label indexer fitted on all samples."""
     start(spark)
     return cl.label_index_map(_samples(spark, tables_dir))
 
 
 def feature_category_maps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category index of every value of each feature with at most four distinct values."""
     start(spark)
     return cl.feature_category_maps(_samples(spark, tables_dir))
 
@@ -50,6 +53,7 @@ def gbt_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gbt_model_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The learned boosted trees as readable text, one row per tree, for inspection after training."""
     model, _ = train_classifier(spark, tables_dir)
     return cl.model_trees(spark, model)
 

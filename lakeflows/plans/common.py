@@ -15,8 +15,10 @@ def start(spark: SparkSession) -> SparkSession:
 
 
 def lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read the line table ``name``."""
     return read_line_table(spark, tables_dir, name)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read the Parquet table ``name``."""
     return read_table(spark, tables_dir, name)

@@ -61,41 +61,49 @@ def game_event_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def question_answer_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy, answer speed and reach of every question over the kept (first-delivered) games."""
     start(spark)
     return gm.question_answer_stats(_kept(spark, tables_dir))
 
 
 def daily_question_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers, correct answers and mean speed per UTC event day and question."""
     start(spark)
     return gm.daily_question_usage(_kept(spark, tables_dir))
 
 
 def player_game_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-player games, answers, correct answers, score and active period over kept games."""
     start(spark)
     return gm.player_game_stats(_kept(spark, tables_dir))
 
 
 def game_type_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily games, players, mean questions and late deliveries per game type."""
     start(spark)
     return gm.game_type_daily(_kept(spark, tables_dir))
 
 
 def event_week_year_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar date and legacy week-based-year date of every timestamped event line."""
     start(spark)
     return gm.week_year_dates(_events(spark, tables_dir))
 
 
 def player_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Play sessions: each player's games split where more than ``gap_minutes`` pass between games."""
     start(spark)
     return gm.player_sessions(_kept(spark, tables_dir), gap_minutes)
 
 
 def approx_answer_speed_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile answer speed per game type."""
     start(spark)
     return gm.answer_speed_quantiles(_kept(spark, tables_dir))
 
 
 def answer_speed_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trigger rows for games with implausibly fast correct answers."""
     start(spark)
     return gm.answer_speed_anomalies(_kept(spark, tables_dir))
 

@@ -37,6 +37,7 @@ def movie_catalogue_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Release year, display title and slug of every catalogue line, case kept."""
     start(spark)
     return mv.title_parts(mv.catalogue_movies(_parsed(spark, tables_dir)))
 
@@ -77,42 +78,50 @@ def movie_items_with_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def movie_catalog_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The movie table keyed by id, each id holding its last catalogue line."""
     start(spark)
     return _catalogue(spark, tables_dir)
 
 
 def movie_year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movies per release year, and those that list genres."""
     start(spark)
     return mv.year_counts(_catalogue(spark, tables_dir))
 
 
 def movie_genre_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movies listing each pair of different genres together."""
     start(spark)
     return mv.genre_pairs(_catalogue(spark, tables_dir))
 
 
 def movies_without_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue movies that no rating row refers to."""
     start(spark)
     return rt.movies_without_ratings(_catalogue(spark, tables_dir), _ratings(spark, tables_dir))
 
 
 def movie_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume, distinct raters, mean, range and first and last rating time per rated movie."""
     start(spark)
     return rt.movie_rating_stats(_ratings(spark, tables_dir))
 
 
 def user_rating_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-user rating volume, distinct movies, mean rating, active period and active days."""
     start(spark)
     return rt.user_rating_activity(_ratings(spark, tables_dir))
 
 
 def genre_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating volume, rated movies, distinct raters and mean rating per catalogue genre."""
     start(spark)
     genres = mv.movie_genres(_catalogue(spark, tables_dir))
     return rt.genre_rating_stats(_ratings(spark, tables_dir), genres)
 
 
 def top_rated_per_genre(spark: SparkSession, tables_dir: str, k: int = 10, min_ratings: int = 20) -> DataFrame:
+    """The ``k`` best-rated movies of each genre among movies with at least ``min_ratings`` ratings."""
     start(spark)
     catalogue = _catalogue(spark, tables_dir)
     return rt.top_rated_per_genre(
@@ -121,28 +130,33 @@ def top_rated_per_genre(spark: SparkSession, tables_dir: str, k: int = 10, min_r
 
 
 def monthly_genre_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly rating volume, distinct raters and mean rating per genre."""
     start(spark)
     genres = mv.movie_genres(_catalogue(spark, tables_dir))
     return rt.monthly_genre_ratings(_ratings(spark, tables_dir), genres)
 
 
 def approx_rating_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 90th-percentile rating per genre."""
     start(spark)
     genres = mv.movie_genres(_catalogue(spark, tables_dir))
     return rt.rating_quantiles_per_genre(_ratings(spark, tables_dir), genres)
 
 
 def approx_distinct_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct raters per movie, for dashboards."""
     start(spark)
     return rt.approx_distinct_raters(_ratings(spark, tables_dir))
 
 
 def rating_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating rows failing basic checks, naming every failed check."""
     start(spark)
     return rt.rating_problems(_ratings(spark, tables_dir), _catalogue(spark, tables_dir))
 
 
 def ratings_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's current rating of each movie; rows with a null key are set aside."""
     start(spark)
     latest, _ = rt.latest_ratings(_ratings(spark, tables_dir))
     return latest.select("userid", "movieid", "rating", "rated_at")

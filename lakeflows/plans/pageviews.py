@@ -26,21 +26,25 @@ def _pageviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pageview_top_projects(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` projects with the most views over every monthly dump folder."""
     start(spark)
     return pv.top_projects(_pageviews(spark, tables_dir), k)
 
 
 def dump_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every file under the dump root: scanned or not, its period, lines and valid lines."""
     start(spark)
     return pv.dump_file_inventory(_parsed(spark, tables_dir))
 
 
 def pageview_domain_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every parsed record gathered under its full domain, sorted by path, name and views."""
     start(spark)
     return pv.domain_records(_pageviews(spark, tables_dir))
 
 
 def pageview_items_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid dump line as a wiki movie item (period, genre tag, title, slug, views)."""
     start(spark)
     return pv.page_items(_pageviews(spark, tables_dir))
 
@@ -72,31 +76,37 @@ def pageview_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def project_monthly_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, views, mobile views and distinct pages per dump period and project."""
     start(spark)
     return pv.project_monthly_views(_pageviews(spark, tables_dir))
 
 
 def mobile_share_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each project's views that come from its mobile domain."""
     start(spark)
     return pv.mobile_share(_pageviews(spark, tables_dir))
 
 
 def top_pages_per_project(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most viewed pages of each project over all periods."""
     start(spark)
     return pv.top_pages_per_project(_pageviews(spark, tables_dir), k)
 
 
 def page_genre_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views, lines and distinct titles per page genre tag."""
     start(spark)
     return pv.page_genre_views(pv.page_items(_pageviews(spark, tables_dir)))
 
 
 def approx_distinct_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct pages per dump period and project."""
     start(spark)
     return pv.approx_distinct_pages(_pageviews(spark, tables_dir))
 
 
 def approx_top_pages(spark: SparkSession, tables_dir: str, share: float = 0.001) -> DataFrame:
+    """Pages holding at least ``share`` of all views, with their views."""
     start(spark)
     return pv.heavy_hitter_pages(_pageviews(spark, tables_dir), share)
 
@@ -118,16 +128,19 @@ def _film_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def movie_pageview_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wiki film-page views attached to catalogue movies by matching slugs."""
     start(spark)
     return pv.movie_page_match(_film_matches(spark, tables_dir))
 
 
 def movie_monthly_wiki_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wiki film-page views and distinct domains per catalogue movie and dump period."""
     start(spark)
     return pv.movie_monthly_views(_film_matches(spark, tables_dir))
 
 
 def preview_rows(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    """The first ``n`` lines of every file under the dump root."""
     start(spark)
     return pv.preview_rows(lines(spark, tables_dir, "pageview_lines"), n)
 

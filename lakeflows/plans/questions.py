@@ -40,6 +40,7 @@ def question_fields_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def question_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed question rows; rows whose date or usage cannot be read are quarantined."""
     start(spark)
     table, _ = qs.typed_questions(_docs(spark, tables_dir))
     return table

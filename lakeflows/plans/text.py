@@ -13,31 +13,37 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of every token of the text folder, split on single spaces."""
     start(spark)
     return tx.word_counts(_lines(spark, tables_dir))
 
 
 def line_letter_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines containing a lower-case a, a lower-case b, and all lines, in one pass."""
     start(spark)
     return tx.lines_with_letters(_lines(spark, tables_dir), ("a", "b"))
 
 
 def lines_containing(spark: SparkSession, tables_dir: str, text: str = "the") -> DataFrame:
+    """Lines holding ``text`` as a literal, case-sensitive substring (a distributed grep)."""
     start(spark)
     return tx.lines_containing(_lines(spark, tables_dir), text)
 
 
 def top_words(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent non-empty words."""
     start(spark)
     return tx.top_words(_lines(spark, tables_dir), k)
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated vocabulary size and the exact number of non-empty tokens."""
     start(spark)
     return tx.vocabulary_size(_lines(spark, tables_dir))
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str, share: float = 0.005) -> DataFrame:
+    """Words making up at least ``share`` of all non-empty tokens, with their counts."""
     start(spark)
     return tx.frequent_words(_lines(spark, tables_dir), share)
 

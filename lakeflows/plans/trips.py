@@ -29,17 +29,20 @@ def _station_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed trip records of every valid trip line (headers dropped, repeats kept)."""
     start(spark)
     return _trips(spark, tables_dir)
 
 
 def trip_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip lines that do not parse, with the reason."""
     start(spark)
     _, rejects = tr.parse_trips(lines(spark, tables_dir, "trip_lines"))
     return rejects
 
 
 def station_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The station table keyed by id, each station holding its latest listing."""
     start(spark)
     return _stations(spark, tables_dir)
 
@@ -58,35 +61,42 @@ def trip_distance_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departures, arrivals and round trips per terminal, with the station name if known."""
     start(spark)
     return tr.station_activity(tr.unique_trips(_trips(spark, tables_dir)), _stations(spark, tables_dir))
 
 
 def top_routes(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` most travelled start-to-end terminal pairs with trip counts and durations."""
     start(spark)
     return tr.top_routes(tr.unique_trips(_trips(spark, tables_dir)), k)
 
 
 def hourly_trip_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and mean duration by weekday and hour of start, per subscriber type."""
     start(spark)
     return tr.hourly_trip_profile(tr.unique_trips(_trips(spark, tables_dir)))
 
 
 def station_daily_net_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily departures, arrivals and net inflow per terminal, for rebalancing."""
     start(spark)
     return tr.station_daily_net_flow(tr.unique_trips(_trips(spark, tables_dir)))
 
 
 def trip_speeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average speed of each trip between two different known stations."""
     start(spark)
     return tr.trip_speeds(tr.unique_trips(_trips(spark, tables_dir)), _station_dim(spark, tables_dir))
 
 
 def trip_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate duration quartiles and 95th percentile per start terminal."""
     start(spark)
     return tr.trip_duration_quantiles(tr.unique_trips(_trips(spark, tables_dir)))
 
 
 def unknown_terminal_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips referring to terminals missing from the station list, per missing terminal."""
     start(spark)
     return tr.unknown_terminal_trips(tr.unique_trips(_trips(spark, tables_dir)), _station_dim(spark, tables_dir))
