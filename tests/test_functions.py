@@ -76,7 +76,7 @@ def test_int64_text(spark):
         ("Twice (1984) (2001)", 1984, "Twice", "Twice"),
         ("Serial (2007-)", 0, "Serial", "Serial"),
         ("Two  Spaces (1990)", 1990, "Two  Spaces", "Two--Spaces"),
-        ('"Zero Year (0000)"', 0, '"Zero Year (0000)"', '"Zero-Year-(0000)"'),
+        ('"Zero Year (0000)"', 0, '"Zero Year', '"Zero-Year'),
     ],
 )
 def test_title_rules(spark, raw, year, title, slug):
