@@ -106,6 +106,20 @@ def domain_records(pv: DataFrame) -> DataFrame:
     )
 
 
+def domain_record_chunks(pv: DataFrame, chunks: int = 64) -> DataFrame:
+    """Every record gathered under its full domain in up to ``chunks`` rows per domain.
+
+    Records are spread over chunks by a hash of their line, so a hot domain is
+    split across many rows and tasks while no record is lost; each chunk's
+    records are sorted by path, name and views.
+    """
+    record = F.struct(F.col("path"), F.col("name"), F.col("mobile"), F.col("views"))
+    chunk = F.pmod(F.xxhash64("path", "line_no"), F.lit(chunks)).cast("int")
+    return pv.groupBy("domain", chunk.alias("chunk")).agg(
+        F.count("*").alias("n_records"), F.array_sort(F.collect_list(record)).alias("records")
+    )
+
+
 def page_items(pv: DataFrame) -> DataFrame:
     """Wiki movie items: page genre tag, title and slug from the page name.
 

@@ -43,6 +43,12 @@ def pageview_domain_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pv.domain_records(_pageviews(spark, tables_dir))
 
 
+def pageview_domain_record_chunks(spark: SparkSession, tables_dir: str, chunks: int = 64) -> DataFrame:
+    """Every parsed record under its full domain, spread over at most ``chunks`` rows per domain."""
+    start(spark)
+    return pv.domain_record_chunks(_pageviews(spark, tables_dir), chunks)
+
+
 def pageview_items_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid dump line as a wiki movie item (period, genre tag, title, slug, views)."""
     start(spark)

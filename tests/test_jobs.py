@@ -279,3 +279,14 @@ def test_malformed_libsvm_line_fails(spark):
     df = lines_df(spark, "/m/b.libsvm", ["1 1:1", "1 x:2"])
     with pytest.raises(Exception):
         parse_libsvm_lines(df).collect()
+
+
+def test_domain_record_chunks_keep_every_record(spark, data_root):
+    from lakeflows.plans import pageviews as pv_plans
+
+    tables_dir = tables(data_root, "0.01")
+    whole = {r.domain: r.n_records for r in pv_plans.pageview_domain_records(spark, tables_dir).collect()}
+    chunked = pv_plans.pageview_domain_record_chunks(spark, tables_dir, 4)
+    totals = {r.domain: r.n for r in chunked.groupBy("domain").agg(F.sum("n_records").alias("n")).collect()}
+    assert totals == whole
+    assert chunked.agg(F.max("chunk")).first()[0] <= 3
