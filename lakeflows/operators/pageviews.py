@@ -76,10 +76,14 @@ def pageview_rejects(parsed: DataFrame) -> DataFrame:
     )
 
 
+def views_by_project(pv: DataFrame) -> DataFrame:
+    """64-bit view totals per project (``en``, ``en.m`` and ``en.m.d`` merge)."""
+    return pv.groupBy("project").agg(F.sum("views").alias("views"))
+
+
 def top_projects(pv: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` projects with the most views, ties by project name."""
-    per_project = pv.groupBy("project").agg(F.sum("views").alias("views"))
-    return top_k(per_project, [F.desc("views"), F.asc("project")], k).select("rank", "project", "views")
+    return top_k(views_by_project(pv), [F.desc("views"), F.asc("project")], k).select("rank", "project", "views")
 
 
 def dump_file_inventory(parsed: DataFrame) -> DataFrame:

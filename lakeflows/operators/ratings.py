@@ -267,6 +267,16 @@ GROUP BY m.movieid, m.title
 """
 
 
+def ratings_with_titles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Rating rows joined to catalogue titles on ``movieid`` (inner; null ids excluded).
+
+    ``movies`` holds ``movieid, title``; an unrated movie and a rating of an
+    unknown movie both drop out.
+    """
+    rated = ratings.where(F.col("movieid").isNotNull())
+    return rated.join(movies, "movieid")
+
+
 def attach_review_counts(items: DataFrame, ratings: DataFrame) -> DataFrame:
     """Replace each item's review placeholder with its count of rated rows; unreviewed items drop out."""
     counts = (

@@ -27,14 +27,20 @@ def word_counts(lines: DataFrame) -> DataFrame:
     return tokens(lines).groupBy("word").agg(F.count("*").alias("count"))
 
 
-def lines_with_letters(lines: DataFrame, letters: Sequence[str] = ("a", "b")) -> DataFrame:
-    """In one pass: lines containing each letter (case-sensitive) and all lines."""
+def line_match_counts(lines: DataFrame, substrings: dict[str, str]) -> DataFrame:
+    """In one pass: for each ``name: text``, the lines containing ``text`` (case-sensitive),
+    and all lines.  A line counts once per substring however often it holds it."""
     return lines.agg(
-        *[count_where(F.col("value").contains(ch)).alias(f"lines_with_{ch}") for ch in letters],
+        *[count_where(F.col("value").contains(text)).alias(name) for name, text in substrings.items()],
         F.count("*").alias("total_lines"),
     )
 
 
+def lines_with_letters(lines: DataFrame, letters: Sequence[str] = ("a", "b")) -> DataFrame:
+    """Lines containing each letter (case-sensitive) and all lines."""
+    return line_match_counts(lines, {f"lines_with_{ch}": ch for ch in letters})
+
+
 def lines_containing(lines: DataFrame, text: str) -> DataFrame:
     """Lines holding ``text`` as a literal, case-sensitive substring."""
     return lines.where(F.col("value").contains(text)).select("path", "line_no", "value")

@@ -44,8 +44,8 @@ def load_game_events(spark: SparkSession, tables_dir: str, table_dir: str) -> Da
     """
     events = _events(spark, tables_dir)
     kept = gm.kept_events(events).select(*gm.INGEST_COLUMNS)
-    write_parquet(kept, table_dir, mode="overwrite", partition_by=["event_date"])
-    write_parquet(gm.malformed_lines(events), table_dir + "_quarantine", mode="overwrite")
+    write_parquet(kept, table_dir, partition_by=["event_date"])
+    write_parquet(gm.malformed_lines(events), table_dir + "_quarantine")
     return kept
 
 

@@ -123,7 +123,7 @@ def movie_items_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     catalogue = mv.movie_items(mv.catalogue_movies(mv.parse_catalogue(lines(spark, tables_dir, "movie_lines"))))
     wiki = pv.page_items(_pageviews(spark, tables_dir))
     out = new_output_dir(spark, "movie_items_union")
-    write_parquet(catalogue.unionByName(wiki), out, mode="overwrite")
+    write_parquet(catalogue.unionByName(wiki), out)
     return spark.read.parquet(out)
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 
 def write_parquet(
-    df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()
+    df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()
 ) -> None:
-    """Write a Parquet dataset; the default mode replaces a previous dataset at ``path``.
+    """Write a Parquet dataset; fails if ``path`` exists unless ``mode`` says otherwise
+    (``overwrite`` replaces a previous dataset, ``append`` adds to it).
 
     A partitioned write first rebalances rows on the partition columns, so each
     partition value is written by few tasks (few files) while adaptive

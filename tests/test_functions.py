@@ -65,6 +65,7 @@ def test_int64_text(spark):
     assert one(spark, parse_int64(F.col("v")), "-") is None
 
 
+# Catalogue titles made up for the test, one per title shape.
 @pytest.mark.parametrize(
     "raw, year, title, slug",
     [

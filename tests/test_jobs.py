@@ -29,6 +29,7 @@ def lines_df(spark, path, values):
 
 
 def test_catalogue_lines_are_classified(spark):
+    # Catalogue lines made up for the test, with headers, a bad id and blank lines.
     df = lines_df(spark, "/c/a.csv", [
         "movieId,title,genres",
         '1,"Harbor, The (1994)",Drama|Comedy|',
@@ -168,6 +169,7 @@ def test_kept_events_and_answers_match_python_json(spark, data_root):
 
 
 def test_dump_lines_parse_and_skip_files(spark):
+    # Dump lines and file names made up for the test.
     df = spark.createDataFrame([
         ("/lake/wikidumps/processed-2016-01/a.combined", 1, "en Paper_Kites_(film) 12 100"),
         ("/lake/wikidumps/processed-2016-01/a.combined", 2, "en.m Harbor_(1994_film) 5 100"),
@@ -199,6 +201,7 @@ def test_dump_lines_parse_and_skip_files(spark):
 
 
 def test_question_documents_keep_their_own_header(spark):
+    # Question export lines made up for the test, including a malformed date.
     a = lines_df(spark, "/q/x-00.csv", [
         "questionName,questionType,questionStatus,eventDate,questionUsage",
         '"Say ""Hi"", Joe",single,active,2016-01-02,7',
@@ -227,6 +230,7 @@ def test_question_documents_keep_their_own_header(spark):
 
 
 def test_trip_distance_fixture(spark):
+    # One trip between two stations, as in the historical distance check, plus unknown stations.
     trips = spark.createDataFrame(
         [(1, 1, 2), (2, 2, 1), (3, 1, 99), (4, 98, 99)], "id int, start_terminal int, end_terminal int"
     )
@@ -241,6 +245,7 @@ def test_trip_distance_fixture(spark):
 
 
 def test_trip_lines_parse(spark):
+    # Trip lines made up for the test, with zip-code variants and a bad duration.
     df = lines_df(spark, "/t/trips-2015-01.csv", [
         tr.TRIP_HEADER,
         "1,60,1/1/2015 1:00,A,5,1/1/2015 1:01,B,6,7,Subscriber,98101",
@@ -256,6 +261,7 @@ def test_trip_lines_parse(spark):
 
 
 def test_feature_categories_count_implicit_zeros(spark):
+    # LIBSVM samples made up for the test.
     df = lines_df(spark, "/m/a.libsvm", [
         "# comment made up for the test",
         "1 1:1 2:0.5 4:3",
@@ -276,6 +282,7 @@ def test_feature_categories_count_implicit_zeros(spark):
 
 
 def test_malformed_libsvm_line_fails(spark):
+    # A deliberately malformed sample, made up for the test.
     df = lines_df(spark, "/m/b.libsvm", ["1 1:1", "1 x:2"])
     with pytest.raises(Exception):
         parse_libsvm_lines(df).collect()
@@ -290,3 +297,21 @@ def test_domain_record_chunks_keep_every_record(spark, data_root):
     totals = {r.domain: r.n for r in chunked.groupBy("domain").agg(F.sum("n_records").alias("n")).collect()}
     assert totals == whole
     assert chunked.agg(F.max("chunk")).first()[0] <= 3
+
+
+def test_generic_table_jobs(spark):
+    from lakeflows.operators import tables as tb
+
+    # Rows made up for the test.
+    df = spark.createDataFrame([(1, "a", None, 2.5), (2, None, True, None)], "id int, name string, ok boolean, x double")
+    assert [json.loads(r.doc) for r in tb.rows_to_documents(df).orderBy("doc").collect()] == [
+        {"id": 1, "name": "a", "ok": None, "x": 2.5},
+        {"id": 2, "name": None, "ok": True, "x": None},
+    ]
+    maps = tb.rows_to_maps(df).select(F.to_json("fields").alias("j")).collect()
+    assert {json.loads(r.j)["id"] for r in maps} == {1, 2}
+    assert tb.select_columns(df, ["x", "id"]).columns == ["x", "id"]
+    assert tb.row_count(df).first().rows == 2
+    assert tb.union_all([df, df]).count() == 4
+    lines = lines_df(spark, "/c/x.csv", ["movieId,title,genres", "1,A,B", "movieId,t,g"])
+    assert tb.drop_headers(lines, first_field="movieId").count() == 1
