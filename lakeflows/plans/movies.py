@@ -205,3 +205,142 @@ FROM (
 )
 GROUP BY genre
 """
+
+# Catalogue lines split like the jobs do, and the movie table (last line per id).
+_CATALOGUE_CTE = """
+WITH movie_split AS (
+  SELECT path, line_no,
+         CASE WHEN length(value) > 0 AND length(rtrim(value, ',')) = 0 THEN []::VARCHAR[]
+              ELSE string_split(rtrim(value, ','), ',') END AS f
+  FROM movie_lines
+), movie_rows AS (
+  SELECT path, line_no, CAST(f[1] AS INTEGER) AS movie_id,
+         array_to_string(f[2:len(f) - 1], '') AS title,
+         CASE WHEN length(f[-1]) > 0 AND length(rtrim(f[-1], '|')) = 0 THEN []::VARCHAR[]
+              ELSE string_split(rtrim(f[-1], '|'), '|') END AS genres
+  FROM movie_split
+  WHERE len(f) > 0 AND f[1] <> 'movieId'
+    AND regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f[1] AS INTEGER) IS NOT NULL
+), catalogue AS (
+  SELECT * FROM movie_rows
+  QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY path DESC, line_no DESC) = 1
+), movie_genres AS (
+  SELECT DISTINCT movie_id, unnest(genres) AS genre FROM catalogue
+)
+"""
+
+# The movie table keyed by id.
+CATALOG_UPSERT_SQL = _CATALOGUE_CTE + """
+SELECT movie_id, title, genres, path AS source_path, line_no AS source_line FROM catalogue
+"""
+
+# Movies per release year and those listing genres.
+YEAR_COUNTS_SQL = _CATALOGUE_CTE + """
+SELECT CASE WHEN regexp_extract(title, '\\(([0-9]{4})\\)', 1) = '' THEN 0
+            ELSE CAST(regexp_extract(title, '\\(([0-9]{4})\\)', 1) AS INTEGER) END AS year,
+       count(*) AS movies,
+       count(*) FILTER (WHERE genres <> ['(no genres listed)']) AS with_genres
+FROM catalogue
+GROUP BY 1
+"""
+
+# Movies listing each pair of different genres.
+GENRE_PAIRS_SQL = _CATALOGUE_CTE + """
+SELECT a.genre AS genre_a, b.genre AS genre_b, count(*) AS movies
+FROM movie_genres a JOIN movie_genres b ON a.movie_id = b.movie_id AND a.genre < b.genre
+GROUP BY 1, 2
+"""
+
+# Catalogue movies no rating refers to.
+MOVIES_WITHOUT_RATINGS_SQL = _CATALOGUE_CTE + """
+SELECT movie_id, title FROM catalogue
+WHERE movie_id NOT IN (SELECT movieid FROM movie_ratings WHERE movieid IS NOT NULL)
+"""
+
+# Ratings, rated movies, raters and mean rating per genre.
+GENRE_RATING_STATS_SQL = _CATALOGUE_CTE + """
+SELECT g.genre, count(*) AS ratings, count(DISTINCT r.movieid) AS movies,
+       count(DISTINCT r.userid) AS raters, avg(r.rating) AS mean_rating
+FROM movie_ratings r JOIN movie_genres g ON r.movieid = g.movie_id
+WHERE r.rating IS NOT NULL
+GROUP BY g.genre
+"""
+
+# The ten best-rated movies of each genre among movies with at least 20 ratings.
+TOP_RATED_PER_GENRE_SQL = _CATALOGUE_CTE + """
+, per_movie AS (
+  SELECT movieid, count(*) AS ratings, avg(rating) AS mean_rating
+  FROM movie_ratings WHERE rating IS NOT NULL GROUP BY movieid HAVING count(*) >= 20
+)
+SELECT g.genre,
+       CAST(row_number() OVER (PARTITION BY g.genre ORDER BY p.mean_rating DESC, p.ratings DESC, c.movie_id)
+            AS INTEGER) AS rank,
+       c.movie_id, c.title, p.ratings, p.mean_rating
+FROM per_movie p
+JOIN movie_genres g ON p.movieid = g.movie_id
+JOIN catalogue c ON c.movie_id = g.movie_id
+QUALIFY rank <= 10
+"""
+
+# Monthly ratings, raters and mean rating per genre.
+MONTHLY_GENRE_RATINGS_SQL = _CATALOGUE_CTE + """
+SELECT CAST(date_trunc('month', timezone('UTC', r.rated_at)) AS DATE) AS month, g.genre,
+       count(*) AS ratings, count(DISTINCT r.userid) AS raters, avg(r.rating) AS mean_rating
+FROM movie_ratings r JOIN movie_genres g ON r.movieid = g.movie_id
+WHERE r.rating IS NOT NULL AND r.rated_at IS NOT NULL
+GROUP BY 1, 2
+"""
+
+# Rating quantiles per genre: the value at rank ceil(q * n).
+RATING_QUANTILES_SQL = _CATALOGUE_CTE + """
+, vals AS (
+  SELECT g.genre, r.rating FROM movie_ratings r JOIN movie_genres g ON r.movieid = g.movie_id
+  WHERE r.rating IS NOT NULL
+), ranked AS (
+  SELECT genre, rating, row_number() OVER (PARTITION BY genre ORDER BY rating) AS rk,
+         count(*) OVER (PARTITION BY genre) AS n
+  FROM vals
+)
+SELECT genre, max(n) AS n,
+       max(rating) FILTER (WHERE rk = ceil(0.5 * n)) AS p50_rating,
+       max(rating) FILTER (WHERE rk = ceil(0.9 * n)) AS p90_rating
+FROM ranked GROUP BY genre
+"""
+
+# Rating rows failing checks, with every failed check in order.
+RATING_PROBLEMS_SQL = _CATALOGUE_CTE + """
+, numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY userid, movieid, rating, rated_at) AS copy
+  FROM movie_ratings
+), checked AS (
+  SELECT n.userid, n.movieid, n.rating, n.rated_at,
+         list_filter([
+           CASE WHEN n.userid IS NULL THEN 'null_user' END,
+           CASE WHEN n.movieid IS NULL THEN 'null_movie' END,
+           CASE WHEN n.movieid IS NOT NULL AND c.movie_id IS NULL THEN 'unknown_movie' END,
+           CASE WHEN n.rating IS NULL THEN 'null_rating' END,
+           CASE WHEN n.rating IS NOT NULL AND n.rating NOT IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
+                THEN 'bad_rating' END,
+           CASE WHEN n.rated_at IS NULL THEN 'null_time' END,
+           CASE WHEN n.rated_at < TIMESTAMPTZ '1995-01-01 00:00:00+00' THEN 'bad_time' END,
+           CASE WHEN n.copy > 1 THEN 'duplicate' END
+         ], lambda x: x IS NOT NULL) AS problems
+  FROM numbered n LEFT JOIN catalogue c ON n.movieid = c.movie_id
+)
+SELECT * FROM checked WHERE len(problems) > 0
+"""
+
+# Each user's current rating of each movie.
+LATEST_RATINGS_SQL = """
+SELECT userid, movieid, rating, rated_at FROM movie_ratings
+WHERE userid IS NOT NULL AND movieid IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY userid, movieid
+                           ORDER BY rated_at DESC NULLS LAST, rating DESC NULLS LAST) = 1
+"""
+
+# Reviews per (movieid, title) over the inner join of catalogue lines and ratings.
+REVIEWS_REPORT_SQL = _CATALOGUE_CTE + """
+SELECT count(r.userid) AS reviews, m.movie_id AS movieid, m.title
+FROM movie_rows m JOIN movie_ratings r ON m.movie_id = r.movieid
+GROUP BY m.movie_id, m.title
+"""

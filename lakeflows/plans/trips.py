@@ -100,3 +100,136 @@ def unknown_terminal_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips referring to terminals missing from the station list, per missing terminal."""
     start(spark)
     return tr.unknown_terminal_trips(tr.unique_trips(_trips(spark, tables_dir)), _station_dim(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for checking the jobs.
+
+# Valid trip lines (all repeats), unique trips (first line per id) and latest stations.
+_TRIPS_AND_STATIONS_CTE = """
+WITH trip_split AS (
+  SELECT path, line_no,
+         CASE WHEN length(value) > 0 AND length(rtrim(value, ',')) = 0 THEN []::VARCHAR[]
+              ELSE string_split(rtrim(value, ','), ',') END AS f
+  FROM trip_lines
+  WHERE value <> 'Trip ID,Duration,Start Date,Start Station,Start Terminal,End Date,End Station,End Terminal,Bike #,Subscriber Type,Zip Code'
+), trip_typed AS (
+  SELECT path, line_no, len(f) AS n,
+         CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS INTEGER) END AS id,
+         CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS INTEGER) END AS duration,
+         f[3] AS start_date, f[4] AS start_station,
+         CASE WHEN regexp_full_match(f[5], '[+-]?[0-9]+') THEN TRY_CAST(f[5] AS INTEGER) END AS start_terminal,
+         f[6] AS end_date, f[7] AS end_station,
+         CASE WHEN regexp_full_match(f[8], '[+-]?[0-9]+') THEN TRY_CAST(f[8] AS INTEGER) END AS end_terminal,
+         CASE WHEN regexp_full_match(f[9], '[+-]?[0-9]+') THEN TRY_CAST(f[9] AS INTEGER) END AS bike,
+         f[10] AS subscriber_type,
+         CASE WHEN len(f) = 11 THEN f[11] END AS zip_code
+  FROM trip_split
+), trip_rows AS (
+  SELECT * FROM trip_typed
+  WHERE n >= 10 AND id IS NOT NULL AND duration IS NOT NULL AND start_terminal IS NOT NULL
+    AND end_terminal IS NOT NULL AND bike IS NOT NULL
+), trips AS (
+  SELECT * FROM trip_rows QUALIFY row_number() OVER (PARTITION BY id ORDER BY path, line_no) = 1
+), station_split AS (
+  SELECT path, line_no,
+         CASE WHEN length(value) > 0 AND length(rtrim(value, ',')) = 0 THEN []::VARCHAR[]
+              ELSE string_split(rtrim(value, ','), ',') END AS f
+  FROM station_lines
+  WHERE value <> 'station_id,name,lat,long,dockcount,landmark,installation,notes'
+), station_rows AS (
+  SELECT path, line_no, TRY_CAST(f[1] AS INTEGER) AS id, f[2] AS name,
+         TRY_CAST(f[3] AS DOUBLE) AS lat, TRY_CAST(f[4] AS DOUBLE) AS lon,
+         TRY_CAST(f[5] AS INTEGER) AS docks, f[6] AS landmark, f[7] AS install_date
+  FROM station_split
+  WHERE len(f) >= 7
+    AND regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f[1] AS INTEGER) IS NOT NULL
+    AND regexp_full_match(f[5], '[+-]?[0-9]+') AND TRY_CAST(f[5] AS INTEGER) IS NOT NULL
+    AND regexp_full_match(f[3], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+    AND regexp_full_match(f[4], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+), stations AS (
+  SELECT * FROM station_rows
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY path DESC, line_no DESC) = 1
+)
+"""
+
+# Typed trip lines, repeats kept.
+TRIP_INGEST_SQL = _TRIPS_AND_STATIONS_CTE + """
+SELECT path, line_no, id, duration, start_date, start_station, start_terminal, end_date,
+       end_station, end_terminal, bike, subscriber_type, zip_code
+FROM trip_rows
+"""
+
+# One station per id, its last valid listing.
+STATION_UPSERT_SQL = _TRIPS_AND_STATIONS_CTE + """
+SELECT id, name, lat, lon, docks, landmark, install_date FROM stations
+"""
+
+# Distance of every valid trip line; unknown stations sit at (0, 0).
+TRIP_DISTANCES_SQL = _TRIPS_AND_STATIONS_CTE + """
+, ends AS (
+  SELECT t.id, coalesce(s.lat, 0.0) AS lat1, coalesce(s.lon, 0.0) AS lon1,
+         coalesce(e.lat, 0.0) AS lat2, coalesce(e.lon, 0.0) AS lon2
+  FROM trip_rows t
+  LEFT JOIN stations s ON t.start_terminal = s.id
+  LEFT JOIN stations e ON t.end_terminal = e.id
+)
+SELECT id,
+       (3963 - 13 * sin(lat1)) * 2 * atan2(sqrt(a), sqrt(1 - a)) AS distance
+FROM (
+  SELECT id, lat1,
+         pow(sin(radians(lat2 - lat1) / 2), 2)
+           + cos(radians(lat1)) * cos(radians(lat2)) * pow(sin(radians(lon2 - lon1) / 2), 2) AS a
+  FROM ends
+)
+"""
+
+# Departures, arrivals and round trips per terminal, with station names.
+STATION_ACTIVITY_SQL = _TRIPS_AND_STATIONS_CTE + """
+, moves AS (
+  SELECT start_terminal AS terminal, 1 AS dep, 0 AS arr,
+         CASE WHEN start_terminal = end_terminal THEN 1 ELSE 0 END AS rnd FROM trips
+  UNION ALL
+  SELECT end_terminal, 0, 1, 0 FROM trips
+), counts AS (
+  SELECT terminal, sum(dep) AS departures, sum(arr) AS arrivals, sum(rnd) AS round_trips
+  FROM moves GROUP BY terminal
+)
+SELECT coalesce(c.terminal, s.id) AS terminal, s.name, s.id IS NOT NULL AS known,
+       coalesce(c.departures, 0) AS departures, coalesce(c.arrivals, 0) AS arrivals,
+       coalesce(c.round_trips, 0) AS round_trips
+FROM counts c FULL OUTER JOIN stations s ON c.terminal = s.id
+"""
+
+# The 20 most travelled routes.
+TOP_ROUTES_SQL = _TRIPS_AND_STATIONS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY trips DESC, start_terminal, end_terminal) AS INTEGER) AS rank,
+       start_terminal, end_terminal, trips, mean_duration, max_duration
+FROM (
+  SELECT start_terminal, end_terminal, count(*) AS trips, avg(duration) AS mean_duration,
+         max(duration) AS max_duration
+  FROM trips GROUP BY start_terminal, end_terminal
+)
+QUALIFY rank <= 20
+"""
+
+# Trips by weekday (1 = Sunday) and hour of start, per subscriber type.
+HOURLY_TRIP_PROFILE_SQL = _TRIPS_AND_STATIONS_CTE + """
+SELECT CAST(dayofweek(t) + 1 AS INTEGER) AS weekday, CAST(hour(t) AS INTEGER) AS hour, subscriber_type,
+       count(*) AS trips, avg(duration) AS mean_duration
+FROM (SELECT try_strptime(start_date, '%m/%d/%Y %H:%M') AS t, subscriber_type, duration FROM trips)
+WHERE t IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+# Terminals missing from the station list, with the trips using them.
+UNKNOWN_TERMINAL_TRIPS_SQL = _TRIPS_AND_STATIONS_CTE + """
+, uses AS (
+  SELECT id, start_terminal AS terminal, 1 AS s, 0 AS e FROM trips
+  UNION ALL
+  SELECT id, end_terminal, 0, 1 FROM trips
+)
+SELECT terminal, sum(s) AS as_start, sum(e) AS as_end, list(DISTINCT id ORDER BY id) AS trip_ids
+FROM uses
+WHERE terminal NOT IN (SELECT id FROM stations)
+GROUP BY terminal
+"""

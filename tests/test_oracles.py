@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lakeflows.plans import classification, movies, pageviews, text
+from lakeflows.plans import classification, movies, pageviews, text, trips
 from tests.conftest import assert_same_rows, duckdb_rows, tables
 
 CASES = [
@@ -20,6 +20,24 @@ CASES = [
     (pageviews.project_monthly_views, pageviews.PROJECT_MONTHLY_VIEWS_SQL, ["pageview_lines"]),
     (pageviews.top_pages_per_project, pageviews.TOP_PAGES_PER_PROJECT_SQL, ["pageview_lines"]),
     (classification.label_index_map, classification.LABEL_INDEX_SQL, ["training_lines"]),
+    (movies.movie_catalog_upsert, movies.CATALOG_UPSERT_SQL, ["movie_lines"]),
+    (movies.movie_year_counts, movies.YEAR_COUNTS_SQL, ["movie_lines"]),
+    (movies.movie_genre_pairs, movies.GENRE_PAIRS_SQL, ["movie_lines"]),
+    (movies.movies_without_ratings, movies.MOVIES_WITHOUT_RATINGS_SQL, ["movie_lines", "movie_ratings"]),
+    (movies.genre_rating_stats, movies.GENRE_RATING_STATS_SQL, ["movie_lines", "movie_ratings"]),
+    (movies.top_rated_per_genre, movies.TOP_RATED_PER_GENRE_SQL, ["movie_lines", "movie_ratings"]),
+    (movies.monthly_genre_ratings, movies.MONTHLY_GENRE_RATINGS_SQL, ["movie_lines", "movie_ratings"]),
+    (movies.approx_rating_quantiles, movies.RATING_QUANTILES_SQL, ["movie_lines", "movie_ratings"]),
+    (movies.rating_quality_report, movies.RATING_PROBLEMS_SQL, ["movie_lines", "movie_ratings"]),
+    (movies.ratings_latest, movies.LATEST_RATINGS_SQL, ["movie_ratings"]),
+    (movies.movie_reviews_report, movies.REVIEWS_REPORT_SQL, ["movie_lines", "movie_ratings"]),
+    (trips.trip_ingest, trips.TRIP_INGEST_SQL, ["trip_lines", "station_lines"]),
+    (trips.station_upsert, trips.STATION_UPSERT_SQL, ["trip_lines", "station_lines"]),
+    (trips.trip_distances, trips.TRIP_DISTANCES_SQL, ["trip_lines", "station_lines"]),
+    (trips.station_activity, trips.STATION_ACTIVITY_SQL, ["trip_lines", "station_lines"]),
+    (trips.top_routes, trips.TOP_ROUTES_SQL, ["trip_lines", "station_lines"]),
+    (trips.hourly_trip_profile, trips.HOURLY_TRIP_PROFILE_SQL, ["trip_lines", "station_lines"]),
+    (trips.unknown_terminal_trips, trips.UNKNOWN_TERMINAL_TRIPS_SQL, ["trip_lines", "station_lines"]),
 ]
 
 
