@@ -131,3 +131,116 @@ def mixed_document_export(spark: SparkSession, tables_dir: str, resource: str =
     docs = gm.json_documents(lines(spark, tables_dir, "game_event_lines"))
     write_bulk_files(docs, new_output_dir(spark, "mixed_documents"), resource)
     return docs
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for checking the jobs.
+
+# Event lines that are JSON objects with a numeric timestamp, and kept events
+# (a non-empty game id, first line by path then line_no).
+_EVENTS_CTE = """
+WITH docs AS (
+  SELECT path, line_no, CASE WHEN json_valid(value) THEN value END AS j FROM game_event_lines
+), timed AS (
+  SELECT path, line_no, j,
+         CAST(json_extract(j, '$.eventTimestamp') AS BIGINT) AS eventTimestamp,
+         json_extract_string(j, '$.gameId') AS gameId
+  FROM docs
+  WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'
+    AND json_type(j, '$.eventTimestamp') IN ('UBIGINT', 'BIGINT')
+), kept AS (
+  SELECT path, line_no, j, eventTimestamp, gameId,
+         TRY_CAST(json_extract(j, '$.playerId') AS BIGINT) AS playerId,
+         json_extract_string(j, '$.gameType') AS gameType,
+         TRY_CAST(json_extract(j, '$.score') AS BIGINT) AS score,
+         epoch_ms(eventTimestamp) AS event_time,
+         CAST(epoch_ms(eventTimestamp) AS DATE) AS event_date,
+         TRY_CAST(regexp_extract(path, 'dt=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE) AS delivered_date,
+         CAST(coalesce(json_array_length(j, '$.questions'), 0) AS INTEGER) AS n_questions
+  FROM timed
+  WHERE coalesce(gameId, '') <> ''
+  QUALIFY row_number() OVER (PARTITION BY gameId ORDER BY path, line_no) = 1
+), answers AS (
+  SELECT gameId, playerId, gameType, event_date, unnest(json_extract(j, '$.questions[*]')) AS q FROM kept
+), typed_answers AS (
+  SELECT gameId, playerId, gameType, event_date, json_extract_string(q, '$.questionId') AS questionId,
+         TRY_CAST(json_extract(q, '$.answerCorrect') AS BOOLEAN) AS answerCorrect,
+         TRY_CAST(json_extract(q, '$.answerSpeed') AS DOUBLE) AS answerSpeed
+  FROM answers
+)
+"""
+
+# Kept events with their derived columns.
+GAME_EVENT_INGEST_SQL = _EVENTS_CTE + """
+SELECT gameId, playerId, gameType, score, eventTimestamp, event_time, event_date, delivered_date,
+       delivered_date > event_date AS late, n_questions
+FROM kept
+"""
+
+# Per-question answer statistics over kept events.
+QUESTION_ANSWER_STATS_SQL = _EVENTS_CTE + """
+SELECT questionId, count(*) AS answers,
+       count(*) FILTER (WHERE answerCorrect) AS correct,
+       count(*) FILTER (WHERE NOT answerCorrect) AS wrong,
+       count(*) FILTER (WHERE answerCorrect IS NULL) AS unknown,
+       CASE WHEN count(answerCorrect) > 0
+            THEN count(*) FILTER (WHERE answerCorrect) / count(answerCorrect) END AS accuracy,
+       avg(answerSpeed) AS mean_speed, max(answerSpeed) AS max_speed, count(DISTINCT gameId) AS games
+FROM typed_answers
+WHERE questionId IS NOT NULL
+GROUP BY questionId
+"""
+
+# Answers, correct answers and mean speed per event day and question.
+DAILY_QUESTION_USAGE_SQL = _EVENTS_CTE + """
+SELECT event_date AS day, questionId, count(*) AS answers,
+       count(*) FILTER (WHERE answerCorrect) AS correct, avg(answerSpeed) AS mean_speed
+FROM typed_answers
+WHERE questionId IS NOT NULL
+GROUP BY 1, 2
+"""
+
+# Per-player totals over kept events.
+PLAYER_GAME_STATS_SQL = _EVENTS_CTE + """
+, correct_per_game AS (
+  SELECT gameId, count(*) FILTER (WHERE answerCorrect) AS correct FROM typed_answers GROUP BY gameId
+)
+SELECT k.playerId, count(*) AS games, sum(k.n_questions) AS answers,
+       coalesce(sum(c.correct), 0) AS correct, sum(k.score) AS total_score,
+       min(k.event_time) AS first_event, max(k.event_time) AS last_event,
+       count(DISTINCT k.gameType) AS game_types
+FROM kept k LEFT JOIN correct_per_game c ON k.gameId = c.gameId
+WHERE k.playerId IS NOT NULL
+GROUP BY k.playerId
+"""
+
+# Daily games, players, mean questions and late games per game type.
+GAME_TYPE_DAILY_SQL = _EVENTS_CTE + """
+SELECT event_date AS day, gameType, count(*) AS games, count(DISTINCT playerId) AS players,
+       avg(n_questions) AS mean_questions, count(*) FILTER (WHERE delivered_date > event_date) AS late_games
+FROM kept
+GROUP BY 1, 2
+"""
+
+# Calendar and legacy week-based-year dates of every timestamped line.
+WEEK_YEAR_DATES_SQL = _EVENTS_CTE + """
+SELECT path, line_no, eventTimestamp, d AS event_date, CAST(year(d + CAST(6 - dayofweek(d) AS INTEGER)) AS INTEGER) AS week_year,
+       make_date(year(d + CAST(6 - dayofweek(d) AS INTEGER)), month(d), day(d)) AS legacy_date
+FROM (SELECT path, line_no, eventTimestamp, CAST(epoch_ms(eventTimestamp) AS DATE) AS d FROM timed)
+"""
+
+# Answer rows of every event line (repeats kept).
+QUESTION_USAGE_EXPORT_SQL = """
+WITH docs AS (
+  SELECT CASE WHEN json_valid(value) THEN value END AS j FROM game_event_lines
+), answers AS (
+  SELECT TRY_CAST(json_extract(j, '$.eventTimestamp') AS BIGINT) AS eventTimestamp,
+         json_extract_string(j, '$.gameId') AS gameId,
+         unnest(json_extract(j, '$.questions[*]')) AS q
+  FROM docs WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'
+)
+SELECT eventTimestamp, CAST(epoch_ms(eventTimestamp) AS DATE) AS eventDate, gameId,
+       json_extract_string(q, '$.questionId') AS questionId,
+       TRY_CAST(json_extract(q, '$.answerCorrect') AS BOOLEAN) AS answerCorrect,
+       TRY_CAST(json_extract(q, '$.answerSpeed') AS DOUBLE) AS answerSpeed
+FROM answers
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lakeflows.plans import classification, movies, pageviews, text, trips
+from lakeflows.plans import classification, games, movies, pageviews, text, trips
 from tests.conftest import assert_same_rows, duckdb_rows, tables
 
 CASES = [
@@ -31,6 +31,13 @@ CASES = [
     (movies.rating_quality_report, movies.RATING_PROBLEMS_SQL, ["movie_lines", "movie_ratings"]),
     (movies.ratings_latest, movies.LATEST_RATINGS_SQL, ["movie_ratings"]),
     (movies.movie_reviews_report, movies.REVIEWS_REPORT_SQL, ["movie_lines", "movie_ratings"]),
+    (games.game_event_ingest, games.GAME_EVENT_INGEST_SQL, ["game_event_lines"]),
+    (games.question_answer_stats, games.QUESTION_ANSWER_STATS_SQL, ["game_event_lines"]),
+    (games.daily_question_usage, games.DAILY_QUESTION_USAGE_SQL, ["game_event_lines"]),
+    (games.player_game_stats, games.PLAYER_GAME_STATS_SQL, ["game_event_lines"]),
+    (games.game_type_daily, games.GAME_TYPE_DAILY_SQL, ["game_event_lines"]),
+    (games.event_week_year_dates, games.WEEK_YEAR_DATES_SQL, ["game_event_lines"]),
+    (games.question_usage, games.QUESTION_USAGE_EXPORT_SQL, ["game_event_lines"]),
     (trips.trip_ingest, trips.TRIP_INGEST_SQL, ["trip_lines", "station_lines"]),
     (trips.station_upsert, trips.STATION_UPSERT_SQL, ["trip_lines", "station_lines"]),
     (trips.trip_distances, trips.TRIP_DISTANCES_SQL, ["trip_lines", "station_lines"]),
