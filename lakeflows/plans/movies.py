@@ -344,3 +344,64 @@ SELECT count(r.userid) AS reviews, m.movie_id AS movieid, m.title
 FROM movie_rows m JOIN movie_ratings r ON m.movie_id = r.movieid
 GROUP BY m.movie_id, m.title
 """
+
+# Title rules step by step on the raw title (``t``): year, cleaned title and slug.
+_TITLE_STEPS = """
+, y AS (
+  SELECT *, regexp_extract(t, '\\(([0-9]{{4}})\\)', 1) AS ytext FROM {source}
+), s1 AS (
+  SELECT *, CASE WHEN ytext <> '' AND CAST(ytext AS INTEGER) > 0
+                 THEN regexp_replace(replace(replace(t, '(' || ytext || ')', ''), '"', ''),
+                                     '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')
+                 ELSE t END AS c1
+  FROM y
+), s2 AS (
+  SELECT *, CASE WHEN instr(c1, '(') > 1
+                 THEN regexp_replace(substr(c1, 1, instr(c1, '(') - 1), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')
+                 ELSE c1 END AS c2
+  FROM s1
+), s3 AS (
+  SELECT *, regexp_replace(
+              CASE WHEN ends_with(c2, ' The')
+                   THEN 'The ' || regexp_replace(c2[1:length(c2) - 4], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')
+                   ELSE c2 END,
+              '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS clean,
+         CASE WHEN ytext = '' THEN 0 ELSE CAST(ytext AS INTEGER) END AS year
+  FROM s2
+), titled AS (
+  SELECT *, replace(regexp_replace(clean, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), ' ', '-') AS slug FROM s3
+)
+"""
+
+# Year, display title and slug of every catalogue line, case kept.
+CLEAN_TITLES_SQL = _CATALOGUE_CTE + """
+, raw AS (SELECT path, line_no, movie_id, title AS raw_title, title AS t FROM movie_rows)
+""" + _TITLE_STEPS.format(source="raw") + """
+SELECT path, line_no, movie_id, raw_title, year, clean AS title, slug FROM titled
+"""
+
+# Catalogue items: the lower-cased title cleaned, its slug and year.  Lower-casing follows
+# the JVM, which turns a capital I with dot above (U+0130) into i and a combining dot.
+MOVIE_ITEMS_SQL = _CATALOGUE_CTE + """
+, raw AS (SELECT path, line_no, movie_id, genres, lower(replace(title, chr(304), 'i' || chr(775))) AS t
+            FROM movie_rows)
+""" + _TITLE_STEPS.format(source="raw") + """
+SELECT 'movie-lens' AS source, movie_id AS id, clean AS title, slug AS ftitle, year,
+       CAST(0 AS BIGINT) AS views, genres, '' AS domain, false AS mobile, CAST(0 AS BIGINT) AS reviews,
+       CAST(0.0 AS DOUBLE) AS rating
+FROM titled
+"""
+
+# Items with their review counts; unreviewed items drop out.
+ITEMS_WITH_REVIEWS_SQL = _CATALOGUE_CTE + """
+, raw AS (SELECT path, line_no, movie_id, genres, lower(replace(title, chr(304), 'i' || chr(775))) AS t
+            FROM movie_rows)
+""" + _TITLE_STEPS.format(source="raw") + """
+, counts AS (
+  SELECT movieid, count(*) AS reviews FROM movie_ratings
+  WHERE userid IS NOT NULL AND movieid IS NOT NULL GROUP BY movieid
+)
+SELECT 'movie-lens' AS source, movie_id AS id, clean AS title, slug AS ftitle, year,
+       CAST(0 AS BIGINT) AS views, genres, '' AS domain, false AS mobile, c.reviews, CAST(0.0 AS DOUBLE) AS rating
+FROM titled JOIN counts c ON titled.movie_id = c.movieid
+"""

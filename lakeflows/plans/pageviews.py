@@ -206,3 +206,98 @@ SELECT project, CAST(row_number() OVER (PARTITION BY project ORDER BY views DESC
 FROM (SELECT project, name, CAST(sum(views) AS BIGINT) AS views FROM valid GROUP BY project, name)
 QUALIFY rank <= 10
 """
+
+# Every file with its scan flag, period, lines and valid lines.
+DUMP_FILE_INVENTORY_SQL = """
+WITH split AS (
+  SELECT path,
+         CASE WHEN length(value) > 0 AND length(rtrim(value, ' ')) = 0 THEN []::VARCHAR[]
+              ELSE string_split(rtrim(value, ' '), ' ') END AS f
+  FROM pageview_lines
+)
+SELECT path,
+       regexp_full_match(path, '/lake/wikidumps/[^/]+/[^/]*\\.combined') AS scanned,
+       CASE WHEN coalesce(regexp_extract(path, '[0-9]{4}-[0-9]{2}'), '') = '' THEN 'none'
+            ELSE regexp_extract(path, '[0-9]{4}-[0-9]{2}') END AS period,
+       count(*) AS lines,
+       count(*) FILTER (WHERE len(f) >= 4
+         AND regexp_full_match(f[3], '[+-]?[0-9]+') AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL
+         AND regexp_full_match(f[4], '[+-]?[0-9]+') AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL) AS valid_lines
+FROM split
+GROUP BY path
+"""
+
+# The first three lines of every file.
+PREVIEW_ROWS_SQL = """
+SELECT path, line_no, value FROM pageview_lines
+QUALIFY row_number() OVER (PARTITION BY path ORDER BY line_no) <= 3
+"""
+
+# Wiki items of valid dump lines: genre tag, title and slug from the page name.
+_PAGE_ITEMS_CTE = _DUMP_LINES_CTE + """
+, tagged AS (
+  SELECT *, regexp_extract(name, '_\\(([a-z]*)\\)', 1) AS genre FROM valid
+), items AS (
+  SELECT 'wiki-dump-' || CASE WHEN found_period = '' THEN 'none' ELSE found_period END AS source,
+         regexp_replace(replace(name, '_(' || genre || ')', ''), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS bare,
+         views, genre, domain, mobile
+  FROM tagged
+)
+"""
+
+# Every valid dump line as a wiki movie item.
+PAGE_ITEMS_SQL = _PAGE_ITEMS_CTE + """
+SELECT source, 0 AS id, replace(bare, '_', ' ') AS title, replace(bare, '_', '-') AS ftitle, 0 AS year,
+       views, [genre] AS genres, domain, mobile, CAST(0 AS BIGINT) AS reviews, CAST(0.0 AS DOUBLE) AS rating
+FROM items
+"""
+
+# Views, lines and distinct titles per page genre tag.
+PAGE_GENRE_VIEWS_SQL = _PAGE_ITEMS_CTE + """
+SELECT genre, CAST(sum(views) AS BIGINT) AS views, count(*) AS lines,
+       count(DISTINCT replace(bare, '_', ' ')) AS titles
+FROM items GROUP BY genre
+"""
+
+
+def _film_matches_sql() -> str:
+    """Catalogue items (one per id) joined to wiki ``[film]`` items by slug."""
+    from lakeflows.plans.movies import _CATALOGUE_CTE, _TITLE_STEPS
+
+    return (
+        _CATALOGUE_CTE
+        + _PAGE_ITEMS_CTE.replace("WITH split AS", ", split AS", 1)
+        + """
+, raw AS (
+  SELECT path, line_no, movie_id, lower(replace(title, chr(304), 'i' || chr(775))) AS t FROM movie_rows
+)"""
+        + _TITLE_STEPS.format(source="raw")
+        + """
+, catalogue_items AS (
+  SELECT movie_id AS id, slug AS ftitle FROM titled
+  QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY path DESC, line_no DESC) = 1
+), films AS (
+  SELECT source, lower(replace(replace(bare, '_', '-'), chr(304), 'i' || chr(775))) AS slug, views, domain, mobile
+  FROM items WHERE genre = 'film'
+), matches AS (
+  SELECT c.id, c.ftitle, f.source, f.views, f.domain, f.mobile
+  FROM catalogue_items c JOIN films f ON f.slug = c.ftitle
+)
+"""
+    )
+
+
+# Wiki film-page views per catalogue movie.
+MOVIE_PAGEVIEW_MATCH_SQL = _film_matches_sql() + """
+SELECT id, ftitle, count(*) AS wiki_lines, CAST(sum(views) AS BIGINT) AS wiki_views,
+       CAST(coalesce(sum(views) FILTER (WHERE mobile), 0) AS BIGINT) AS mobile_views,
+       count(DISTINCT source) AS periods
+FROM matches GROUP BY id, ftitle
+"""
+
+# Wiki film-page views and distinct domains per catalogue movie and period.
+MOVIE_MONTHLY_WIKI_VIEWS_SQL = _film_matches_sql() + """
+SELECT id, substr(source, 11) AS period, CAST(sum(views) AS BIGINT) AS views,
+       count(DISTINCT domain) AS domains
+FROM matches GROUP BY 1, 2
+"""

@@ -31,6 +31,15 @@ CASES = [
     (movies.rating_quality_report, movies.RATING_PROBLEMS_SQL, ["movie_lines", "movie_ratings"]),
     (movies.ratings_latest, movies.LATEST_RATINGS_SQL, ["movie_ratings"]),
     (movies.movie_reviews_report, movies.REVIEWS_REPORT_SQL, ["movie_lines", "movie_ratings"]),
+    (movies.clean_titles, movies.CLEAN_TITLES_SQL, ["movie_lines"]),
+    (movies.movie_items_load, movies.MOVIE_ITEMS_SQL, ["movie_lines"]),
+    (movies.movie_items_with_reviews, movies.ITEMS_WITH_REVIEWS_SQL, ["movie_lines", "movie_ratings"]),
+    (pageviews.dump_file_inventory, pageviews.DUMP_FILE_INVENTORY_SQL, ["pageview_lines"]),
+    (pageviews.preview_rows, pageviews.PREVIEW_ROWS_SQL, ["pageview_lines"]),
+    (pageviews.pageview_items_load, pageviews.PAGE_ITEMS_SQL, ["pageview_lines"]),
+    (pageviews.page_genre_views, pageviews.PAGE_GENRE_VIEWS_SQL, ["pageview_lines"]),
+    (pageviews.movie_pageview_match, pageviews.MOVIE_PAGEVIEW_MATCH_SQL, ["pageview_lines", "movie_lines"]),
+    (pageviews.movie_monthly_wiki_views, pageviews.MOVIE_MONTHLY_WIKI_VIEWS_SQL, ["pageview_lines", "movie_lines"]),
     (games.game_event_ingest, games.GAME_EVENT_INGEST_SQL, ["game_event_lines"]),
     (games.question_answer_stats, games.QUESTION_ANSWER_STATS_SQL, ["game_event_lines"]),
     (games.daily_question_usage, games.DAILY_QUESTION_USAGE_SQL, ["game_event_lines"]),
