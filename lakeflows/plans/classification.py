@@ -72,3 +72,48 @@ SELECT label_text, count(*) AS samples,
 FROM samples
 GROUP BY label_text
 """
+
+# LIBSVM sample lines parsed into zero-based indices and values.
+_SAMPLES_CTE = """
+WITH t AS (
+  SELECT path, line_no, trim(value, ' ' || chr(9) || chr(13) || chr(10)) AS text FROM training_lines
+), tokens AS (
+  SELECT path, line_no, regexp_split_to_array(text, '[ \\t]+') AS tok FROM t
+  WHERE text <> '' AND NOT starts_with(text, '#')
+), samples AS (
+  SELECT path, line_no, CAST(tok[1] AS DOUBLE) AS label,
+         list_transform(tok[2:], lambda p: CAST(split_part(p, ':', 1) AS INTEGER) - 1) AS indices,
+         list_transform(tok[2:], lambda p: CAST(split_part(p, ':', 2) AS DOUBLE)) AS "values"
+  FROM tokens
+)
+"""
+
+# Samples with the widest feature count over all lines.
+TRAINING_INGEST_SQL = _SAMPLES_CTE + """
+SELECT path, line_no, label,
+       CAST((SELECT max(coalesce(list_max(indices) + 1, 0)) FROM samples) AS INTEGER) AS n_features,
+       indices, "values"
+FROM samples
+"""
+
+# Category index of each value of every feature with at most four distinct values.
+FEATURE_CATEGORIES_SQL = _SAMPLES_CTE + """
+, n AS (SELECT count(*) AS samples, max(coalesce(list_max(indices) + 1, 0)) AS width FROM samples),
+explicit AS (
+  SELECT unnest(indices) AS feature, unnest("values") AS value FROM samples
+), features AS (
+  SELECT unnest(range(0, (SELECT width FROM n))) AS feature
+), present AS (
+  SELECT feature, count(*) AS c FROM explicit GROUP BY feature
+), vals AS (
+  SELECT DISTINCT feature, value FROM explicit
+  UNION
+  SELECT f.feature, 0.0 FROM features f LEFT JOIN present p ON f.feature = p.feature
+  WHERE coalesce(p.c, 0) < (SELECT samples FROM n)
+), small AS (
+  SELECT * FROM vals WHERE feature IN (SELECT feature FROM vals GROUP BY feature HAVING count(*) <= 4)
+)
+SELECT CAST(feature AS INTEGER) AS feature, value,
+       CAST(row_number() OVER (PARTITION BY feature ORDER BY value <> 0.0, value) - 1 AS INTEGER) AS category
+FROM small
+"""

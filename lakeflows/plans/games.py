@@ -244,3 +244,21 @@ SELECT eventTimestamp, CAST(epoch_ms(eventTimestamp) AS DATE) AS eventDate, game
        TRY_CAST(json_extract(q, '$.answerSpeed') AS DOUBLE) AS answerSpeed
 FROM answers
 """
+
+# Play sessions: runs of a player's kept games at most 30 minutes apart.
+PLAYER_SESSIONS_SQL = _EVENTS_CTE + """
+, gaps AS (
+  SELECT playerId, event_time, n_questions,
+         CASE WHEN lag(event_time) OVER (PARTITION BY playerId ORDER BY event_time) IS NULL
+                OR event_time - lag(event_time) OVER (PARTITION BY playerId ORDER BY event_time) > INTERVAL 30 MINUTE
+              THEN 1 ELSE 0 END AS new_session
+  FROM kept WHERE playerId IS NOT NULL
+), numbered AS (
+  SELECT *, sum(new_session) OVER (PARTITION BY playerId ORDER BY event_time
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+  FROM gaps
+)
+SELECT playerId, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS games,
+       sum(n_questions) AS answers
+FROM numbered GROUP BY playerId, session
+"""

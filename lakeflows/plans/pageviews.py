@@ -301,3 +301,10 @@ SELECT id, substr(source, 11) AS period, CAST(sum(views) AS BIGINT) AS views,
        count(DISTINCT domain) AS domains
 FROM matches GROUP BY 1, 2
 """
+
+# Every valid record gathered under its full domain.
+DOMAIN_RECORDS_SQL = _DUMP_LINES_CTE + """
+SELECT domain, count(*) AS n_records,
+       list({'path': path, 'name': name, 'mobile': mobile, 'views': views} ORDER BY path, name, views) AS records
+FROM valid GROUP BY domain
+"""

@@ -233,3 +233,34 @@ FROM uses
 WHERE terminal NOT IN (SELECT id FROM stations)
 GROUP BY terminal
 """
+
+# Daily departures, arrivals and net inflow per terminal.
+STATION_DAILY_NET_FLOW_SQL = _TRIPS_AND_STATIONS_CTE + """
+, dated AS (
+  SELECT start_terminal, end_terminal, try_strptime(start_date, '%m/%d/%Y %H:%M') AS st,
+         try_strptime(end_date, '%m/%d/%Y %H:%M') AS et
+  FROM trips
+), moves AS (
+  SELECT CAST(st AS DATE) AS day, start_terminal AS terminal, 1 AS dep, 0 AS arr FROM dated
+  WHERE st IS NOT NULL AND et IS NOT NULL
+  UNION ALL
+  SELECT CAST(et AS DATE), end_terminal, 0, 1 FROM dated WHERE st IS NOT NULL AND et IS NOT NULL
+)
+SELECT day, terminal, sum(dep) AS departures, sum(arr) AS arrivals, sum(arr) - sum(dep) AS net
+FROM moves GROUP BY day, terminal
+"""
+
+# Speed of trips between two different known stations with a positive duration.
+TRIP_SPEEDS_SQL = _TRIPS_AND_STATIONS_CTE + """
+, pairs AS (
+  SELECT t.id, t.start_terminal, t.end_terminal, t.duration, s.lat AS lat1, s.lon AS lon1, e.lat AS lat2, e.lon AS lon2
+  FROM trips t JOIN stations s ON t.start_terminal = s.id JOIN stations e ON t.end_terminal = e.id
+  WHERE t.start_terminal <> t.end_terminal AND t.duration > 0
+), d AS (
+  SELECT *, (3963 - 13 * sin(lat1)) * 2 * atan2(sqrt(a), sqrt(1 - a)) AS distance
+  FROM (SELECT *, pow(sin(radians(lat2 - lat1) / 2), 2)
+                  + cos(radians(lat1)) * cos(radians(lat2)) * pow(sin(radians(lon2 - lon1) / 2), 2) AS a
+        FROM pairs)
+)
+SELECT id, start_terminal, end_terminal, distance, duration, distance / (duration / 3600.0) AS mph FROM d
+"""

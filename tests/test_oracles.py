@@ -40,6 +40,12 @@ CASES = [
     (pageviews.page_genre_views, pageviews.PAGE_GENRE_VIEWS_SQL, ["pageview_lines"]),
     (pageviews.movie_pageview_match, pageviews.MOVIE_PAGEVIEW_MATCH_SQL, ["pageview_lines", "movie_lines"]),
     (pageviews.movie_monthly_wiki_views, pageviews.MOVIE_MONTHLY_WIKI_VIEWS_SQL, ["pageview_lines", "movie_lines"]),
+    (trips.station_daily_net_flow, trips.STATION_DAILY_NET_FLOW_SQL, ["trip_lines", "station_lines"]),
+    (trips.trip_speeds, trips.TRIP_SPEEDS_SQL, ["trip_lines", "station_lines"]),
+    (pageviews.pageview_domain_records, pageviews.DOMAIN_RECORDS_SQL, ["pageview_lines"]),
+    (games.player_sessions, games.PLAYER_SESSIONS_SQL, ["game_event_lines"]),
+    (classification.training_ingest, classification.TRAINING_INGEST_SQL, ["training_lines"]),
+    (classification.feature_category_maps, classification.FEATURE_CATEGORIES_SQL, ["training_lines"]),
     (games.game_event_ingest, games.GAME_EVENT_INGEST_SQL, ["game_event_lines"]),
     (games.question_answer_stats, games.QUESTION_ANSWER_STATS_SQL, ["game_event_lines"]),
     (games.daily_question_usage, games.DAILY_QUESTION_USAGE_SQL, ["game_event_lines"]),
