@@ -12,6 +12,7 @@ from lakeflows.sources.lines import (
     read_line_table,
     read_table,
     read_text_files,
+    read_text_lines,
     files_one_level_below,
 )
 from lakeflows.sources.csv_docs import (
@@ -28,6 +29,7 @@ __all__ = [
     "read_line_table",
     "read_table",
     "read_text_files",
+    "read_text_lines",
     "files_one_level_below",
     "csv_documents",
     "read_csv",

@@ -11,6 +11,7 @@ from lakeflows.operators import pageviews as pv
 from lakeflows.operators import text as tx
 from lakeflows.operators import trips as tr
 from lakeflows.operators.common import last_by_key, top_k_per_group
+from lakeflows.session import broadcast_if_small
 from lakeflows.sinks import write_partitions_replacing
 
 
@@ -127,7 +128,9 @@ def start_question_usage(lines: DataFrame, table: str, checkpoint: str, **trigge
     """Answer rows of each game's first delivery, appended as event files arrive.
 
     Redelivered events are dropped by ``gameId`` with the state store, however
-    late the copy arrives; files are expected in path order.
+    late the copy arrives; files are expected in path order.  The state holds
+    one key per game ever seen, so deployments should use the RocksDB state
+    store provider, which keeps it on disk.
     """
     events = gm.parse_events(lines).where("valid")
     first = events.dropDuplicates(["gameId"])
@@ -149,14 +152,17 @@ def start_question_usage(lines: DataFrame, table: str, checkpoint: str, **trigge
 
 
 def start_trip_enrichment(
-    lines: DataFrame, stations: DataFrame, table: str, checkpoint: str, **trigger
+    lines: DataFrame, stations: DataFrame, table: str, checkpoint: str,
+    max_broadcast_rows: int = 200_000, **trigger
 ) -> StreamingQuery:
     """Append valid trip lines enriched with start and end station details to ``table``.
 
-    The station table is a static dimension joined to every micro-batch.
+    The station table is a static dimension joined to every micro-batch; it is
+    broadcast when its size is within ``max_broadcast_rows``.  The Parquet sink
+    and the checkpoint together commit each batch's files exactly once.
     """
     trips, _ = tr.parse_trips(lines)
-    enriched = tr.enrich_trips(trips, F.broadcast(stations))
+    enriched = tr.enrich_trips(trips, broadcast_if_small(stations, max_broadcast_rows))
     writer = (
         enriched.writeStream.format("parquet")
         .option("path", table)
