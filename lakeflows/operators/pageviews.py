@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from lakeflows.functions import first_match_or, jvm_trim, parse_int64, with_split
 from lakeflows.operators.common import count_where, last_by_key, top_k, top_k_per_group
+from lakeflows.operators.sketches import heavy_hitters
 from lakeflows.sources import files_one_level_below
 
 DUMP_ROOT = "/lake/wikidumps"
@@ -196,15 +197,9 @@ def approx_distinct_pages(pv: DataFrame, rsd: float = 0.02) -> DataFrame:
 
 
 def heavy_hitter_pages(pv: DataFrame, share: float = 0.001) -> DataFrame:
-    """Pages holding at least ``share`` of all views, with their view counts.
-
-    Views are summed per page with a map-side combine, and the total is a
-    scalar subquery, so only per-page partial sums cross the network and the
-    reported counts are exact.
-    """
-    total = pv.select(F.sum("views")).scalar()
-    pages = pv.groupBy("domain", "name").agg(F.sum("views").alias("views_estimate"))
-    return pages.where(F.col("views_estimate") >= total * F.lit(share))
+    """Pages ``(domain, name)`` holding at least ``share`` of all views, with approximate
+    views, from one bounded-memory pass (see :mod:`sketches`)."""
+    return heavy_hitters(pv, ["domain", "name"], share, weight="views", estimate="views_estimate")
 
 
 def film_page_views(catalogue_items: DataFrame, wiki_items: DataFrame) -> DataFrame:

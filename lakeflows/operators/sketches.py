@@ -1,0 +1,91 @@
+"""Heavy hitters in one bounded-memory pass, with a deterministic error bound.
+
+Every task keeps a Misra-Gries summary of at most ``k`` counters over its
+rows: counts (or weights) are added per key, and whenever more than ``k`` keys
+are held, the ``(k+1)``-th largest count is subtracted from all of them and
+keys that fall to zero are dropped.  Summaries are mergeable: summing the
+per-task summaries undercounts any key by at most ``W / (k + 1)``, where ``W``
+is the total weight.  So only ``k`` rows per task are shuffled, instead of
+every distinct key.
+
+With ``k + 1 >= 4 / share``, reporting the keys whose merged estimate is at
+least ``(share - 1 / (k + 1)) * W`` returns every key holding ``share`` of the
+weight, no key below ``share / 2`` of it, and estimates within ``share / 4 * W``
+of the exact value.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lakeflows.session import shared_root
+
+
+def counters_for(share: float) -> int:
+    """Summary size that keeps the estimate error within a quarter of ``share``."""
+    return int(math.ceil(4.0 / share))
+
+
+def _summarize(keys: Sequence[str], weight: str, counters: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        total = 0
+        for batch in batches:
+            if batch.empty:
+                continue
+            total += int(batch[weight].sum())
+            sums = batch.groupby(list(keys), dropna=False, sort=False)[weight].sum()
+            held = sums if held is None else pd.concat([held, sums]).groupby(level=list(range(len(keys))), dropna=False).sum()
+            if len(held) > counters:
+                cut = held.nlargest(counters + 1).iloc[-1]
+                held = held[held > cut] - cut
+        out = held.rename("count").reset_index() if held is not None else pd.DataFrame(
+            {**{k: pd.Series([], dtype=object) for k in keys}, "count": pd.Series([], dtype="int64")}
+        )
+        out["is_total"] = False
+        totals = pd.DataFrame({**{k: [None] for k in keys}, "count": [total], "is_total": [True]})
+        yield pd.concat([out, totals], ignore_index=True).astype({"count": "int64"})
+
+    return run
+
+
+def heavy_hitters(
+    df: DataFrame,
+    keys: Sequence[str],
+    share: float,
+    weight: str | None = None,
+    counters: int | None = None,
+    estimate: str = "estimate",
+) -> DataFrame:
+    """Keys holding at least ``share`` of all rows (or of the ``weight`` total), with estimates.
+
+    ``keys`` are string columns.  Rows with a negative weight are summed
+    exactly per key and added to the estimates.  The per-task summaries are
+    checkpointed (a small table) so the input is read once.
+    """
+    counters = counters or counters_for(share)
+    w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
+    rows = df.select(*[F.col(k) for k in keys], w.alias("_w"))
+    schema = ", ".join([f"{k} string" for k in keys] + ["count bigint", "is_total boolean"])
+    positive = rows.where(F.col("_w") >= 0)
+    summaries = positive.mapInPandas(_summarize(keys, "_w", counters), schema)
+    shared_root(df.sparkSession)
+    summaries = summaries.checkpoint()
+    negative = rows.where(F.col("_w") < 0).groupBy(*keys).agg(F.sum("_w").alias("count"))
+    total = summaries.where("is_total").select(F.sum("count")).scalar() + F.coalesce(
+        negative.select(F.sum("count")).scalar(), F.lit(0)
+    )
+    merged = (
+        summaries.where(~F.col("is_total"))
+        .select(*keys, "count")
+        .unionByName(negative.select(*keys, "count"))
+        .groupBy(*keys)
+        .agg(F.sum("count").cast("bigint").alias(estimate))
+    )
+    threshold = total * F.lit(share - 1.0 / (counters + 1))
+    return merged.where(F.col(estimate) >= threshold)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lakeflows.functions import with_split
 from lakeflows.operators.common import count_where, top_k
+from lakeflows.operators.sketches import heavy_hitters
 
 
 def tokens(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -62,12 +63,7 @@ def vocabulary_size(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def frequent_words(lines: DataFrame, share: float = 0.005) -> DataFrame:
-    """Non-empty tokens making up at least ``share`` of all non-empty tokens.
-
-    Counts are combined map-side and only per-word partial counts are
-    shuffled; the total is a scalar subquery over the same tokens.
-    """
+    """Non-empty tokens making up at least ``share`` of all non-empty tokens, with
+    approximate counts, from one bounded-memory pass (see :mod:`sketches`)."""
     words = tokens(lines).where(F.col("word") != "")
-    counts = words.groupBy("word").agg(F.count("*").alias("count_estimate"))
-    total = counts.select(F.sum("count_estimate")).scalar()
-    return counts.where(F.col("count_estimate") >= total * F.lit(share))
+    return heavy_hitters(words, ["word"], share, estimate="count_estimate")

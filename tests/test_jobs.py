@@ -315,3 +315,44 @@ def test_generic_table_jobs(spark):
     assert tb.union_all([df, df]).count() == 4
     lines = lines_df(spark, "/c/x.csv", ["movieId,title,genres", "1,A,B", "movieId,t,g"])
     assert tb.drop_headers(lines, first_field="movieId").count() == 1
+
+
+def _check_heavy_hitters(got: dict, exact: dict, total: int, share: float, error: float) -> None:
+    for key, n in exact.items():
+        if n >= share * total:
+            assert key in got
+    for key, est in got.items():
+        assert exact[key] >= share / 2 * total
+        assert abs(est - exact[key]) <= error * total
+
+
+def test_frequent_words_bounds(spark, data_root):
+    from lakeflows.plans import text as text_plans
+
+    tables_dir = tables(data_root, "0.01")
+    got = {r.word: r.count_estimate for r in text_plans.approx_top_words(spark, tables_dir).collect()}
+    exact = {r.word: r["count"] for r in text_plans.batch_word_count(spark, tables_dir).collect() if r.word != ""}
+    _check_heavy_hitters(got, exact, sum(exact.values()), 0.005, 0.0025)
+
+
+def test_heavy_hitter_pages_bounds(spark, data_root):
+    from lakeflows.plans import pageviews as pv_plans
+
+    tables_dir = tables(data_root, "0.01")
+    got = {(r.domain, r.name): r.views_estimate for r in pv_plans.approx_top_pages(spark, tables_dir).collect()}
+    rows = pv_plans.pageview_ingest(spark, tables_dir).groupBy("domain", "name").agg(F.sum("views").alias("v")).collect()
+    exact = {(r.domain, r.name): r.v for r in rows}
+    _check_heavy_hitters(got, exact, sum(exact.values()), 0.001, 0.0005)
+
+
+def test_heavy_hitters_with_pruned_summaries(spark):
+    from lakeflows.operators.sketches import heavy_hitters
+
+    # Skewed keys made up for the test: a few heavy keys and a long tail, over many tasks.
+    rows = [("hot",)] * 3000 + [("warm",)] * 900 + [(f"tail{i}",) for i in range(6000)]
+    df = spark.createDataFrame(rows, "k string").repartition(7)
+    got = {r.k: r.estimate for r in heavy_hitters(df, ["k"], 0.1, counters=40).collect()}
+    exact = {"hot": 3000, "warm": 900}
+    exact.update({f"tail{i}": 1 for i in range(6000)})
+    _check_heavy_hitters(got, exact, 9900, 0.1, 0.1 / 4 + 1e-9)
+    assert "hot" in got and got["hot"] <= 3000

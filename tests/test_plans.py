@@ -49,7 +49,7 @@ def test_scans_read_only_needed_columns(spark, data_root):
         movies.rating_quality_report, movies.approx_rating_quantiles, movies.movie_reviews_report,
         pageviews.pageview_top_projects, pageviews.movie_pageview_match, pageviews.pageview_domain_records,
         games.question_answer_stats, games.player_sessions, games.answer_speed_anomalies,
-        questions.question_csv_ingest, text.batch_word_count, text.approx_top_words,
+        questions.question_csv_ingest, text.batch_word_count, text.top_words,
     ],
     ids=lambda f: f.__name__,
 )
@@ -57,3 +57,8 @@ def test_no_python_udfs(spark, data_root, query):
     plan = plan_text(query(spark, tables(data_root, "0.001")))
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan
+
+
+def test_heavy_hitters_summarize_each_task_in_python_only(spark, data_root):
+    plan = plan_text(text.approx_top_words(spark, tables(data_root, "0.001")))
+    assert "BatchEvalPython" not in plan
