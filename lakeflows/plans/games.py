@@ -9,6 +9,7 @@ from lakeflows.operators import games as gm
 from lakeflows.plans.common import lines, start
 from lakeflows.session import new_output_dir
 from lakeflows.sinks import write_bulk_files, write_csv, write_parquet
+from lakeflows.sources.csv_docs import read_csv
 from lakeflows.sources.json_lines import infer_json_schema, parse_json_lines
 
 INGEST_SCHEMA = (
@@ -118,11 +119,17 @@ def question_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.sql(QUESTION_USAGE_SQL)
 
 
+QUESTION_USAGE_SCHEMA = (
+    "eventTimestamp bigint, eventDate date, gameId string, questionId string, "
+    "answerCorrect boolean, answerSpeed double"
+)
+
+
 def question_usage_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Answer rows written as one CSV file with a header into a new folder, then returned."""
-    usage = question_usage(spark, tables_dir)
-    write_csv(usage, new_output_dir(spark, "question_usage"), single_file=True)
-    return usage
+    """Answer rows written as one CSV file with a header into a new folder, read back from it."""
+    out = new_output_dir(spark, "question_usage")
+    write_csv(question_usage(spark, tables_dir), out, single_file=True)
+    return read_csv(spark, out, schema=QUESTION_USAGE_SCHEMA)
 
 
 def mixed_document_export(spark: SparkSession, tables_dir: str, resource: str = "spark") -> DataFrame:

@@ -53,6 +53,7 @@ CASES = [
     (games.game_type_daily, games.GAME_TYPE_DAILY_SQL, ["game_event_lines"]),
     (games.event_week_year_dates, games.WEEK_YEAR_DATES_SQL, ["game_event_lines"]),
     (games.question_usage, games.QUESTION_USAGE_EXPORT_SQL, ["game_event_lines"]),
+    (games.question_usage_export, games.QUESTION_USAGE_EXPORT_SQL, ["game_event_lines"]),
     (trips.trip_ingest, trips.TRIP_INGEST_SQL, ["trip_lines", "station_lines"]),
     (trips.station_upsert, trips.STATION_UPSERT_SQL, ["trip_lines", "station_lines"]),
     (trips.trip_distances, trips.TRIP_DISTANCES_SQL, ["trip_lines", "station_lines"]),
