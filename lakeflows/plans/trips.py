@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeflows.operators import trips as tr
 from lakeflows.plans.common import lines, start
@@ -54,10 +55,13 @@ def trip_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_distance_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trip distances written as ``(id,distance)`` text lines to a new folder, then returned."""
-    distances = trip_distances(spark, tables_dir)
-    write_tuple_lines(distances, ["id", "distance"], new_output_dir(spark, "trip_distances"))
-    return distances
+    """Trip distances written as ``(id,distance)`` text lines to a new folder, read back from it."""
+    out = new_output_dir(spark, "trip_distances")
+    write_tuple_lines(trip_distances(spark, tables_dir), ["id", "distance"], out)
+    return spark.read.text(out).select(
+        F.regexp_extract("value", r"\A\(([^,]*),", 1).cast("int").alias("id"),
+        F.regexp_extract("value", r",(.*)\)\z", 1).cast("double").alias("distance"),
+    )
 
 
 def station_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
