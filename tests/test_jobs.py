@@ -356,3 +356,46 @@ def test_heavy_hitters_with_pruned_summaries(spark):
     exact.update({f"tail{i}": 1 for i in range(6000)})
     _check_heavy_hitters(got, exact, 9900, 0.1, 0.1 / 4 + 1e-9)
     assert "hot" in got and got["hot"] <= 3000
+
+
+def test_fast_correct_answers_raise_triggers(spark):
+    # Game events made up for the test: one game answered implausibly fast, the rest normal.
+    def game(gid, speeds):
+        questions = [{"questionId": f"q{i}", "answerCorrect": True, "answerSpeed": s} for i, s in enumerate(speeds)]
+        return json.dumps({"eventTimestamp": 1451606400000, "gameId": gid, "playerId": 1,
+                           "gameType": "quiz", "score": 10, "questions": questions})
+    lines = [game(f"g{i}", [5.0 + i % 3, 6.0, 7.0, 8.0]) for i in range(20)]
+    lines.append(game("fast", [0.2, 0.3, 0.25, 8.0]))
+    df = lines_df(spark, "/games/dt=2016-01-01/e.json", lines)
+    flagged = gm.answer_speed_anomalies(gm.kept_events(gm.parse_events(df))).collect()
+    assert [r.gameId for r in flagged] == ["fast"]
+    assert flagged[0].fast_correct == 3
+
+
+def test_item_union_keeps_both_sources(spark, data_root):
+    from lakeflows.plans import pageviews as pv_plans
+
+    tables_dir = tables(data_root, "0.01")
+    union = pv_plans.movie_items_union(spark, tables_dir)
+    movies_n = movie_plans.movie_items_load(spark, tables_dir).count()
+    pages_n = pv_plans.pageview_items_load(spark, tables_dir).count()
+    assert union.count() == movies_n + pages_n
+    sources = {r.source for r in union.select("source").distinct().collect()}
+    assert "movie-lens" in sources and any(s.startswith("wiki-dump-") for s in sources)
+
+
+def test_quality_summary_agrees_with_the_ingests(spark, data_root):
+    from lakeflows.plans import pageviews as pv_plans
+    from lakeflows.plans import quality
+    from lakeflows.plans import questions as q_plans
+    from lakeflows.plans import trips as trip_plans
+
+    tables_dir = f"{data_root}/odd"
+    rows = {r.source: r for r in quality.source_quality_summary(spark, tables_dir).collect()}
+    for r in rows.values():
+        assert r.lines == r.headers + r.valid + r.rejected
+    assert rows["trip_lines"].valid == trip_plans.trip_ingest(spark, tables_dir).count()
+    assert rows["pageview_lines"].valid == pv_plans.pageview_ingest(spark, tables_dir).count()
+    assert rows["question_lines"].valid == q_plans.question_csv_ingest(spark, tables_dir).count()
+    assert rows["movie_lines"].valid == movie_plans.clean_titles(spark, tables_dir).count()
+    assert rows["game_event_lines"].lines == spark.read.parquet(f"{tables_dir}/game_event_lines.parquet").count()
