@@ -66,7 +66,8 @@ def load_pageviews(spark: SparkSession, tables_dir: str, table_dir: str) -> Data
     parsed = _parsed(spark, tables_dir)
     loaded = pv.pageviews(parsed)
     write_partitions_replacing(loaded.withColumn("file_key", F.sha1("path")), table_dir, ["period", "file_key"])
-    write_parquet(pv.pageview_rejects(parsed), table_dir + "_quarantine", mode="append")
+    rejects = pv.pageview_rejects(parsed).withColumn("file_key", F.sha1("path"))
+    write_partitions_replacing(rejects, table_dir + "_quarantine", ["file_key"])
     return loaded
 
 
@@ -75,6 +76,12 @@ def read_pageviews(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.schema(PAGEVIEW_TABLE_SCHEMA).parquet(table_dir).select(*pv.PAGEVIEW_COLUMNS)
 
 
+def read_pageview_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Read the quarantine written beside a table by :func:`load_pageviews`."""
+    schema = "path string, line_no bigint, value string, reason string, file_key string"
+    return spark.read.schema(schema).parquet(table_dir + "_quarantine").drop("file_key")
+
+
 def pageview_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed page-view table, written partitioned by period, invalid lines quarantined."""
     start(spark)
