@@ -52,22 +52,24 @@ def csv_documents(lines: DataFrame, width: int | None = None) -> DataFrame:
         width = _header_width(headers)
     ddl = ", ".join(f"c{i} string" for i in range(width))
 
-    def fields(text: str):
-        parsed = F.from_csv(F.col(text), ddl, CSV_OPTIONS)
-        return F.array(*[parsed[f"c{i}"] for i in range(width)])
+    def parsed(df: DataFrame, text: str, into: str) -> DataFrame:
+        # The parsed row comes from a one-element explode, so later filters on its
+        # fields (row checks) stay above the parse instead of copying it into every
+        # condition; each line is parsed once.
+        row = F.from_csv(F.col(text), ddl, CSV_OPTIONS)
+        return df.select("*", F.explode(F.array(row)).alias(into))
 
-    headers = headers.select(
+    def fields(struct: str):
+        return F.array(*[F.col(f"{struct}.c{i}") for i in range(width)])
+
+    headers = parsed(headers, "header", "_header").select(
         "path",
         "header_line",
-        F.filter(fields("header"), lambda name: name.isNotNull()).alias("names"),
+        F.filter(fields("_header"), lambda name: name.isNotNull()).alias("names"),
     )
     data = lines.join(headers, "path").where(F.col("line_no") != F.col("header_line"))
-    return data.select(
-        "path",
-        "line_no",
-        "value",
-        "names",
-        F.slice(fields("value"), 1, F.size("names")).alias("cells"),
+    return parsed(data, "value", "_row").select(
+        "path", "line_no", "value", "names", F.slice(fields("_row"), 1, F.size("names")).alias("cells")
     )
 
 

@@ -16,8 +16,13 @@ from pyspark.sql import functions as F
 
 
 def parse_json_lines(lines: DataFrame, value: str = "value", into: str = "doc") -> DataFrame:
-    """Add ``into``: the line as a variant, null when it is not valid JSON."""
-    return lines.withColumn(into, F.try_parse_json(F.col(value)))
+    """Add ``into``: the line as a variant, null when it is not valid JSON.
+
+    The variant comes from a one-element ``explode``, so filters on fields read
+    from it stay above it and each line is parsed once, instead of being
+    pushed down with the parse copied into every condition.
+    """
+    return lines.select("*", F.explode(F.array(F.try_parse_json(F.col(value)))).alias(into))
 
 
 def is_json_object(doc: Column) -> Column:

@@ -62,3 +62,20 @@ def test_no_python_udfs(spark, data_root, query):
 def test_heavy_hitters_summarize_each_task_in_python_only(spark, data_root):
     plan = plan_text(text.approx_top_words(spark, tables(data_root, "0.001")))
     assert "BatchEvalPython" not in plan
+
+
+def _physical(df) -> str:
+    buf = io.StringIO()
+    with redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
+
+
+def test_each_line_is_parsed_once(spark, data_root):
+    tables_dir = tables(data_root, "0.001")
+    events = _physical(games.question_answer_stats(spark, tables_dir))
+    assert events.count("parseJson") == 1
+    csv = _physical(questions.question_csv_ingest(spark, tables_dir))
+    assert csv.count("csvtostructs") + csv.count("from_csv") <= 2
+    lines = _physical(trips.trip_ingest(spark, tables_dir))
+    assert lines.count("split(") == 1
