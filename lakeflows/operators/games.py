@@ -61,15 +61,22 @@ def parse_events(lines: DataFrame) -> DataFrame:
     ts_type = F.schema_of_variant(F.variant_get(doc, "$.eventTimestamp", "variant"))
     has_time = is_json_object(doc) & F.coalesce(ts_type.rlike(_NUMERIC_VARIANT), F.lit(False))
     fields = [F.try_variant_get(doc, f"$.{name}", kind).alias(name) for name, kind in EVENT_FIELDS]
+    reason = (
+        F.when(doc.isNull(), F.lit("not valid JSON"))
+        .when(~is_json_object(doc), F.lit("not a JSON object"))
+        .when(~has_time, F.lit("eventTimestamp missing or not a number"))
+    )
     typed = parsed.select("path", "line_no", "value", has_time.alias("has_time"), *fields,
-                          _answers(doc).alias("questions"))
-    valid = F.col("has_time") & F.coalesce(F.length("gameId") > 0, F.lit(False))
-    return typed.withColumn("valid", valid)
+                          _answers(doc).alias("questions"), reason.alias("reason"))
+    has_game = F.coalesce(F.length("gameId") > 0, F.lit(False))
+    return typed.withColumn("valid", F.col("has_time") & has_game).withColumn(
+        "reason", F.coalesce(F.col("reason"), F.when(~has_game, F.lit("gameId missing or empty")))
+    )
 
 
 def malformed_lines(events: DataFrame) -> DataFrame:
-    """Quarantine: lines that are not an event object with a timestamp and a game id."""
-    return events.where(~F.col("valid")).select("path", "line_no", "value")
+    """Quarantine: lines that are not an event object with a timestamp and a game id, with the reason."""
+    return events.where(~F.col("valid")).select("path", "line_no", "value", "reason")
 
 
 def kept_events(events: DataFrame) -> DataFrame:

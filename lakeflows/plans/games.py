@@ -61,6 +61,12 @@ def game_event_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_game_events(spark, tables_dir, new_output_dir(spark, "game_events"))
 
 
+def game_event_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event lines that are not an event object with a timestamp and a game id."""
+    start(spark)
+    return gm.malformed_lines(_events(spark, tables_dir))
+
+
 def question_answer_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy, answer speed and reach of every question over the kept (first-delivered) games."""
     start(spark)

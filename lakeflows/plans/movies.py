@@ -36,6 +36,12 @@ def movie_catalogue_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mv.catalogue_summary(_parsed(spark, tables_dir))
 
 
+def movie_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue lines whose id is not a 32-bit integer, with path, line number and reason."""
+    start(spark)
+    return mv.catalogue_rejects(_parsed(spark, tables_dir))
+
+
 def clean_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Release year, display title and slug of every catalogue line, case kept."""
     start(spark)

@@ -37,6 +37,12 @@ def dump_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pv.dump_file_inventory(_parsed(spark, tables_dir))
 
 
+def pageview_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invalid lines of scanned dump files, with the reason."""
+    start(spark)
+    return pv.pageview_rejects(_parsed(spark, tables_dir))
+
+
 def pageview_domain_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every parsed record gathered under its full domain, sorted by path, name and views."""
     start(spark)

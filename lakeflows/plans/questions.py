@@ -46,6 +46,13 @@ def question_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table
 
 
+def question_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Question rows whose date or usage cell cannot be read, with the reason."""
+    start(spark)
+    _, rejects = qs.typed_questions(_docs(spark, tables_dir))
+    return rejects
+
+
 def csv_scan_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five question columns typed from their values over all files."""
     start(spark)

@@ -42,6 +42,13 @@ def trip_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejects
 
 
+def station_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station lines that do not parse, with the reason."""
+    start(spark)
+    _, rejects = tr.parse_stations(lines(spark, tables_dir, "station_lines"))
+    return rejects
+
+
 def station_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The station table keyed by id, each station holding its latest listing."""
     start(spark)
