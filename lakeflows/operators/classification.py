@@ -24,13 +24,17 @@ MAX_CATEGORIES = 4
 
 
 def with_features(samples: DataFrame) -> DataFrame:
-    """Add ``features``: the sample as a vector of ``n_features`` values (absent = 0.0)."""
-    lookup = F.map_from_arrays("indices", "values")
+    """Add ``features``: the sample as a vector of ``n_features`` values (absent = 0.0).
+
+    Each sample's index-to-value map is built once (behind a one-element
+    explode, so it is not re-built inside the per-feature lookup).
+    """
+    mapped = samples.select("*", F.explode(F.array(F.map_from_arrays("indices", "values"))).alias("_lookup"))
     dense = F.transform(
         F.sequence(F.lit(0), F.col("n_features") - 1),
-        lambda i: F.coalesce(F.try_element_at(lookup, i), F.lit(0.0)),
+        lambda i: F.coalesce(F.try_element_at(F.col("_lookup"), i), F.lit(0.0)),
     )
-    return samples.withColumn("features", array_to_vector(dense))
+    return mapped.withColumn("features", array_to_vector(dense)).drop("_lookup")
 
 
 def label_index_map(samples: DataFrame) -> DataFrame:

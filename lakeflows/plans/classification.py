@@ -36,11 +36,17 @@ def feature_category_maps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_classifier(spark: SparkSession, tables_dir: str, max_iter: int = 10, seed: int = 7):
-    """Fit the boosted-tree pipeline; returns ``(model, held_out_samples)``."""
+    """Fit the boosted-tree pipeline; returns ``(model, held_out_samples)``.
+
+    The samples are cached for the boosting rounds and released after the fit.
+    """
     start(spark)
     data = cl.with_features(_samples(spark, tables_dir)).select("path", "line_no", "label", "features")
     data = data.persist()
-    return cl.fit_classifier(data, max_iter=max_iter, seed=seed)
+    try:
+        return cl.fit_classifier(data, max_iter=max_iter, seed=seed)
+    finally:
+        data.unpersist()
 
 
 def gbt_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
