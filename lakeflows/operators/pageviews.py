@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lakeflows.functions import first_match_or, jvm_trim, parse_int64, with_split
 from lakeflows.operators.common import count_where, last_by_key, top_k, top_k_per_group
-from lakeflows.operators.sketches import heavy_hitters
+from lakeflows.operators.sketches import approx_distinct, heavy_hitters
 from lakeflows.sources import files_one_level_below
 
 DUMP_ROOT = "/lake/wikidumps"
@@ -189,11 +189,9 @@ def page_genre_views(items: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_pages(pv: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog estimate of distinct page names per period and project."""
-    return pv.groupBy("period", "project").agg(
-        F.approx_count_distinct("name", rsd).cast("double").alias("pages_estimate")
-    )
+def approx_distinct_pages(pv: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct page names per period and project (HyperLogLog++, exact for small groups)."""
+    return approx_distinct(pv, ["period", "project"], "name", rsd, estimate="pages_estimate")
 
 
 def heavy_hitter_pages(pv: DataFrame, share: float = 0.001) -> DataFrame:

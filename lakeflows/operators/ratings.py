@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeflows.functions import utc_date_of_timestamp
 from lakeflows.operators.common import count_where, last_by_key, top_k_per_group
+from lakeflows.operators.sketches import approx_distinct
 
 # Valid ratings: 0.5 to 5.0 in steps of one half.
 VALID_RATINGS = (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
@@ -180,13 +181,10 @@ def rating_quantiles_per_genre(
     return cumulative.groupBy("genre").agg(F.max("n").cast("bigint").alias("n"), *picks)
 
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog estimate of distinct raters per movie (relative std. error ``rsd``)."""
-    return (
-        ratings.where(F.col("movieid").isNotNull())
-        .groupBy("movieid")
-        .agg(F.approx_count_distinct("userid", rsd).cast("double").alias("raters_estimate"))
-    )
+def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct raters per movie (HyperLogLog++, exact for movies with few raters)."""
+    rated = ratings.where(F.col("movieid").isNotNull())
+    return approx_distinct(rated, ["movieid"], "userid", rsd, estimate="raters_estimate")
 
 
 def rating_problems(ratings: DataFrame, catalogue_ids: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lakeflows.functions import with_split
 from lakeflows.operators.common import count_where, top_k
-from lakeflows.operators.sketches import heavy_hitters
+from lakeflows.operators.sketches import approx_distinct, heavy_hitters
 
 
 def tokens(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -54,12 +54,12 @@ def top_words(lines: DataFrame, k: int = 20) -> DataFrame:
 
 
 def vocabulary_size(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct non-empty tokens, and the exact token count."""
-    words = tokens(lines).where(F.col("word") != "")
-    return words.agg(
-        F.approx_count_distinct("word", rsd).cast("double").alias("words_estimate"),
-        F.count("*").alias("tokens_total"),
-    )
+    """Estimated distinct non-empty tokens (HyperLogLog++, exact for a small vocabulary),
+    and the exact number of non-empty tokens."""
+    words = tokens(lines).where(F.col("word") != "").withColumn("_all", F.lit(0))
+    distinct = approx_distinct(words, ["_all"], "word", rsd, estimate="words_estimate")
+    total = words.groupBy("_all").agg(F.count("*").alias("tokens_total"))
+    return distinct.join(total, "_all").select("words_estimate", "tokens_total")
 
 
 def frequent_words(lines: DataFrame, share: float = 0.005) -> DataFrame:
