@@ -23,7 +23,7 @@ from lakeflows.functions import (
     trip_distance_miles,
     utc_date_of_timestamp,
 )
-from lakeflows.operators.common import count_where, first_by_key, last_by_key, top_k
+from lakeflows.operators.common import first_by_key, last_by_key, top_k
 
 TRIP_HEADER = (
     "Trip ID,Duration,Start Date,Start Station,Start Terminal,End Date,End Station,"

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from lakeflows.operators import classification as cl
 from lakeflows.plans import classification as plans

@@ -19,7 +19,7 @@ from lakeflows.plans import games as game_plans
 from lakeflows.plans import movies as movie_plans
 from lakeflows.sources import parse_libsvm_lines
 from lakeflows.operators import classification as cl
-from tests.conftest import assert_same_rows, normalized_rows, tables
+from tests.conftest import normalized_rows, tables
 
 
 def lines_df(spark, path, values):
