@@ -101,13 +101,18 @@ def domain_records(pv: DataFrame) -> DataFrame:
     """Every record gathered under its full domain, sorted by path, name and views.
 
     All of a domain's records end up in one row, as consumers of this table
-    expect; the partial aggregate builds per-task lists before the shuffle.
+    expect.  The sorting is done per (domain, file) in parallel; the per-domain
+    step only orders the files by path and concatenates their sorted lists,
+    so no single task sorts a hot domain's records.
     """
-    record = F.struct(
-        F.col("path"), F.col("name"), F.col("mobile"), F.col("views")
+    record = F.struct(F.col("path"), F.col("name"), F.col("mobile"), F.col("views"))
+    per_file = pv.groupBy("domain", "path").agg(
+        F.count("*").alias("n"), F.array_sort(F.collect_list(record)).alias("recs")
     )
-    return pv.groupBy("domain").agg(
-        F.count("*").alias("n_records"), F.array_sort(F.collect_list(record)).alias("records")
+    files_in_order = F.array_sort(F.collect_list(F.struct("path", "recs")))
+    return per_file.groupBy("domain").agg(
+        F.sum("n").cast("bigint").alias("n_records"),
+        F.flatten(F.transform(files_in_order, lambda f: f["recs"])).alias("records"),
     )
 
 
