@@ -187,5 +187,23 @@ def current_rows(changes: DataFrame, keys: list[str], values: list[str]) -> Data
 
 
 def socket_word_counts(lines: DataFrame) -> DataFrame:
-    """Per-batch word counts of a socket stream, for ``foreachBatch`` printing."""
+    """Word counts of one micro-batch of socket lines."""
     return tx.tokens(lines).groupBy("word").agg(F.count("*").alias("count"))
+
+
+def start_socket_word_count(
+    lines: DataFrame, table: str, checkpoint: str, interval: str = "2 seconds", k: int = 10
+) -> StreamingQuery:
+    """Count words within each ``interval`` batch of a socket stream, nothing carried over.
+
+    Each batch's first ``k`` counts (by count, then word) go to its own
+    ``batch_id`` partition of ``table``.  A socket cannot replay lines, so a
+    restart resumes with new lines only; use a file source where every line
+    must be counted.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        counts = socket_word_counts(batch).withColumn("_batch", F.lit(0))
+        ranked = top_k_per_group(counts, ["_batch"], [F.desc("count"), F.asc("word")], k).drop("_batch")
+        _write_batch(ranked.select("rank", "word", "count"), batch_id, table)
+
+    return _start(lines, handle, checkpoint, available_now=False, interval=interval)
