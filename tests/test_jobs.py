@@ -412,3 +412,16 @@ def test_approx_distinct_is_exact_for_small_groups_and_close_for_large(spark):
     assert abs(got["big"] - 20000) <= 0.05 * 20000
     total = approx_distinct(df, [], "v").first()
     assert abs(total.estimate - 20000) <= 0.05 * 20000
+
+
+def test_station_upsert_in_runs_equals_one_run(spark, data_root):
+    lines = spark.read.parquet(f"{data_root}/odd/station_lines.parquet")
+    valid, _ = tr.parse_stations(lines)
+    whole = tr.upsert_stations(valid)
+    paths = sorted(r.path for r in valid.select("path").distinct().collect())
+    first = valid.where(F.col("path") < paths[-1]) if len(paths) > 1 else valid.where(F.col("line_no") <= 100)
+    second = valid.subtract(first)
+    merged = tr.upsert_stations(second, existing=tr.upsert_stations(first))
+    rerun = tr.upsert_stations(valid, existing=whole)
+    assert normalized_rows(merged.collect()) == normalized_rows(whole.collect())
+    assert normalized_rows(rerun.collect()) == normalized_rows(whole.collect())
