@@ -63,7 +63,7 @@ def movie_items_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def movie_items_in_id_range(spark: SparkSession, tables_dir: str, low: int = 715, high: int = 740) -> DataFrame:
-    """Stored items with ``low < id < high``."""
+    """Stored catalogue items with ``low < id < high`` (both bounds exclusive), read back from the dataset."""
     return mv.items_in_id_range(movie_items_load(spark, tables_dir), low, high)
 
 
@@ -411,3 +411,6 @@ SELECT 'movie-lens' AS source, movie_id AS id, clean AS title, slug AS ftitle, y
        CAST(0 AS BIGINT) AS views, genres, '' AS domain, false AS mobile, c.reviews, CAST(0.0 AS DOUBLE) AS rating
 FROM titled JOIN counts c ON titled.movie_id = c.movieid
 """
+
+# Catalogue items with 715 < id < 740.
+ITEMS_IN_ID_RANGE_SQL = "SELECT * FROM (" + MOVIE_ITEMS_SQL + ") WHERE id > 715 AND id < 740"

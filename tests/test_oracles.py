@@ -33,6 +33,7 @@ CASES = [
     (movies.movie_reviews_report, movies.REVIEWS_REPORT_SQL, ["movie_lines", "movie_ratings"]),
     (movies.clean_titles, movies.CLEAN_TITLES_SQL, ["movie_lines"]),
     (movies.movie_items_load, movies.MOVIE_ITEMS_SQL, ["movie_lines"]),
+    (movies.movie_items_in_id_range, movies.ITEMS_IN_ID_RANGE_SQL, ["movie_lines"]),
     (movies.movie_items_with_reviews, movies.ITEMS_WITH_REVIEWS_SQL, ["movie_lines", "movie_ratings"]),
     (pageviews.dump_file_inventory, pageviews.DUMP_FILE_INVENTORY_SQL, ["pageview_lines"]),
     (pageviews.preview_rows, pageviews.PREVIEW_ROWS_SQL, ["pageview_lines"]),
