@@ -111,6 +111,16 @@ def daily_totals(changes: DataFrame) -> DataFrame:
     return changes.groupBy("day", "word").agg(F.sum("count").cast("bigint").alias("count"))
 
 
+def closed_daily_totals(spark: SparkSession, table: str, delay_hours: int = 24) -> DataFrame:
+    """The day totals that can no longer change: days whose window ends at or before the
+    latest arrival seen so far minus ``delay_hours`` (later files for them would be late)."""
+    changes = spark.read.schema("day date, word string, count bigint, batch_id bigint").parquet(table)
+    progress = spark.read.schema("arrived_at timestamp, batch_id bigint").parquet(table + "_progress")
+    cutoff = progress.select(F.max("arrived_at")).scalar() - F.expr(f"INTERVAL {int(delay_hours)} HOURS")
+    closed = F.to_timestamp(F.date_add(F.col("day"), 1)) <= cutoff
+    return daily_totals(changes).where(closed)
+
+
 def start_project_views(lines: DataFrame, table: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Running views and valid lines per project over arriving dump files."""
     parsed = pv.parse_dump_lines(lines)
