@@ -101,6 +101,28 @@ def with_event_columns(events: DataFrame) -> DataFrame:
     )
 
 
+def late_deliveries(events: DataFrame) -> DataFrame:
+    """Per delivery folder date: valid event lines delivered, how many came late and by how much.
+
+    Every delivery counts, redeliveries included, because lateness describes the
+    feed rather than the games.
+    """
+    delivered = with_event_columns(events.where("valid").select(
+        "eventTimestamp", "questions", "path", F.lit(None).cast("string").alias("gameId")
+    ))
+    days_late = F.datediff(F.col("delivered_date"), F.col("event_date"))
+    return (
+        delivered.where(F.col("delivered_date").isNotNull())
+        .groupBy("delivered_date")
+        .agg(
+            F.count("*").alias("lines"),
+            count_where(F.col("late")).alias("late_lines"),
+            F.max(F.when(F.col("late"), days_late)).alias("max_days_late"),
+            F.avg(F.when(F.col("late"), days_late)).alias("mean_days_late"),
+        )
+    )
+
+
 def answers(events: DataFrame) -> DataFrame:
     """One row per element of the events' questions arrays, with the event's keys."""
     return events.select(

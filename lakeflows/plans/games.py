@@ -67,6 +67,12 @@ def game_event_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gm.malformed_lines(_events(spark, tables_dir))
 
 
+def late_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid event lines per delivery date, with the late ones and how many days late they were."""
+    start(spark)
+    return gm.late_deliveries(_events(spark, tables_dir))
+
+
 def question_answer_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy, answer speed and reach of every question over the kept (first-delivered) games."""
     start(spark)
@@ -275,3 +281,18 @@ SELECT playerId, min(event_time) AS session_start, max(event_time) AS session_en
        sum(n_questions) AS answers
 FROM numbered GROUP BY playerId, session
 """
+
+# Valid event lines per delivery date with late counts and lateness in days.
+LATE_DELIVERY_REPORT_SQL = _EVENTS_CTE + """
+, delivered AS (
+  SELECT CAST(epoch_ms(eventTimestamp) AS DATE) AS event_date,
+         TRY_CAST(regexp_extract(path, 'dt=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE) AS delivered_date
+  FROM timed WHERE coalesce(gameId, '') <> ''
+)
+SELECT delivered_date, count(*) AS lines,
+       count(*) FILTER (WHERE delivered_date > event_date) AS late_lines,
+       max(date_diff('day', event_date, delivered_date)) FILTER (WHERE delivered_date > event_date) AS max_days_late,
+       avg(date_diff('day', event_date, delivered_date)) FILTER (WHERE delivered_date > event_date) AS mean_days_late
+FROM delivered WHERE delivered_date IS NOT NULL
+GROUP BY delivered_date
+"""

@@ -48,6 +48,7 @@ CASES = [
     (classification.training_ingest, classification.TRAINING_INGEST_SQL, ["training_lines"]),
     (classification.feature_category_maps, classification.FEATURE_CATEGORIES_SQL, ["training_lines"]),
     (games.game_event_ingest, games.GAME_EVENT_INGEST_SQL, ["game_event_lines"]),
+    (games.late_delivery_report, games.LATE_DELIVERY_REPORT_SQL, ["game_event_lines"]),
     (games.question_answer_stats, games.QUESTION_ANSWER_STATS_SQL, ["game_event_lines"]),
     (games.daily_question_usage, games.DAILY_QUESTION_USAGE_SQL, ["game_event_lines"]),
     (games.player_game_stats, games.PLAYER_GAME_STATS_SQL, ["game_event_lines"]),
