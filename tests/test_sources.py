@@ -78,3 +78,24 @@ def test_csv_json_and_libsvm_readers(spark):
     svm_path = write(folder, "s.libsvm", ["1 1:0.5 3:2", "0 2:1"])
     samples = read_libsvm(spark, svm_path).collect()
     assert samples[0].features.size == 3 and samples[1].label == 0.0
+
+
+def test_jobs_give_the_same_answer_on_plain_files(spark, data_root):
+    from collections import defaultdict
+
+    from lakeflows.operators import text as tx
+
+    table = spark.read.parquet(os.path.join(data_root, "sf0.01", "text_lines.parquet"))
+    folder = tempfile.mkdtemp(prefix="words-")
+    files = defaultdict(list)
+    for r in table.orderBy("path", "line_no").collect():
+        files[os.path.basename(r.path)].append(r.value)
+    for name, values in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="\n") as f:
+            f.write("\n".join(values) + "\n")
+    lines = read_text_lines(spark, folder)
+    from_files = sorted(map(tuple, tx.word_counts(lines).collect()))
+    from_table = sorted(map(tuple, tx.word_counts(table).collect()))
+    assert from_files == from_table
+    numbered = {(os.path.basename(r.path), r.line_no): r.value for r in lines.collect()}
+    assert numbered == {(os.path.basename(r.path), r.line_no): r.value for r in table.collect()}
