@@ -121,3 +121,38 @@ def test_mixed_documents_equal_their_lines(spark, data_root):
             expected[(r.path, r.line_no)] = doc
     got = {(r.path, r.line_no): json.loads(r.doc) for r in game_plans.mixed_document_export(spark, tables_dir).collect()}
     assert got == expected
+
+
+def test_typed_questions_match_python_rules(spark, data_root):
+    import datetime as dt
+    import re
+
+    for tables_dir in (tables(data_root, "0.01"), f"{data_root}/odd"):
+        lines = spark.read.parquet(f"{tables_dir}/question_lines.parquet").orderBy("path", "line_no").collect()
+        files = defaultdict(list)
+        for r in lines:
+            files[r.path].append(r)
+        kept, rejected = {}, set()
+        for path, rows in files.items():
+            header = next(csv.reader([rows[0].value]))
+            for r in rows[1:]:
+                cells = next(csv.reader([r.value])) if r.value else []
+                doc = {name: (cells[i] if i < len(cells) and cells[i] != "" else None) for i, name in enumerate(header)}
+                date, usage = doc.get("eventDate"), doc.get("questionUsage")
+                parsed_date = None
+                if date is not None:
+                    try:
+                        parsed_date = dt.date.fromisoformat(date) if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", date) else None
+                    except ValueError:
+                        parsed_date = None
+                parsed_usage = None
+                if usage is not None and re.fullmatch(r"[+-]?[0-9]+", usage) and -2**63 <= int(usage) < 2**63:
+                    parsed_usage = int(usage)
+                if (date is not None and parsed_date is None) or (usage is not None and parsed_usage is None):
+                    rejected.add((path, r.line_no))
+                    continue
+                kept[(path, r.line_no)] = (doc.get("questionName"), doc.get("questionType"), doc.get("questionStatus"),
+                                           parsed_date, parsed_usage, doc.get("questionLang"))
+        got = {(r.path, r.line_no): tuple(r)[2:] for r in q_plans.question_csv_ingest(spark, tables_dir).collect()}
+        assert got == kept
+        assert {(r.path, r.line_no) for r in q_plans.question_rejects(spark, tables_dir).collect()} == rejected
