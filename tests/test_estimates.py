@@ -156,3 +156,22 @@ def test_typed_questions_match_python_rules(spark, data_root):
         got = {(r.path, r.line_no): tuple(r)[2:] for r in q_plans.question_csv_ingest(spark, tables_dir).collect()}
         assert got == kept
         assert {(r.path, r.line_no) for r in q_plans.question_rejects(spark, tables_dir).collect()} == rejected
+
+
+def test_inferred_question_types(spark, data_root):
+    import datetime as dt
+
+    tables_dir = tables(data_root, "0.01")
+    inferred = q_plans.csv_scan_inferred(spark, tables_dir)
+    assert dict(inferred.dtypes) == {
+        "questionName": "string", "questionType": "string", "questionStatus": "string",
+        "eventDate": "date", "questionUsage": "int",
+    }
+    text_rows = q_plans.question_fields_export(spark, tables_dir).collect()
+    want = sorted(
+        ((r.questionName, r.questionType, r.questionStatus,
+          dt.date.fromisoformat(r.eventDate) if r.eventDate else None,
+          int(r.questionUsage) if r.questionUsage else None) for r in text_rows),
+        key=repr,
+    )
+    assert sorted(map(tuple, inferred.collect()), key=repr) == want
