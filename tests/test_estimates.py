@@ -175,3 +175,33 @@ def test_inferred_question_types(spark, data_root):
         key=repr,
     )
     assert sorted(map(tuple, inferred.collect()), key=repr) == want
+
+
+def _jvm_split(text: str, sep: str) -> list[str]:
+    stripped = text.rstrip(sep)
+    if text and not stripped:
+        return []
+    return stripped.split(sep)
+
+
+def test_catalogue_summary_matches_python(spark, data_root):
+    import re
+
+    tables_dir = tables(data_root, "0.01")
+    headers = bad = movies = 0
+    genres = set()
+    rows = spark.read.parquet(f"{tables_dir}/movie_lines.parquet").collect()
+    for r in rows:
+        fields = _jvm_split(r.value, ",")
+        first = fields[0] if fields else None
+        if first == "movieId":
+            headers += 1
+        elif first is None or not re.fullmatch(r"[+-]?[0-9]+", first) or not -2**31 <= int(first) < 2**31:
+            bad += 1
+        else:
+            movies += 1
+            genres.update(_jvm_split(fields[-1], "|"))
+    got = movie_plans.movie_catalogue_summary(spark, tables_dir).first()
+    assert (got.lines, got.header_lines, got.bad_lines, got.movie_lines, got.distinct_genres) == (
+        len(rows), headers, bad, movies, len(genres)
+    )
