@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeflows.llm.components import connected_components
+from lakeflows.llm.key_groups import key_bounds, meeting_rows, star_edges, whole_keys
 from lakeflows.session import shared_root
 
 TABLES = 32
@@ -55,25 +56,7 @@ def _hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             )
 
 
-def _forest(src: np.ndarray, dst: np.ndarray) -> list[tuple[int, int]]:
-    """Links that join the same vectors as all the given ones, without cycles."""
-    parent: dict[int, int] = {}
-
-    def root(x: int) -> int:
-        while (up := parent.get(x, x)) != x:
-            parent[x] = parent.get(up, up)
-            x = up
-        return x
-
-    kept = []
-    for a, b in zip(src.tolist(), dst.tolist()):
-        if (p := root(a)) != (q := root(b)):
-            parent[q] = p
-            kept.append((a, b))
-    return kept
-
-
-def _compare_bucket(rows: dict[str, np.ndarray], min_cosine: float) -> tuple[np.ndarray, list[tuple[int, int]]]:
+def _compare_bucket(rows: dict[str, np.ndarray], min_cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Weighted links of each vector of one bucket, and links that connect them.
 
     A pair counts only in the first table that brings it together.  In a pair of
@@ -95,48 +78,31 @@ def _compare_bucket(rows: dict[str, np.ndarray], min_cosine: float) -> tuple[np.
             a, b = a[new], b[new]
         np.add.at(counts, a, copies[b])
         np.add.at(counts, b, copies[a])
-        src.append(ids[a])
-        dst.append(ids[b])
-    return counts, _forest(np.concatenate(src), np.concatenate(dst))
+        src.append(a)
+        dst.append(b)
+    a, b = star_edges(len(ids), np.concatenate(src), np.concatenate(dst))
+    return counts, ids[a], ids[b]
 
 
 def _link_batches(min_cosine: float):
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch] if rest is None else [rest, batch]).combine_chunks()
-            if not len(table):
-                continue
-            rows = table.to_batches()[0]
-            keys = rows.column("key").to_numpy()
-            end = int(np.argmax(keys == keys[-1]))
-            rest = rows.slice(end)
-            yield from buckets(rows.slice(0, end))
-        if rest is not None:
-            yield from buckets(rest)
-
-    def buckets(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        if len(batch) < 2:
-            return
-        keys = batch.column("key").to_numpy()
-        rows = {c: batch.column(c).to_numpy() for c in ("vec_id", "copies", "part", "table")}
-        rows["codes"] = _matrix(batch.column("codes")).astype(np.int32)
-        vectors = _matrix(batch.column("embedding"))
-        rows["unit"] = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        cuts = np.flatnonzero(np.diff(keys)) + 1
-        out: list[tuple[int, int | None, int]] = []
-        for a, b in zip([0, *cuts], [*cuts, len(keys)]):
-            if b - a > 1:
-                one = {c: v[a:b] for c, v in rows.items()}
-                counts, links = _compare_bucket(one, min_cosine)
-                out += [(int(i), None, int(n)) for i, n in zip(one["vec_id"], counts) if n]
-                out += [(x, y, 0) for x, y in links]
-        if out:
-            src, dst, n = zip(*out)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(src, pa.int64()), pa.array(dst, pa.int64()), pa.array(n, pa.int64())],
-                names=["src", "dst", "n"],
-            )
+        for batch in whole_keys(batches):
+            for first, end in key_bounds(batch.column("meeting").to_numpy()):
+                bucket = batch.slice(first, end - first)
+                rows = {c: bucket.column(c).to_numpy() for c in ("vec_id", "copies", "part", "table")}
+                rows["codes"] = _matrix(bucket.column("codes")).astype(np.int32)
+                vectors = _matrix(bucket.column("embedding"))
+                rows["unit"] = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+                counts, src, dst = _compare_bucket(rows, min_cosine)
+                some = np.flatnonzero(counts)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.concatenate([rows["vec_id"][some], src])),
+                        pa.concat_arrays([pa.nulls(len(some), pa.int64()), pa.array(dst)]),
+                        pa.array(np.concatenate([counts[some], np.zeros(len(src), np.int64)])),
+                    ],
+                    names=["src", "dst", "n"],
+                )
 
     return linked
 
@@ -173,22 +139,11 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.98) -> Data
     entries = hashed.select("vec_id", "label", F.size("embedding").alias("dim"), F.posexplode("codes").alias("table", "code"))
     entries = entries.select("vec_id", "table", F.xxhash64("label", "dim", "table", "code").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    blocks = F.ceil(F.col("n") / BLOCK_ROWS)
-    meeting = (
-        entries.join(shared, "bucket")
-        .withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-        .select(
-            "vec_id",
-            "table",
-            F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("key"),
-            F.when(F.col("block") == F.col("other"), -1).otherwise(F.col("block")).cast("long").alias("part"),
-        )
-    )
+    meeting = meeting_rows(entries.join(shared, "bucket"), "bucket", "vec_id", "n", BLOCK_ROWS)
     found = (
         meeting.join(hashed.drop("label"), "vec_id")
-        .repartition("key")
-        .sortWithinPartitions("key")
+        .repartition("meeting")
+        .sortWithinPartitions("meeting")
         .mapInArrow(_link_batches(min_cosine), "src long, dst long, n long")
         .checkpoint()
     )

@@ -5,16 +5,22 @@ Each job runs one operator with its production parameters over its whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeflows.llm import embedding_dedup, minmax_dedup, sharding, source_mixing
+from lakeflows.llm import byte_bpe, embedding_dedup, minmax_dedup, repeated_windows, sharding, source_mixing, token_store
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _vocabulary(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def vector_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and duplicate groups of all embeddings."""
     return embedding_dedup.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
@@ -46,3 +52,39 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode all documents into shard files, then report each document as read from them."""
+    docs = _table(spark, tables_dir, "documents")
+    manifest = token_store.write_token_store(docs, _vocabulary("byte_bpe_50k.json"))
+    return token_store.read_token_store(manifest).select(
+        "doc_id",
+        "start",
+        F.expr("octet_length(ids) div 4").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
+
+
+def byte_bpe_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode all documents, decode the ids, and report a digest of both."""
+    ranks = _vocabulary("byte_bpe_50k.tiktoken")
+    encoded = byte_bpe.encode_texts(_table(spark, tables_dir, "documents").select("doc_id", "text"), ranks)
+    return byte_bpe.decode_tokens(encoded.drop("text"), ranks).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the 400-byte windows that occur elsewhere."""
+    length = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
+    return repeated_windows.remove_repeated_windows(_table(spark, tables_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        length.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -4,12 +4,10 @@ One random permutation gives two signature values, the smallest and the largest
 shingle hash under it, so 64 permutations give 128 values.  Bands of four values
 propose pairs; a link is decided on the full shingle sets.
 
-Work is saved where copies are many.  Texts with equal sets become one.  Within a
-bucket every text is first compared with the bucket's smallest id, then with its
-most similar text of another component, and only then are the pairs that still
-join different components compared one by one.  No plausible pair between two
-components is left unchecked, yet a group of a thousand copies costs about as many
-comparisons as it has members.
+Texts with equal sets become one.  In each bucket the signatures of all texts are
+compared, and texts that may be similar are joined to groups.  All links lie within
+these groups, so each text's full set is sent to its group once and compared there.
+Tasks report one edge per text, never all pairs, and large groups are cut into blocks.
 """
 
 from __future__ import annotations
@@ -22,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeflows.llm.components import connected_components
+from lakeflows.llm.key_groups import key_bounds, meeting_rows, star_edges, whole_keys
 from lakeflows.llm.text_hashing import mixed, shingle_hashes, text_slices
 from lakeflows.session import shared_root
 
@@ -31,8 +30,8 @@ BANDS = 2 * PERMUTATIONS // BAND_VALUES
 #: Pairs below this share of equal signature values are ruled out.  At a similarity of
 #: 0.75 the share of 128 values has a standard deviation of 0.04, so this is five below.
 PLAUSIBLE = 0.55
-#: Texts of a bucket compared by one task at a time; larger buckets are cut into blocks.
-BLOCK_ROWS = 2000
+#: Texts compared with each other in one task; larger buckets and groups are cut into blocks.
+BLOCK_ROWS = 1000
 
 _MULTIPLIERS = mixed(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -112,104 +111,70 @@ def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _plausible_pairs(keys: np.ndarray, ids: np.ndarray, parts: np.ndarray, groups: np.ndarray, signatures: np.ndarray, best_only: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows with one key whose signatures agree enough and whose groups differ.
+def _alike_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the texts of each bucket whose signatures agree enough.
 
-    Rows are sorted by key; rows ``d`` apart are compared at once for all keys.
-    In a block pair only rows of different parts meet (part -1 meets all).
+    Rows that lie equally far apart are compared at once for all buckets.
     """
-    found = []
-    apart = 1
-    at = np.arange(len(keys))
-    while True:
-        at = at[at < len(keys) - apart]
-        at = at[keys[at] == keys[at + apart]]
-        if not len(at):
-            break
-        use = at[(groups[at] != groups[at + apart]) & ((parts[at] < 0) | (parts[at] != parts[at + apart]))]
-        for cut in range(0, len(use), 50_000):
-            a = use[cut : cut + 50_000]
-            share = (signatures[a] == signatures[a + apart]).mean(1)
-            keep = share >= PLAUSIBLE
-            found.append((a[keep], a[keep] + apart, share[keep]))
-        apart += 1
-    if not found:
-        return ids[:0], ids[:0]
-    a, b, share = (np.concatenate(x) for x in zip(*found))
-    if best_only:
-        ends, others, shares = np.concatenate([a, b]), np.concatenate([b, a]), np.concatenate([share, share])
-        order = np.lexsort((ids[others], -shares, ends))
-        first = np.ones(len(order), bool)
-        first[1:] = ends[order][1:] != ends[order][:-1]
-        a, b = ends[order][first], others[order][first]
-    return np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b])
-
-
-def _pair_batches(best_only: bool):
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch] if rest is None else [rest, batch]).combine_chunks()
-            rows = table.to_batches()[0] if len(table) else batch
-            keys = rows.column("key").to_numpy()
-            # the last key may go on in the next batch
-            end = int(np.searchsorted(keys == keys[-1], True)) if len(keys) else 0
-            rest = rows.slice(end)
-            yield from compared(rows.slice(0, end))
-        if rest is not None:
-            yield from compared(rest)
-
-    def compared(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        if len(rows) < 2:
-            return
+    for rows in whole_keys(batches):
+        keys, part, ids = (rows.column(c).to_numpy() for c in ("meeting", "part", "doc_id"))
         signatures = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint8).reshape(len(rows), -1)
-        column = [rows.column(c).to_numpy() for c in ("key", "doc_id", "part", "group")]
-        a, b = _plausible_pairs(*column, signatures, best_only)
-        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["src", "dst"])
-
-    return pairs
-
-
-def _bucket_pairs(members: DataFrame, groups: DataFrame, best_only: bool) -> DataFrame:
-    """Unordered plausible pairs between different groups that share a bucket.
-
-    A bucket of more than ``BLOCK_ROWS`` texts is cut into blocks, and every two
-    blocks meet in a task of their own.
-    """
-    rows = members.join(groups, "doc_id", "left").withColumn("group", F.coalesce("component_id", "doc_id"))
-    mixed_buckets = rows.groupBy("band").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo <> hi")
-    blocks = F.ceil(F.col("n") / BLOCK_ROWS)
-    rows = rows.join(mixed_buckets.select("band"), "band", "left_semi").withColumn(
-        "block", F.pmod(F.xxhash64("doc_id"), blocks)
-    )
-    other = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other")
-    rows = rows.select("band", "doc_id", "group", "signature", "block", other).select(
-        F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")).alias("key"),
-        "doc_id",
-        F.when(F.col("block") == F.col("other"), -1).otherwise(F.col("block")).cast("long").alias("part"),
-        "group",
-        "signature",
-    )
-    return (
-        rows.repartition("key")
-        .sortWithinPartitions("key")
-        .mapInArrow(_pair_batches(best_only), "src long, dst long")
-        .distinct()
-    )
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets reach the similarity, in whole numbers."""
-    src = sets.select(F.col("doc_id").alias("src"), F.col("shingles").alias("a"))
-    dst = sets.select(F.col("doc_id").alias("dst"), F.col("shingles").alias("b"))
-    common = F.size(F.array_intersect("a", "b"))
-    return (
-        pairs.join(src, "src")
-        .join(dst, "dst")
-        .select("src", "dst", common.alias("common"), (F.size("a") + F.size("b")).alias("total"))
-        .where(F.col("common") * 100 >= (F.col("total") - F.col("common")) * percent)
-        .select("src", "dst")
-    )
+        found = [np.zeros((2, 0), np.int64)]
+        at, apart = np.arange(len(keys)), 1
+        while True:
+            at = at[at < len(keys) - apart]
+            at = at[keys[at] == keys[at + apart]]
+            if not len(at):
+                break
+            use = at[(part[at] < 0) | (part[at] != part[at + apart])]
+            for cut in range(0, len(use), 20_000):
+                a = use[cut : cut + 20_000]
+                a = a[(signatures[a] == signatures[a + apart]).mean(1) >= PLAUSIBLE]
+                found.append(np.stack([a, a + apart]))
+            apart += 1
+        yield _edges(ids, *star_edges(len(ids), *np.concatenate(found, 1)))
+
+
+def _edges(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], names=["src", "dst"])
+
+
+def _linked_rows(sets: pa.ListArray, part: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows whose full sets reach the similarity, counted over shared shingles."""
+    sizes = sets.value_lengths().to_numpy()
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, shingle = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    order = np.argsort(shingle, kind="stable")
+    holders = owner[order]
+    first = np.concatenate([[0], np.cumsum(np.bincount(shingle))])
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    found = [np.zeros((2, 0), np.int64)]
+    for row in range(1, len(sets)):
+        own = shingle[ends[row] : ends[row + 1]]
+        counts = first[own + 1] - first[own]
+        at = np.repeat(first[own] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        common = np.bincount(holders[at], minlength=len(sets))[:row]
+        alike = common * 100 >= (sizes[:row] + sizes[row] - common) * percent
+        others = np.flatnonzero(alike & ((part[row] < 0) | (part[:row] != part[row])))
+        found.append(np.stack([others, np.full(len(others), row)]))
+    return tuple(np.concatenate(found, 1))
+
+
+def _link_batches(percent: int):
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_keys(batches):
+            part, ids = rows.column("part").to_numpy(), rows.column("doc_id").to_numpy()
+            for first, end in key_bounds(rows.column("meeting").to_numpy()):
+                sets = rows.column("shingles").slice(first, end - first)
+                a, b = _linked_rows(sets, part[first:end], percent)
+                yield _edges(ids[first:end], *star_edges(end - first, a, b))
+
+    return links
+
+
+def _compared(rows: DataFrame, compare) -> DataFrame:
+    """Run a comparison over rows that ``meeting_rows`` has dealt."""
+    return rows.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(compare, "src long, dst long")
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -230,24 +195,18 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     firsts = sketches.where("n_shingles > 0").groupBy(*equal).agg(F.min("doc_id").alias("doc_id"))
     distinct = sketches.join(firsts.select("doc_id"), "doc_id", "left_semi")
     bands = distinct.select("doc_id", F.explode("bands").alias("band"))
-    buckets = bands.groupBy("band").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1")
-    members = (
-        bands.join(buckets, "band").join(distinct.select("doc_id", "signature"), "doc_id").checkpoint()
-    )
-    in_buckets = members.select("doc_id").distinct()
-    sets = (
-        texts.join(in_buckets, "doc_id", "left_semi")
-        .mapInArrow(_set_batches, "doc_id long, shingles array<long>")
-        .checkpoint()
+    buckets = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = meeting_rows(bands.join(buckets, "band"), "band", "doc_id", "n", BLOCK_ROWS)
+    members = members.join(distinct.select("doc_id", "signature"), "doc_id")
+    alike = connected_components(_compared(members, _alike_batches)).withColumnRenamed("id", "doc_id")
+
+    sizes = alike.groupBy("component_id").agg(F.count("*").alias("n"))
+    sets = texts.join(alike.select("doc_id"), "doc_id", "left_semi").mapInArrow(
+        _set_batches, "doc_id long, shingles array<long>"
     )
-
-    pairs = members.where("doc_id <> first").select(F.col("first").alias("src"), F.col("doc_id").alias("dst"))
-    links = _confirmed(pairs.distinct(), sets, percent).checkpoint()
-    groups = connected_components(links).withColumnRenamed("id", "doc_id").checkpoint()
-    for best_only in (True, False):
-        pairs = _bucket_pairs(members, groups, best_only)
-        links = links.union(_confirmed(pairs, sets, percent)).checkpoint()
-        groups = connected_components(links).withColumnRenamed("id", "doc_id").checkpoint()
+    rivals = meeting_rows(alike.join(sizes, "component_id"), "component_id", "doc_id", "n", BLOCK_ROWS)
+    links = _compared(rivals.join(sets, "doc_id"), _link_batches(percent))
+    groups = connected_components(links).withColumnRenamed("id", "doc_id")
 
     firsts = firsts.join(groups, "doc_id", "left").select(
         *equal, F.coalesce("component_id", "doc_id").alias("component_id")
