@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeflows.llm import byte_bpe, embedding_dedup, minmax_dedup, repeated_windows, sharding, source_mixing, token_store
+from lakeflows.llm import byte_bpe, embedding_dedup, minmax_dedup, quality_outliers, repeated_windows, sharding, source_mixing, token_store
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -88,3 +88,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics of all documents and whether each is good enough to keep."""
+    return quality_outliers.judge_quality(_table(spark, tables_dir, "documents"))
