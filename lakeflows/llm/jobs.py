@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeflows.llm import byte_bpe, embedding_dedup, minmax_dedup, quality_outliers, repeated_windows, sharding, source_mixing, token_store
+from lakeflows.llm import byte_bpe, embedding_dedup, language_crf, minmax_dedup, personal_data, quality_outliers, repeated_windows, sharding, source_mixing, token_store
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -93,3 +93,32 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statistics of all documents and whether each is good enough to keep."""
     return quality_outliers.judge_quality(_table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of all documents, by a model that has seen none of the held-out fifth."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out")
+    model = language_crf.train_language_model(*language_crf.sample_by_language(docs.where(~held_out)))
+    return language_crf.identify_languages(docs, model).select("doc_id", held_out, "lang_pred", "score", "words")
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data of all documents: counts and a digest of pattern matches, and all spans."""
+    docs = _table(spark, tables_dir, "documents")
+    tagger = personal_data.train_tagger(personal_data.sample_texts(docs))
+    found = personal_data.personal_data_spans(docs.select("doc_id", "text"), tagger)
+    base = F.filter("personal_data", lambda x: x["by_pattern"])
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])))
+
+    return found.select(
+        "doc_id",
+        *[
+            F.size(F.filter(base, lambda x, kind=kind: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+            for kind in personal_data.BASE_KINDS
+        ],
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("personal_data")).alias("spans"),
+    )
