@@ -4,12 +4,12 @@ Only the first 400 bytes of a suffix matter, so suffixes are ordered by most
 significant digits until these are used up.  Suffixes alone in their group after a
 pass leave, and the groups left at the end are exactly the repeated windows.
 
-The first digit is a 32-byte gram: of all grams in a window, the one of lowest hash,
-which is the same one wherever the window occurs.  Neighbouring windows mostly share
-it, so one row stands for a run of about 180 windows.  The second digit is all text
-that a run covers; runs equal in it are repeated as a whole.  Only runs that share a
-gram but not all their text are taken apart, and their windows compared in full.
-Digits are compared by 64-bit hashes.
+Neighbouring suffixes pass together as long as they can.  The first digit is a 32-byte
+gram: of all grams in a window, the one of lowest hash, which is the same one wherever
+the window occurs.  A run of about 180 neighbours shares it.  Runs with one gram and
+equal text are repeated as a whole; runs with one gram but different text are opened
+into blocks of 16 neighbours, whose digit is the text that all 16 have in common, and
+blocks that still disagree into single windows.  Digits are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -22,9 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeflows.llm.text_hashing import mixed, prefix_hashes, span_hashes, text_slices
-from lakeflows.session import shared_root
+from lakeflows.session import broadcast_if_small, shared_root
 
 GRAM_BYTES = 32
+BLOCK_WINDOWS = 16
+#: Documents whose list of spans is broadcast to the scan of the texts; with more, both are shuffled.
+MAX_BROADCAST_DOCUMENTS = 300_000
+
+PIECES = "doc_id long, first int, last int, gram_at int, digit long, whole long"
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -38,10 +43,13 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _runs(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """Runs of neighbouring windows with one lowest gram: text, first and last start, gram and text hash."""
-    none = np.zeros(0, np.int64)
+    """Runs of neighbouring windows with one lowest gram.
+
+    Returns for each run its text, the first and last start, the place of the gram, and
+    the hashes of the gram and of all text covered.
+    """
     if len(data) < window:
-        return none, none, none, none, none
+        return (np.zeros(0, np.int64),) * 6
     sums = prefix_hashes(data)
     at = np.arange(len(data) - GRAM_BYTES + 1)
     grams = span_hashes(sums, at, at + GRAM_BYTES)
@@ -54,85 +62,104 @@ def _runs(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarra
     change = np.ones(len(lowest), bool)
     change[1:] = (lowest[1:] != lowest[:-1]) | (text[1:] != text[:-1])
     first = np.flatnonzero(change & inside)
-    after = np.flatnonzero(np.concatenate([change[1:] | ~inside[1:], [True]]) & inside)
+    last = np.flatnonzero(np.concatenate([change[1:] | ~inside[1:], [True]]) & inside)
     low = lowest[first]
-    whole = mixed(span_hashes(sums, first, after + window) + (low - first).astype(np.uint64))
-    start = offsets[text[first]]
-    return text[first], first - start, after - start, grams[low].view(np.int64), whole.view(np.int64)
+    whole = mixed(span_hashes(sums, first, last + window) + (low - first).astype(np.uint64))
+    return text[first], first, last, low, grams[low], whole
+
+
+def _blocks(data: np.ndarray, text: np.ndarray, runs: tuple[np.ndarray, ...], window: int) -> tuple[np.ndarray, ...]:
+    """Cut runs into blocks of windows equally far before the gram; columns as in :func:`_runs`."""
+    first, last, gram = runs
+    near, far = (gram - last) // BLOCK_WINDOWS, (gram - first) // BLOCK_WINDOWS
+    counts = far - near + 1
+    run = np.repeat(np.arange(len(first)), counts)
+    number = np.repeat(near - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+    nearest = gram[run] - number * BLOCK_WINDOWS
+    start, end = np.maximum(nearest - BLOCK_WINDOWS + 1, first[run]), np.minimum(nearest, last[run])
+    sums = prefix_hashes(data)
+    # what all windows of a full block have in common, also where the run ends within the block
+    common = span_hashes(sums, nearest, nearest - BLOCK_WINDOWS + 1 + window) + number.astype(np.uint64)
+    whole = mixed(span_hashes(sums, start, end + window) + (gram[run] - start).astype(np.uint64))
+    return text[run], start, end, gram[run], mixed(common), whole
 
 
-def _run_batches(window: int):
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _single_windows(data: np.ndarray, text: np.ndarray, runs: tuple[np.ndarray, ...], window: int) -> tuple[np.ndarray, ...]:
+    """All windows of the runs one by one; columns as in :func:`_runs`."""
+    first, last, gram = runs
+    counts = last - first + 1
+    run = np.repeat(np.arange(len(first)), counts)
+    at = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+    hashes = span_hashes(prefix_hashes(data), at, at + window)
+    return text[run], at, at, gram[run], hashes, hashes
+
+
+def _piece_batches(window: int, cut=None):
+    """Hashed pieces of each text: its runs, or what ``cut`` makes of the pieces listed in ``open``."""
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
-            for first, _, data, offsets in text_slices(batch.column("text")):
-                text, start, last, gram, whole = _runs(data, offsets, window)
-                columns = ids[first + text], start.astype(np.int32), last.astype(np.int32), gram, whole
+            for begin, end, data, offsets in text_slices(batch.column("text")):
+                if cut is None:
+                    found = _runs(data, offsets, window)
+                else:
+                    own = batch.column("open").slice(begin, end - begin)
+                    text = np.repeat(np.arange(end - begin), own.value_lengths().to_numpy())
+                    listed = tuple(x.to_numpy() + offsets[text] for x in own.flatten().flatten())
+                    found = cut(data, text, listed, window)
+                text, *places, digit, whole = found
+                columns = [ids[begin + text], *((x - offsets[text]).astype(np.int32) for x in places)]
+                columns += [digit.astype(np.uint64).view(np.int64), whole.astype(np.uint64).view(np.int64)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c) for c in columns], names=["doc_id", "first", "last", "gram", "whole"]
+                    [pa.array(c) for c in columns], names=["doc_id", "first", "last", "gram_at", "digit", "whole"]
                 )
 
-    return runs
-
+    return pieces
 
-def _window_batches(window: int):
-    """A hash for every window of the runs named with each text."""
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, runs = batch.column("doc_id").to_numpy(), batch.column("runs")
-            for first, end, data, offsets in text_slices(batch.column("text")):
-                own = runs.slice(first, end - first)
-                text = np.repeat(np.arange(end - first), own.value_lengths().to_numpy())
-                start, last, covered = (x.to_numpy(zero_copy_only=False) for x in own.flatten().flatten())
-                counts = (last - start + 1).astype(np.int64)
-                before = np.cumsum(counts) - counts
-                at = np.repeat(start - before, counts) + np.arange(counts.sum())
-                text = np.repeat(text, counts)
-                whole = offsets[text] + at
-                hashes = span_hashes(prefix_hashes(data), whole, whole + window)
-                columns = ids[first + text], at.astype(np.int32), np.repeat(covered, counts), hashes.view(np.int64)
-                for cut in range(0, len(at), 500_000):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c[cut : cut + 500_000]) for c in columns], names=["doc_id", "at", "covered", "bytes"]
-                    )
-
-    return windows
+def _radix_pass(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split pieces by their digit: those repeated as a whole, and one of each kind that shares only its digit."""
+    place = F.struct("doc_id", "first", "last", "gram_at")
+    kinds = pieces.groupBy("digit", "whole").agg(F.count("*").alias("n"), F.min(place).alias("piece"))
+    repeated = pieces.join(kinds.where("n > 1").select("digit", "whole"), ["digit", "whole"])
+    contested = kinds.groupBy("digit").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    still_open = (
+        kinds.join(contested, "digit")
+        .groupBy("piece.doc_id")
+        .agg(F.collect_list(F.struct("piece.first", "piece.last", "piece.gram_at")).alias("open"))
+    )
+    return repeated.select("doc_id", "first", "last"), still_open
 
 
 def repeated_spans(docs: DataFrame, window: int = 400) -> DataFrame:
     """Byte spans of texts that lie in a window found elsewhere, the same text included.
 
     ``docs`` needs ``doc_id`` (unique, not null) and ``text``.  Returns ``doc_id`` and
-    ``spans``, an array of (first, last) starts of repeated windows, for texts that have
-    any; a span covers the bytes from ``first`` to ``last + window``.  Null texts and
-    texts shorter than the window have none.
+    ``spans``, the covered bytes as an array of ``(start, end)`` in order and apart, for
+    texts that have any.  Null texts and texts shorter than the window have none.
     """
     shared_root(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    runs = texts.mapInArrow(
-        _run_batches(window), "doc_id long, first int, last int, gram long, whole long"
-    ).checkpoint()
-    alike = runs.groupBy("gram", "whole").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "last")).alias("run")
-    )
-    repeated = alike.where("n > 1").select("gram", "whole")
-    whole_runs = runs.join(repeated, ["gram", "whole"]).select("doc_id", "first", "last")
-
-    contested = alike.groupBy("gram").agg(F.count("*").alias("texts")).where("texts > 1")
-    apart = (
-        alike.join(contested, "gram")
-        .groupBy("run.doc_id")
-        .agg(F.collect_list(F.struct("run.first", "run.last", (F.col("n") > 1).alias("covered"))).alias("runs"))
-    )
-    windows = (
-        texts.join(apart, "doc_id")
-        .mapInArrow(_window_batches(window), "doc_id long, at int, covered boolean, bytes long")
-        .checkpoint()
-    )
-    found = windows.groupBy("bytes").agg(F.count("*").alias("n")).where("n > 1")
-    single = windows.where("not covered").join(found, "bytes").select("doc_id", F.col("at").alias("first"), F.col("at").alias("last"))
-    return whole_runs.union(single).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    pieces = texts.mapInArrow(_piece_batches(window), PIECES).checkpoint()
+    found, still_open = _radix_pass(pieces)
+    for cut in (_blocks, _single_windows):
+        listed = broadcast_if_small(still_open.checkpoint(), MAX_BROADCAST_DOCUMENTS)
+        pieces = texts.join(listed, "doc_id").mapInArrow(_piece_batches(window, cut), PIECES).checkpoint()
+        repeated, still_open = _radix_pass(pieces)
+        found = found.union(repeated)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+        for batch in batches:
+            spans = []
+            for row in batch.column("spans"):
+                pairs = np.stack([x.to_numpy().astype(np.int64) for x in row.values.flatten()], 1)
+                spans.append([{"start": a, "end": b} for a, b in _covered(pairs, window).tolist()])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, kind)], names=["doc_id", "spans"])
+
+    grouped = found.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    return grouped.mapInArrow(merge, "doc_id long, spans array<struct<start: long, end: long>>")
 
 
 def _covered(spans: np.ndarray, window: int) -> np.ndarray:
@@ -156,24 +183,22 @@ def remove_repeated_windows(docs: DataFrame, window: int = 400) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, removed, kept = [], [], []
-            for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans")):
+            sizes, kept = [], []
+            for text, runs in zip(batch.column("text").to_pylist(), batch.column("removed").to_pylist()):
                 data = (text or "").encode()
-                runs = []
-                if spans.is_valid:
-                    pairs = np.stack([x.to_numpy().astype(np.int64) for x in spans.values.flatten()], 1)
-                    runs = _covered(pairs, window).tolist()
-                edges = [0, *(x for run in runs for x in run), len(data)]
+                edges = [0, *(x for run in runs for x in (run["start"], run["end"])), len(data)]
                 sizes.append(len(data))
-                removed.append([{"start": a, "end": b} for a, b in runs])
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
-            kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(removed, kind), pa.array(kept, pa.binary())],
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), batch.column("removed"), pa.array(kept, pa.binary())],
                 names=["doc_id", "n_bytes", "removed", "kept"],
             )
 
+    spans = broadcast_if_small(repeated_spans(docs, window).checkpoint(), MAX_BROADCAST_DOCUMENTS)
+    removed = F.coalesce("spans", F.array().cast("array<struct<start: long, end: long>>")).alias("removed")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return texts.join(repeated_spans(docs, window), "doc_id", "left").mapInArrow(
-        cut, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
+    return (
+        texts.join(spans, "doc_id", "left")
+        .select("doc_id", "text", removed)
+        .mapInArrow(cut, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
     )
