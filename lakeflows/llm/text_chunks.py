@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 import numpy as np
 
 #: Distinct chunks remembered by a task before it starts afresh.
-MAX_CHUNKS = 600_000
+MAX_CHUNKS = 1_000_000
 
 _SPACE_BY_SPACE = re.compile(r" \s|\s ")
 _SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")

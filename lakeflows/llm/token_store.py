@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
+from tokenizers import Tokenizer
 
 from lakeflows.llm.text_chunks import ChunkEncoder
 from lakeflows.llm.text_hashing import mixed, text_slices
@@ -147,17 +148,28 @@ def _write_shard(uri: str, parts: Iterator[tuple[np.ndarray, np.ndarray, np.ndar
     return len(keys), int(ends[-1]), int(distinct[-1]) if len(distinct) else None
 
 
-def _shard_batches(folder: str, tokenizer_file: str):
-    """Encode the documents of a task and write them as one shard."""
+_encoders: dict[str, tuple[ChunkEncoder, str]] = {}
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
 
+def _encoder(tokenizer_file: str) -> tuple[ChunkEncoder, str]:
+    """One encoder per Python worker, so that tasks share its chunks, and the type that holds its ids."""
+    if tokenizer_file not in _encoders:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_file(tokenizer_file)
         tokenizer.encode_special_tokens = True
-        encoder = ChunkEncoder(lambda texts: [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
-        width = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+
+        def encode(texts: list[str]) -> list[list[int]]:
+            return [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+        _encoders[tokenizer_file] = ChunkEncoder(encode), "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+    return _encoders[tokenizer_file]
+
+
+def _shard_batches(folder: str, tokenizer_file: str):
+    """Encode the documents of a task and write them as one shard."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, width = _encoder(tokenizer_file)
 
         def parts() -> Iterator[tuple[np.ndarray, ...]]:
             for batch in batches:
