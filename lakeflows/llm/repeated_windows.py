@@ -14,7 +14,7 @@ blocks that still disagree into single windows.  Digits are compared by 64-bit h
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -94,7 +94,7 @@ def _single_windows(data: np.ndarray, text: np.ndarray, runs: tuple[np.ndarray,
     return text[run], at, at, gram[run], hashes, hashes
 
 
-def _piece_batches(window: int, cut=None):
+def _piece_batches(window: int, cut: Callable | None = None):
     """Hashed pieces of each text: its runs, or what ``cut`` makes of the pieces listed in ``open``."""
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,11 +143,16 @@ def repeated_spans(docs: DataFrame, window: int = 400) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     pieces = texts.mapInArrow(_piece_batches(window), PIECES).checkpoint()
     found, still_open = _radix_pass(pieces)
-    for cut in (_blocks, _single_windows):
+
+    def opened(cut: Callable) -> DataFrame:
         listed = broadcast_if_small(still_open.checkpoint(), MAX_BROADCAST_DOCUMENTS)
-        pieces = texts.join(listed, "doc_id").mapInArrow(_piece_batches(window, cut), PIECES).checkpoint()
-        repeated, still_open = _radix_pass(pieces)
-        found = found.union(repeated)
+        return texts.join(listed, "doc_id").mapInArrow(_piece_batches(window, cut), PIECES)
+
+    repeated, still_open = _radix_pass(opened(_blocks).checkpoint())
+    singles = opened(_single_windows).select("doc_id", "first", "digit").checkpoint()
+    again = singles.groupBy("digit").agg(F.count("*").alias("n")).where("n > 1").select("digit")
+    last = singles.join(again, "digit").select("doc_id", "first", F.col("first").alias("last"))
+    found = found.union(repeated).union(last)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))

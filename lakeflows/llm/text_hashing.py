@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 #: Space and the control characters tab to carriage return separate words.
 IS_SPACE = np.zeros(256, bool)
