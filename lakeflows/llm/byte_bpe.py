@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyarrow import fs
 from pyspark.sql import DataFrame
@@ -30,6 +31,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SHARED_BYTES = 32
 #: Remembered prefixes and token pairs before a task starts afresh.
 MAX_REMEMBERED = 1_000_000
+#: Ids decoded at a time.
+DECODED_IDS = 500_000
 
 
 class PrefixEncoder:
@@ -41,6 +44,7 @@ class PrefixEncoder:
         self.longest = max(map(len, ranks))
         self._pairs: dict[tuple[int, int], bool] = {}
         self._last: dict[bytes, int] = {}
+        self._reachable: dict[int, bool] = {}
 
     @classmethod
     def from_file(cls, rank_file: str) -> PrefixEncoder:
@@ -70,13 +74,21 @@ class PrefixEncoder:
             self._pairs[left, right] = known = self._merged(a + b) == [a, b]
         return known
 
+    def reachable(self, token: int) -> bool:
+        """Whether the token's own bytes are encoded as this one token."""
+        known = self._reachable.get(token)
+        if known is None:
+            data = self.tokens[token]
+            self._reachable[token] = known = self._merged(data) == [data]
+        return known
+
     def _token_at(self, data: bytes, end: int, last_before) -> int:
         """Last token of ``data[:end]``, given the last tokens of shorter prefixes."""
         for start in range(max(0, end - self.longest), end):
             token = self.ranks.get(data[start:end])
             if token is not None:
                 if start == 0:
-                    if self._merged(data[:end]) == [data[:end]]:
+                    if self.reachable(token):
                         return token
                 elif self.compatible(last_before(start), token):
                     return token
@@ -121,12 +133,27 @@ class PrefixEncoder:
             return [whole]
         if len(piece) > SHARED_BYTES:
             return self.tokens_of(piece, self.prefix_tokens(piece))
-        last = self._last
+        last, rank_of, pairs = self._last, self.ranks.get, self._pairs
         known = len(piece)
         while known and piece[:known] not in last:
             known -= 1
         for end in range(known + 1, len(piece) + 1):
-            last[piece[:end]] = self._token_at(piece, end, lambda n: last[piece[:n]])
+            prefix = piece[:end]
+            # as in _token_at, with the remembered pairs at hand
+            for start in range(end):
+                token = rank_of(prefix[start:])
+                if token is None:
+                    continue
+                if start:
+                    before = last[piece[:start]]
+                    fits = pairs.get((before, token))
+                    if fits is None:
+                        fits = self.compatible(before, token)
+                else:
+                    fits = self.reachable(token)
+                if fits:
+                    last[prefix] = token
+                    break
         out = []
         while piece:
             out.append(last[piece])
@@ -177,6 +204,15 @@ def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
     return docs.mapInArrow(encode, schema)
 
 
+def _runs_of(ends: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """Cut rows into runs of about ``size`` elements, given the offsets of the rows."""
+    first = 0
+    while first < len(ends) - 1:
+        end = max(first + 1, int(np.searchsorted(ends, ends[first] + size, "right")) - 1)
+        yield first, end
+        first = end
+
+
 def decode_tokens(docs: DataFrame, rank_file: str) -> DataFrame:
     """Add ``decoded``, the bytes that ``token_ids`` stand for.
 
@@ -188,11 +224,29 @@ def decode_tokens(docs: DataFrame, rank_file: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, _ = _encoder(rank_file)
-        tokens = [own.tokens.get(i) for i in range(max(own.tokens) + 1)]
+        tokens = [own.tokens.get(i, b"") for i in range(max(own.tokens) + 1)]
+        data = np.frombuffer(b"".join(tokens), np.uint8)
+        lengths = np.array([len(x) for x in tokens])
+        starts = np.cumsum(lengths) - lengths
         for batch in batches:
-            decoded = [b"".join([tokens[i] for i in ids.as_py() or ()]) for ids in batch.column("token_ids")]
+            column = batch.column("token_ids")
+            ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy())])
+            ids = column.flatten().to_numpy()
+            decoded = []
+            for first, end in _runs_of(ends, DECODED_IDS):
+                own_ids = ids[ends[first] : ends[end]]
+                n = lengths[own_ids]
+                if (n == 0).any():
+                    raise ValueError("an id is outside the vocabulary")
+                before = np.concatenate([[0], np.cumsum(n)])
+                found = data[np.repeat(starts[own_ids] - before[:-1], n) + np.arange(before[-1])]
+                offsets = before[ends[first : end + 1] - ends[first]].astype(np.int32)
+                decoded.append(
+                    pa.Array.from_buffers(pa.binary(), end - first, [None, pa.py_buffer(offsets), pa.py_buffer(found)])
+                )
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(decoded, pa.binary())], names=[*batch.schema.names, "decoded"]
+                [*batch.columns, pa.concat_arrays(decoded) if decoded else pa.array([], pa.binary())],
+                names=[*batch.schema.names, "decoded"],
             )
 
     return docs.mapInArrow(decode, schema)

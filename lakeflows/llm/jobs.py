@@ -110,15 +110,15 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = personal_data.personal_data_spans(docs.select("doc_id", "text"), tagger)
     base = F.filter("personal_data", lambda x: x["by_pattern"])
 
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda x: x["kind"] == kind))
+
     def listed(spans: Column) -> Column:
         return F.concat_ws(",", F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])))
 
     return found.select(
         "doc_id",
-        *[
-            F.size(F.filter(base, lambda x, kind=kind: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
-            for kind in personal_data.BASE_KINDS
-        ],
+        *[count(kind).cast("long").alias(f"n_{kind}") for kind in personal_data.BASE_KINDS],
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("personal_data")).alias("spans"),
     )
