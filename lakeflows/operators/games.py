@@ -97,7 +97,7 @@ def with_event_columns(events: DataFrame) -> DataFrame:
         event_date.alias("event_date"),
         delivered_date.alias("delivered_date"),
         (delivered_date > event_date).alias("late"),
-        F.coalesce(F.size("questions"), F.lit(0)).alias("n_questions"),
+        F.coalesce(F.array_size("questions"), F.lit(0)).alias("n_questions"),
     )
 
 
@@ -287,7 +287,7 @@ def answer_speed_anomalies(
     medians = ans.groupBy("questionId").agg(
         F.percentile_approx("answerSpeed", 0.5, accuracy).alias("median_speed")
     )
-    limit = F.greatest(F.lit(floor_seconds), F.col("median_speed") * F.lit(fast_share))
+    limit = F.least(F.lit(floor_seconds), F.col("median_speed") * F.lit(fast_share))
     scored = ans.join(medians, "questionId").withColumn(
         "fast", F.col("answerCorrect") & (F.col("answerSpeed") < limit)
     )

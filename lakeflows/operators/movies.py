@@ -48,7 +48,7 @@ def parse_catalogue(lines: DataFrame) -> DataFrame:
         kind.alias("kind"),
         movie_id.alias("movie_id"),
         F.array_join(middle, "").alias("raw_title"),
-        jvm_split(F.element_at(fields, -1), "|").alias("genres"),
+        jvm_split(F.try_element_at(fields, F.lit(-1)), "|").alias("genres"),
     )
 
 

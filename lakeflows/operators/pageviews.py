@@ -194,9 +194,9 @@ def page_genre_views(items: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_pages(pv: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct page names per period and project (HyperLogLog++, exact for small groups)."""
-    return approx_distinct(pv, ["period", "project"], "name", rsd, estimate="pages_estimate")
+def approx_distinct_pages(pv: DataFrame) -> DataFrame:
+    """Estimated distinct page names per period and project."""
+    return approx_distinct(pv, ["period", "project"], "name", estimate="pages_estimate")
 
 
 def heavy_hitter_pages(pv: DataFrame, share: float = 0.001) -> DataFrame:

@@ -181,10 +181,10 @@ def rating_quantiles_per_genre(
     return cumulative.groupBy("genre").agg(F.max("n").cast("bigint").alias("n"), *picks)
 
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct raters per movie (HyperLogLog++, exact for movies with few raters)."""
+def approx_distinct_raters(ratings: DataFrame) -> DataFrame:
+    """Estimated distinct raters per movie."""
     rated = ratings.where(F.col("movieid").isNotNull())
-    return approx_distinct(rated, ["movieid"], "userid", rsd, estimate="raters_estimate")
+    return approx_distinct(rated, ["movieid"], "userid", estimate="raters_estimate")
 
 
 def rating_problems(ratings: DataFrame, catalogue_ids: DataFrame) -> DataFrame:

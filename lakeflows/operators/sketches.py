@@ -91,30 +91,11 @@ def heavy_hitters(
     return merged.where(F.col(estimate) >= threshold)
 
 
-def approx_distinct(
-    df: DataFrame,
-    groups: Sequence[str],
-    column: str,
-    rsd: float = 0.01,
-    exact_below: int = 1000,
-    estimate: str = "estimate",
-) -> DataFrame:
-    """Distinct ``column`` values per group: HyperLogLog++, made exact for small groups.
-
-    A HyperLogLog estimate can be off by one value when two values share a
-    register, which is a large relative error for a group of a handful of
-    values.  Groups estimated below ``exact_below`` are therefore counted
-    exactly in a second pass restricted to those groups (a semi-join on the
-    small group keys), so that pass moves at most about ``exact_below``
-    distinct values per small group; large groups keep the sketch, whose
-    relative error is ``rsd``.  With no ``groups`` the result is one row.
+def approx_distinct(df: DataFrame, groups: Sequence[str], column: str, estimate: str = "estimate") -> DataFrame:
+    """Distinct ``column`` values per group, from one theta sketch per group.
+
+    A sketch keeps up to 2^14 hashes: counts below that are exact, larger ones are
+    within about 1%.  With no ``groups`` the result is one row.
     """
-    keys = list(groups) or ["_all"]
-    rows = df if groups else df.withColumn("_all", F.lit(0))
-    sketch = rows.groupBy(*keys).agg(F.approx_count_distinct(column, rsd).alias("_hll"))
-    small = sketch.where(F.col("_hll") < exact_below).select(*keys)
-    exact = rows.join(small, keys, "left_semi").groupBy(*keys).agg(F.count_distinct(column).alias("_exact"))
-    counted = sketch.join(exact, keys, "left").select(
-        *keys, F.coalesce(F.col("_exact"), F.col("_hll")).cast("double").alias(estimate)
-    )
-    return counted if groups else counted.drop("_all")
+    count = F.theta_sketch_estimate(F.theta_sketch_agg(column, 14)).cast("double").alias(estimate)
+    return df.groupBy(*groups).agg(count) if groups else df.agg(count)

@@ -53,11 +53,11 @@ def top_words(lines: DataFrame, k: int = 20) -> DataFrame:
     return top_k(counts, [F.desc("count"), F.asc("word")], k).select("rank", "word", "count")
 
 
-def vocabulary_size(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+def vocabulary_size(lines: DataFrame) -> DataFrame:
     """Estimated distinct non-empty tokens (HyperLogLog++, exact for a small vocabulary),
     and the exact number of non-empty tokens."""
     words = tokens(lines).where(F.col("word") != "").withColumn("_all", F.lit(0))
-    distinct = approx_distinct(words, ["_all"], "word", rsd, estimate="words_estimate")
+    distinct = approx_distinct(words, ["_all"], "word", estimate="words_estimate")
     total = words.groupBy("_all").agg(F.count("*").alias("tokens_total"))
     return distinct.join(total, "_all").select("words_estimate", "tokens_total")
 

@@ -9,8 +9,7 @@ from lakeflows.operators import games as gm
 from lakeflows.plans.common import lines, start
 from lakeflows.session import new_output_dir
 from lakeflows.sinks import write_bulk_files, write_csv, write_parquet
-from lakeflows.sources.csv_docs import read_csv
-from lakeflows.sources.json_lines import infer_json_schema, parse_json_lines
+from lakeflows.sources.json_lines import is_json_object, parse_json_lines
 
 INGEST_SCHEMA = (
     "gameId string, playerId bigint, gameType string, score bigint, eventTimestamp bigint, "
@@ -122,11 +121,19 @@ def answer_speed_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def question_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Answer rows of every event line, read with an inferred nested schema and queried by SQL."""
+    """Answer rows of every event line, read with fixed types and queried by SQL;
+    a field of another type is null."""
     start(spark)
-    docs = parse_json_lines(lines(spark, tables_dir, "game_event_lines"))
-    schema = infer_json_schema(docs)
-    events = docs.select(F.try_variant_get("doc", "$", schema).alias("e")).where("e IS NOT NULL").select("e.*")
+    docs = parse_json_lines(lines(spark, tables_dir, "game_event_lines")).where(is_json_object(F.col("doc")))
+    answer = {"questionId": "string", "answerCorrect": "boolean", "answerSpeed": "double"}
+    events = docs.select(
+        F.try_variant_get("doc", "$.eventTimestamp", "bigint").alias("eventTimestamp"),
+        F.try_variant_get("doc", "$.gameId", "string").alias("gameId"),
+        F.transform(
+            F.try_variant_get("doc", "$.questions", "array<variant>"),
+            lambda q: F.struct(*[F.try_variant_get(q, f"$.{name}", kind).alias(name) for name, kind in answer.items()]),
+        ).alias("questions"),
+    )
     events.createOrReplaceTempView("game_events")
     return spark.sql(QUESTION_USAGE_SQL)
 
@@ -138,10 +145,12 @@ QUESTION_USAGE_SCHEMA = (
 
 
 def question_usage_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Answer rows written as one CSV file with a header into a new folder, read back from it."""
+    """Answer rows written as CSV files with a header into a new folder, read back from them."""
     out = new_output_dir(spark, "question_usage")
-    write_csv(question_usage(spark, tables_dir), out, single_file=True)
-    return read_csv(spark, out, schema=QUESTION_USAGE_SCHEMA)
+    write_csv(question_usage(spark, tables_dir), out, single_file=False)
+    # Only an unquoted empty cell is null, and that needs a null value no text holds.
+    reader = spark.read.schema(QUESTION_USAGE_SCHEMA).option("header", True).option("escape", '"')
+    return reader.option("multiLine", True).option("nullValue", "\u0001").csv(out)
 
 
 def mixed_document_export(spark: SparkSession, tables_dir: str, resource: str = "spark") -> DataFrame:

@@ -66,26 +66,32 @@ def load_pageviews(spark: SparkSession, tables_dir: str, table_dir: str) -> Data
 
     Each dump file is its own partition inside its period, and partitions are
     overwritten dynamically: reloading a file replaces that file's rows and
-    leaves the rest of the table as it was.  Invalid lines are written to a
+    leaves the rest of the table as it was.  Every file read also leaves one row
+    that holds only its path, so that its old rows go even if it has no new ones.  Invalid lines are written to a
     quarantine table beside it.  Returns the loaded rows as computed.
     """
     parsed = _parsed(spark, tables_dir)
     loaded = pv.pageviews(parsed)
-    write_partitions_replacing(loaded.withColumn("file_key", F.sha1("path")), table_dir, ["period", "file_key"])
-    rejects = pv.pageview_rejects(parsed).withColumn("file_key", F.sha1("path"))
-    write_partitions_replacing(rejects, table_dir + "_quarantine", ["file_key"])
+    files = parsed.where("scanned").select("path").distinct()
+
+    def replace(rows: DataFrame, markers: DataFrame, folder: str, partition_by: list[str]) -> None:
+        marked = rows.unionByName(markers, allowMissingColumns=True).withColumn("file_key", F.sha1("path"))
+        write_partitions_replacing(marked, folder, partition_by)
+
+    replace(loaded, files.withColumn("period", pv.dump_period(F.col("path"))), table_dir, ["period", "file_key"])
+    replace(pv.pageview_rejects(parsed), files, table_dir + "_quarantine", ["file_key"])
     return loaded
 
 
 def read_pageviews(spark: SparkSession, table_dir: str) -> DataFrame:
     """Read a table written by :func:`load_pageviews`."""
-    return spark.read.schema(PAGEVIEW_TABLE_SCHEMA).parquet(table_dir).select(*pv.PAGEVIEW_COLUMNS)
+    return spark.read.schema(PAGEVIEW_TABLE_SCHEMA).parquet(table_dir).where("line_no IS NOT NULL").select(*pv.PAGEVIEW_COLUMNS)
 
 
 def read_pageview_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
     """Read the quarantine written beside a table by :func:`load_pageviews`."""
     schema = "path string, line_no bigint, value string, reason string, file_key string"
-    return spark.read.schema(schema).parquet(table_dir + "_quarantine").drop("file_key")
+    return spark.read.schema(schema).parquet(table_dir + "_quarantine").where("line_no IS NOT NULL").drop("file_key")
 
 
 def pageview_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

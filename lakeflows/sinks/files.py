@@ -43,10 +43,18 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     """Write CSV with a header into a new folder; fails if ``path`` exists.
 
     ``single_file`` gathers the rows into one part through a final shuffle, so
-    the work upstream of the write stays parallel.
+    the work upstream of the write stays parallel; without it every part has a
+    header of its own.  Blanks around text are kept.
     """
     out = df.repartition(1) if single_file else df
-    out.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
+    (
+        out.write.mode("errorifexists")
+        .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def write_tuple_lines(df: DataFrame, columns: Sequence[str], path: str, single_file: bool = False) -> None:

@@ -9,7 +9,7 @@ ordinary character (``escape='"'``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Reader options for the lake's CSV dialect.
@@ -34,6 +34,12 @@ def _header_width(headers: DataFrame) -> int:
     return int(headers.agg(F.max(commas + 1)).first()[0] or 1)
 
 
+def _without_trailing_nulls(names: Column) -> Column:
+    """Header fields up to the last one with a name; a nameless column keeps its place."""
+    last = F.array_max(F.transform(names, lambda name, i: F.when(name.isNotNull(), i + 1)))
+    return F.slice(names, F.lit(1), F.coalesce(last, F.lit(0)))
+
+
 def csv_documents(lines: DataFrame, width: int | None = None) -> DataFrame:
     """Split a line table of CSV files into header names and data cells.
 
@@ -65,7 +71,7 @@ def csv_documents(lines: DataFrame, width: int | None = None) -> DataFrame:
     headers = parsed(headers, "header", "_header").select(
         "path",
         "header_line",
-        F.filter(fields("_header"), lambda name: name.isNotNull()).alias("names"),
+        _without_trailing_nulls(fields("_header")).alias("names"),
     )
     data = lines.join(headers, "path").where(F.col("line_no") != F.col("header_line"))
     return parsed(data, "value", "_row").select(
@@ -74,10 +80,13 @@ def csv_documents(lines: DataFrame, width: int | None = None) -> DataFrame:
 
 
 def document_json(names: str = "names", cells: str = "cells"):
-    """JSON object text mapping each header name to its cell; null cells stay as null."""
-    return F.to_json(
-        F.map_from_arrays(F.col(names), F.col(cells)), {"ignoreNullFields": "false"}
-    )
+    """JSON object text mapping each header name to its cell; null cells stay as null.
+
+    Cells under a nameless header field are left out.
+    """
+    pairs = F.zip_with(names, cells, lambda name, value: F.struct(name.alias("name"), value.alias("value")))
+    named = F.filter(pairs, lambda pair: pair["name"].isNotNull())
+    return F.to_json(F.map_from_entries(named), {"ignoreNullFields": "false"})
 
 
 def cell(name: str, names: str = "names", cells: str = "cells"):

@@ -35,18 +35,20 @@ def parse_libsvm_lines(lines: DataFrame) -> DataFrame:
     tokens = F.split(F.col("text"), "[ \t]+")
     pairs = F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0)))
     label_text = F.get(tokens, 0)
-    well_formed = label_text.rlike(_NUMBER) & F.forall(
-        pairs,
-        lambda p: p.rlike(_PAIR) & F.substring_index(p, ":", -1).rlike(_NUMBER),
+    positions = F.transform(pairs, lambda p: F.substring_index(p, ":", 1).try_cast("int"))
+    well_formed = (
+        label_text.rlike(_NUMBER)
+        & F.forall(pairs, lambda p: p.rlike(_PAIR) & F.substring_index(p, ":", -1).rlike(_NUMBER))
+        & F.forall(positions, lambda i: i >= 1)
+        & (positions == F.array_sort(F.array_distinct(positions)))
     )
-    parsed = samples.select(
+    place = F.concat(F.lit("malformed LIBSVM line: "), F.col("path"), F.lit(":"), F.col("line_no").cast("string"))
+    # The check is a filter, so it also runs where the label is not asked for.
+    checked = samples.where(F.when(F.coalesce(well_formed, F.lit(False)), True).otherwise(F.raise_error(place).cast("boolean")))
+    parsed = checked.select(
         "path",
         "line_no",
-        F.when(well_formed, label_text.cast("double"))
-        .otherwise(F.raise_error(F.concat(F.lit("malformed LIBSVM line: "), F.col("path"),
-                                          F.lit(":"), F.col("line_no").cast("string"))))
-        .cast("double")
-        .alias("label"),
+        label_text.cast("double").alias("label"),
         F.transform(pairs, lambda p: F.substring_index(p, ":", 1).cast("int") - 1).alias("indices"),
         F.transform(pairs, lambda p: F.substring_index(p, ":", -1).cast("double")).alias("values"),
     )

@@ -27,7 +27,7 @@ def read_text_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     The source file of every line comes from the scan's file metadata, so one
     scan over many files replaces a union of per-file reads.
     """
-    df = spark.read.text(paths if isinstance(paths, str) else list(paths))
+    df = spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep="\n")
     return df.select(F.col("_metadata.file_path").alias("path"), "value")
 
 
@@ -41,7 +41,7 @@ def read_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     ``monotonically_increasing_id``, which follows line order within a split
     and is reproduced identically when the same files are scanned again.
     """
-    scan = spark.read.text(paths if isinstance(paths, str) else list(paths)).select(
+    scan = spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep="\n").select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row_id"),

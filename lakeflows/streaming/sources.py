@@ -13,7 +13,7 @@ def read_text_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
     """Lines of text files as they land: ``path, value, arrived_at`` (file modification time)."""
     return (
         spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
-        .text(folder)
+        .text(folder, lineSep="\n")
         .select(
             F.col("_metadata.file_path").alias("path"),
             "value",

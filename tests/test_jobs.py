@@ -407,7 +407,7 @@ def test_approx_distinct_is_exact_for_small_groups_and_close_for_large(spark):
     # Values made up for the test: one large group and many tiny ones.
     rows = [("big", f"v{i}") for i in range(20000)] + [(f"g{i}", f"v{j}") for i in range(300) for j in range(i % 7 + 1)]
     df = spark.createDataFrame(rows, "g string, v string")
-    got = {r.g: r.estimate for r in approx_distinct(df, ["g"], "v", exact_below=1000).collect()}
+    got = {r.g: r.estimate for r in approx_distinct(df, ["g"], "v").collect()}
     assert all(got[f"g{i}"] == i % 7 + 1 for i in range(300))
     assert abs(got["big"] - 20000) <= 0.05 * 20000
     total = approx_distinct(df, [], "v").first()
