@@ -29,8 +29,8 @@ from lakeflows.llm.text_hashing import text_slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces up to this length share their prefixes with others; longer ones keep their own list.
 SHARED_BYTES = 32
-#: Remembered prefixes and token pairs before a task starts afresh.
-MAX_REMEMBERED = 1_000_000
+#: Chunks, prefixes and token pairs remembered before an encoder starts afresh.
+MAX_REMEMBERED = 400_000
 #: Ids decoded at a time.
 DECODED_IDS = 500_000
 
@@ -177,7 +177,7 @@ def _encoder(rank_file: str) -> tuple[PrefixEncoder, ChunkEncoder]:
     """One encoder per Python worker, so that tasks share what it remembers."""
     if rank_file not in _encoders:
         own = PrefixEncoder.from_file(rank_file)
-        _encoders[rank_file] = own, ChunkEncoder(own.encode_chunks)
+        _encoders[rank_file] = own, ChunkEncoder(own.encode_chunks, MAX_REMEMBERED)
     return _encoders[rank_file]
 
 

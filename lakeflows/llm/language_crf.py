@@ -197,7 +197,7 @@ def sample_by_language(docs: DataFrame, per_language: int = 200) -> tuple[list[s
     ids = docs.where("lang is not null and text is not null").select("doc_id", "lang")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     chosen = ids.withColumn("rank", rank).where(F.col("rank") <= per_language).select("doc_id")
-    rows = docs.join(chosen, "doc_id", "left_semi").where("lang is not null and text is not null")
+    rows = docs.join(F.broadcast(chosen), "doc_id", "left_semi").where("lang is not null and text is not null")
     rows = rows.select("doc_id", "text", "lang").collect()
     rows.sort(key=lambda row: row.doc_id)
     return [row.text for row in rows], [row.lang for row in rows]

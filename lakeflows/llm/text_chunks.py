@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 
-#: Distinct chunks remembered by a task before it starts afresh.
+#: Distinct chunks remembered before an encoder starts afresh, about 150 bytes each.
 MAX_CHUNKS = 1_000_000
 
 _SPACE_BY_SPACE = re.compile(r" \s|\s ")
@@ -31,8 +31,8 @@ class _Numbers(dict):
 class ChunkEncoder:
     """Encodes texts with ``encode``, which maps a list of chunks to lists of token ids."""
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]]):
-        self._encode = encode
+    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], max_chunks: int = MAX_CHUNKS):
+        self._encode, self._max_chunks = encode, max_chunks
         self._clear()
 
     def _clear(self) -> None:
@@ -42,7 +42,7 @@ class ChunkEncoder:
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in a row, and the offset of each text in them."""
-        if len(self._numbers) > MAX_CHUNKS:
+        if len(self._numbers) > self._max_chunks:
             self._clear()
         numbers, codes, counts = self._numbers, [], []
         for text in texts:
