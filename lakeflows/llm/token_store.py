@@ -158,8 +158,27 @@ def _encoder(tokenizer_file: str) -> tuple[ChunkEncoder, str]:
         tokenizer = Tokenizer.from_file(tokenizer_file)
         tokenizer.encode_special_tokens = True
 
+        # byte-level tokens are written with one character per byte
+        sizes = np.zeros(tokenizer.get_vocab_size(), np.int64)
+        for token, number in tokenizer.get_vocab().items():
+            sizes[number] = len(token)
+
         def encode(texts: list[str]) -> list[list[int]]:
-            return [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            """Encode chunks a hundred at a time; the bytes of the tokens tell where each chunk ends."""
+            plain = [i for i, x in enumerate(texts) if x[:1] == " " and x[1:] and x[1:] == x[1:].strip()]
+            out: list = [None] * len(texts)
+            groups = [plain[i : i + 100] for i in range(0, len(plain), 100)]
+            joined = tokenizer.encode_batch_fast(["".join([texts[i] for i in g]) for g in groups], add_special_tokens=False)
+            for group, found in zip(groups, joined):
+                ids = found.ids
+                ends = np.searchsorted(np.cumsum(sizes[ids]), np.cumsum([len(texts[i].encode()) for i in group])) + 1
+                first = 0
+                for i, end in zip(group, ends.tolist()):
+                    out[i], first = ids[first:end], end
+            rest = [i for i, x in enumerate(out) if x is None]
+            for i, found in zip(rest, tokenizer.encode_batch_fast([texts[i] for i in rest], add_special_tokens=False)):
+                out[i] = found.ids
+            return out
 
         _encoders[tokenizer_file] = ChunkEncoder(encode), "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
     return _encoders[tokenizer_file]
