@@ -21,8 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeflows.functions import first_match_or, jvm_trim, parse_int64, with_split
-from lakeflows.operators.common import count_where, last_by_key, top_k, top_k_per_group
-from lakeflows.operators.sketches import approx_distinct, heavy_hitters
+from lakeflows.operators.common import approx_distinct, count_where, last_by_key, top_k, top_k_per_group
 from lakeflows.sources import files_one_level_below
 
 DUMP_ROOT = "/lake/wikidumps"
@@ -116,16 +115,16 @@ def domain_records(pv: DataFrame) -> DataFrame:
     )
 
 
-def domain_record_chunks(pv: DataFrame, chunks: int = 64) -> DataFrame:
-    """Every record gathered under its full domain in up to ``chunks`` rows per domain.
+def domain_record_chunks(pv: DataFrame, chunk_lines: int = 10_000) -> DataFrame:
+    """Every record gathered under its full domain, one row per ``chunk_lines`` lines of a file.
 
-    Records are spread over chunks by a hash of their line, so a hot domain is
-    split across many rows and tasks while no record is lost; each chunk's
-    records are sorted by path, name and views.
+    ``chunk`` counts the line ranges of the file from 0.  A row holds at most
+    ``chunk_lines`` records however hot its domain is, and no record is lost; records
+    are sorted by path, name and views.
     """
     record = F.struct(F.col("path"), F.col("name"), F.col("mobile"), F.col("views"))
-    chunk = F.pmod(F.xxhash64("path", "line_no"), F.lit(chunks)).cast("int")
-    return pv.groupBy("domain", chunk.alias("chunk")).agg(
+    chunk = F.floor((F.col("line_no") - 1) / chunk_lines)
+    return pv.groupBy("domain", "path", chunk.alias("chunk")).agg(
         F.count("*").alias("n_records"), F.array_sort(F.collect_list(record)).alias("records")
     )
 
@@ -200,9 +199,13 @@ def approx_distinct_pages(pv: DataFrame) -> DataFrame:
 
 
 def heavy_hitter_pages(pv: DataFrame, share: float = 0.001) -> DataFrame:
-    """Pages ``(domain, name)`` holding at least ``share`` of all views, with approximate
-    views, from one bounded-memory pass (see :mod:`sketches`)."""
-    return heavy_hitters(pv, ["domain", "name"], share, weight="views", estimate="views_estimate")
+    """Pages ``(domain, name)`` holding at least ``share`` of all views, with their views.
+
+    Views are summed per page in each task before the shuffle, so the sums are exact.
+    """
+    pages = pv.groupBy("domain", "name").agg(F.sum("views").alias("views_estimate"))
+    total = pages.select(F.sum("views_estimate")).scalar()
+    return pages.where(F.col("views_estimate") >= total * share)
 
 
 def film_page_views(catalogue_items: DataFrame, wiki_items: DataFrame) -> DataFrame:

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeflows.functions import utc_date_of_timestamp
-from lakeflows.operators.common import last_by_key, top_k_per_group
-from lakeflows.operators.sketches import approx_distinct
+from lakeflows.operators.common import approx_distinct, last_by_key, top_k_per_group
 
 # Valid ratings: 0.5 to 5.0 in steps of one half.
 VALID_RATINGS = (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)

@@ -8,14 +8,14 @@ Tabs, punctuation, case and non-ASCII characters are part of a token.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeflows.functions import with_split
-from lakeflows.operators.common import count_where, top_k
-from lakeflows.operators.sketches import approx_distinct, heavy_hitters
+from lakeflows.operators.common import approx_distinct, count_where, top_k
 
 
 def tokens(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -54,8 +54,7 @@ def top_words(lines: DataFrame, k: int = 20) -> DataFrame:
 
 
 def vocabulary_size(lines: DataFrame) -> DataFrame:
-    """Estimated distinct non-empty tokens (HyperLogLog++, exact for a small vocabulary),
-    and the exact number of non-empty tokens."""
+    """Estimated distinct non-empty tokens (by a theta sketch) and their exact number."""
     words = tokens(lines).where(F.col("word") != "").withColumn("_all", F.lit(0))
     distinct = approx_distinct(words, ["_all"], "word", estimate="words_estimate")
     total = words.groupBy("_all").agg(F.count("*").alias("tokens_total"))
@@ -63,7 +62,14 @@ def vocabulary_size(lines: DataFrame) -> DataFrame:
 
 
 def frequent_words(lines: DataFrame, share: float = 0.005) -> DataFrame:
-    """Non-empty tokens making up at least ``share`` of all non-empty tokens, with
-    approximate counts, from one bounded-memory pass (see :mod:`sketches`)."""
+    """Non-empty tokens making up at least ``share`` of all non-empty tokens.
+
+    One pass with a frequent-items sketch per task: counts are at most ``share / 8`` of
+    all tokens too high, so no word below half the share is reported.
+    """
+    tracked = math.ceil(32 / share)
+    sketch = F.expr(f"approx_top_k(word, {math.ceil(2 / share)}, {tracked})")
     words = tokens(lines).where(F.col("word") != "")
-    return heavy_hitters(words, ["word"], share, estimate="count_estimate")
+    found = words.agg(sketch.alias("top"), F.count("*").alias("total")).select("total", F.inline("top"))
+    frequent = found.where(F.col("count") >= F.col("total") * share)
+    return frequent.select(F.col("item").alias("word"), F.col("count").alias("count_estimate"))

@@ -49,10 +49,10 @@ def pageview_domain_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pv.domain_records(_pageviews(spark, tables_dir))
 
 
-def pageview_domain_record_chunks(spark: SparkSession, tables_dir: str, chunks: int = 64) -> DataFrame:
-    """Every parsed record under its full domain, spread over at most ``chunks`` rows per domain."""
+def pageview_domain_record_chunks(spark: SparkSession, tables_dir: str, chunk_lines: int = 10_000) -> DataFrame:
+    """Every parsed record under its full domain, one row per ``chunk_lines`` lines of a file."""
     start(spark)
-    return pv.domain_record_chunks(_pageviews(spark, tables_dir), chunks)
+    return pv.domain_record_chunks(_pageviews(spark, tables_dir), chunk_lines)
 
 
 def pageview_items_load(spark: SparkSession, tables_dir: str) -> DataFrame:

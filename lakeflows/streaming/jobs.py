@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakeflows.functions import utc_date_from_millis
 from lakeflows.operators import games as gm
 from lakeflows.operators import pageviews as pv
 from lakeflows.operators import text as tx
 from lakeflows.operators import trips as tr
-from lakeflows.operators.common import last_by_key, top_k_per_group
+from lakeflows.operators.common import first_by_key, last_by_key, top_k_per_group
 from lakeflows.session import broadcast_if_small
 from lakeflows.sinks import write_partitions_replacing
 
@@ -71,37 +72,37 @@ def start_daily_word_count(
 ) -> StreamingQuery:
     """Non-empty word counts per UTC day of arrival, ignoring files a day behind the stream.
 
-    ``W`` is the latest arrival among all earlier micro-batches; a file whose
-    day window ends at or before ``W - delay_hours`` is late and adds nothing.
+    ``W`` is the latest arrival among all files before a file in path order; a file
+    whose day window ends at or before ``W - delay_hours`` is late and adds nothing.
     Spark's own watermark filters late rows with the previous batch's
     watermark, one batch behind this rule, so the job keeps ``W`` itself: every
-    batch records its latest arrival in ``<table>_progress`` (per ``batch_id``)
-    and its counts in ``table``.  Both writes replace a replayed batch, and
-    ``W`` only reads earlier batches, so a replay gives the same rows.
+    batch records the latest arrival so far in ``<table>_progress`` (per ``batch_id``)
+    and its counts in ``table``.  Within a batch ``W`` moves from file to file, so the
+    result does not depend on the number of files per batch.  Both writes replace a
+    replayed batch, and only the batch before is read, so a replay gives the same rows.
     :func:`daily_totals` sums the counts.
     """
     spark = lines.sparkSession
     progress = table + "_progress"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        try:
-            earlier = spark.read.schema("arrived_at timestamp, batch_id bigint").parquet(progress)
-            latest = earlier.where(F.col("batch_id") < batch_id).agg(F.max("arrived_at")).first()[0]
-        except Exception as missing:  # first batch: nothing recorded yet
-            if "PATH_NOT_FOUND" not in str(missing) and "does not exist" not in str(missing):
-                raise
-            latest = None
+        latest = F.lit(None).cast("timestamp")
+        if batch_id:
+            before = spark.read.schema("arrived_at timestamp").parquet(f"{progress}/batch_id={batch_id - 1}")
+            latest = F.lit(before.first()[0]).cast("timestamp")
+        # one row per file of the batch, so the window without a key stays small
+        earlier = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
+        files = batch.groupBy("path").agg(F.max("arrived_at").alias("arrived_at"))
+        cutoff = F.greatest(latest, F.max("arrived_at").over(earlier)) - F.expr(f"INTERVAL {int(delay_hours)} HOURS")
         window_end = F.date_trunc("day", F.col("arrived_at")) + F.expr("INTERVAL 1 DAY")
-        kept = batch
-        if latest is not None:
-            cutoff = F.lit(latest) - F.expr(f"INTERVAL {int(delay_hours)} HOURS")
-            kept = batch.where(window_end > cutoff)
+        late = files.select("path", (window_end <= cutoff).alias("late")).where("late")
+        kept = batch.join(late, "path", "left_anti")
         words = tx.tokens(kept, keep=["arrived_at"]).where(F.col("word") != "")
         counts = words.groupBy(F.to_date(F.date_trunc("day", "arrived_at")).alias("day"), "word").agg(
             F.count("*").alias("count")
         )
         _write_batch(counts, batch_id, table)
-        _write_batch(batch.agg(F.max("arrived_at").alias("arrived_at")), batch_id, progress)
+        _write_batch(batch.agg(F.greatest(latest, F.max("arrived_at")).alias("arrived_at")), batch_id, progress)
 
     return _start(lines, handle, checkpoint, **trigger)
 
@@ -137,28 +138,35 @@ def start_project_views(lines: DataFrame, table: str, checkpoint: str, **trigger
 def start_question_usage(lines: DataFrame, table: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Answer rows of each game's first delivery, appended as event files arrive.
 
-    Redelivered events are dropped by ``gameId`` with the state store, however
-    late the copy arrives; files are expected in path order.  The state holds
-    one key per game ever seen, so deployments should use the RocksDB state
-    store provider, which keeps it on disk.
+    Files are expected in path order.  Within a micro-batch the first line of a game by
+    path, then line_no, counts; games of earlier batches are dropped, however late the
+    copy arrives.  ``<table>_games`` lists the games seen, per ``batch_id``, games
+    without answers included.  Both writes replace a replayed batch, and only earlier
+    batches are looked up, so a replay gives the same rows.
     """
-    events = gm.parse_events(lines).where("valid")
-    first = events.dropDuplicates(["gameId"])
-    usage = first.select(
-        "eventTimestamp", "gameId", F.explode("questions").alias("q")
-    ).select(
-        "eventTimestamp",
-        F.date_from_unix_date(F.floor(F.col("eventTimestamp") / 86_400_000).cast("int")).alias("eventDate"),
-        "gameId",
-        "q.questionId",
-        "q.answerCorrect",
-        "q.answerSpeed",
-    )
+    spark = lines.sparkSession
+    games = table + "_games"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, batch_id, table)
+        events = gm.parse_events(batch).where("valid")
+        first = first_by_key(events, ["gameId"], ["path", "line_no"], ["eventTimestamp", "questions"])
+        if batch_id:
+            seen = spark.read.schema("gameId string, batch_id bigint").parquet(games)
+            first = first.join(seen.where(F.col("batch_id") < batch_id), "gameId", "left_anti")
+        first = first.persist()
+        usage = first.select("eventTimestamp", "gameId", F.explode("questions").alias("q")).select(
+            "eventTimestamp",
+            utc_date_from_millis(F.col("eventTimestamp")).alias("eventDate"),
+            "gameId",
+            "q.questionId",
+            "q.answerCorrect",
+            "q.answerSpeed",
+        )
+        _write_batch(usage, batch_id, table)
+        _write_batch(first.select("gameId"), batch_id, games)
+        first.unpersist()
 
-    return _start(usage, handle, checkpoint, **trigger)
+    return _start(lines, handle, checkpoint, **trigger)
 
 
 def start_trip_enrichment(

@@ -293,10 +293,10 @@ def test_domain_record_chunks_keep_every_record(spark, data_root):
 
     tables_dir = tables(data_root, "0.01")
     whole = {r.domain: r.n_records for r in pv_plans.pageview_domain_records(spark, tables_dir).collect()}
-    chunked = pv_plans.pageview_domain_record_chunks(spark, tables_dir, 4)
+    chunked = pv_plans.pageview_domain_record_chunks(spark, tables_dir, 50)
     totals = {r.domain: r.n for r in chunked.groupBy("domain").agg(F.sum("n_records").alias("n")).collect()}
     assert totals == whole
-    assert chunked.agg(F.max("chunk")).first()[0] <= 3
+    assert chunked.agg(F.max("n_records")).first()[0] <= 50
 
 
 def test_generic_table_jobs(spark):
@@ -345,17 +345,16 @@ def test_heavy_hitter_pages_bounds(spark, data_root):
     _check_heavy_hitters(got, exact, sum(exact.values()), 0.001, 0.0005)
 
 
-def test_heavy_hitters_with_pruned_summaries(spark):
-    from lakeflows.operators.sketches import heavy_hitters
+def test_frequent_words_with_more_words_than_the_sketch_tracks(spark):
+    from lakeflows.operators.text import frequent_words
 
-    # Skewed keys made up for the test: a few heavy keys and a long tail, over many tasks.
-    rows = [("hot",)] * 3000 + [("warm",)] * 900 + [(f"tail{i}",) for i in range(6000)]
-    df = spark.createDataFrame(rows, "k string").repartition(7)
-    got = {r.k: r.estimate for r in heavy_hitters(df, ["k"], 0.1, counters=40).collect()}
-    exact = {"hot": 3000, "warm": 900}
-    exact.update({f"tail{i}": 1 for i in range(6000)})
-    _check_heavy_hitters(got, exact, 9900, 0.1, 0.1 / 4 + 1e-9)
-    assert "hot" in got and got["hot"] <= 3000
+    # Skewed words made up for the test: a few heavy ones and a long tail, over many tasks.
+    exact = {"hot": 3000, "warm": 900} | {f"tail{i}": 1 for i in range(6000)}
+    lines = [(word,) for word, n in exact.items() for _ in range(n)]
+    df = spark.createDataFrame(lines, "value string").repartition(7)
+    got = {r.word: r.count_estimate for r in frequent_words(df, 0.1).collect()}
+    _check_heavy_hitters(got, exact, 9900, 0.1, 0.1 / 4)
+    assert "hot" in got
 
 
 def test_fast_correct_answers_raise_triggers(spark):
@@ -402,7 +401,7 @@ def test_quality_summary_agrees_with_the_ingests(spark, data_root):
 
 
 def test_approx_distinct_is_exact_for_small_groups_and_close_for_large(spark):
-    from lakeflows.operators.sketches import approx_distinct
+    from lakeflows.operators.common import approx_distinct
 
     # Values made up for the test: one large group and many tiny ones.
     rows = [("big", f"v{i}") for i in range(20000)] + [(f"g{i}", f"v{j}") for i in range(300) for j in range(i % 7 + 1)]

@@ -59,11 +59,6 @@ def test_no_python_udfs(spark, data_root, query):
         assert node not in plan
 
 
-def test_heavy_hitters_summarize_each_task_in_python_only(spark, data_root):
-    plan = plan_text(text.approx_top_words(spark, tables(data_root, "0.001")))
-    assert "BatchEvalPython" not in plan
-
-
 def _physical(df) -> str:
     buf = io.StringIO()
     with redirect_stdout(buf):
