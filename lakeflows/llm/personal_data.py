@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeflows.llm.language_crf import forward_backward, pair_totals
+from lakeflows.llm.text_hashing import text_slices
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 BASE_KINDS = KINDS[:4]
@@ -305,6 +306,13 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[str, int,
     return found
 
 
+def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about a megabyte of text, so that workers stay small."""
+    for batch in batches:
+        for first, end, _, _ in text_slices(batch.column("text")):
+            yield batch.slice(first, end - first)
+
+
 def personal_data_spans(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Spans of personal data in every text.
 
@@ -319,7 +327,7 @@ def personal_data_spans(docs: DataFrame, tagger: Tagger) -> DataFrame:
     arrow = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("by_pattern", pa.bool_())]))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _sliced(batches):
             texts = [x or "" for x in batch.column("text").to_pylist()]
             rows = []
             for text, tagged in zip(texts, tagged_spans(texts, tagger)):
@@ -343,7 +351,7 @@ def mask_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _sliced(batches):
             texts = batch.column("text").to_pylist()
             for n, spans in enumerate(batch.column("personal_data").to_pylist()):
                 if spans:
