@@ -27,6 +27,7 @@ from lakeflows.sources import files_one_level_below
 DUMP_ROOT = "/lake/wikidumps"
 DUMP_SUFFIX = ".combined"
 PERIOD_PATTERN = "[0-9]{4}-[0-9]{2}"
+CALENDAR_MONTH = r"\A[0-9]{4}-(0[1-9]|1[0-2])\z"
 WIKI_SOURCE_PREFIX = "wiki-dump-"
 PAGEVIEW_COLUMNS = ("path", "line_no", "period", "domain", "project", "mobile", "name", "views", "size")
 
@@ -181,6 +182,34 @@ def top_pages_per_project(pv: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("project", "rank", "name", "views")
 
 
+def trending_pages(pv: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` pages of each period and project whose views grew most since the month before.
+
+    Only calendar months count, and only those whose month before has any row.  Every
+    monthly sum is dealt to its own month and to the next, so one aggregate compares both.
+    """
+    sums = pv.where(F.col("period").rlike(CALENDAR_MONTH)).groupBy("period", "project", "name").agg(F.sum("views").alias("n"))
+    following = F.date_format(F.add_months(F.to_date(F.concat("period", F.lit("-01"))), 1), "yyyy-MM").alias("period")
+    none = F.lit(None).cast("bigint")
+    dealt = F.inline(F.array(
+        F.struct("period", F.col("n").alias("views"), none.alias("before")),
+        F.struct(following, none.alias("views"), F.col("n").alias("before")),
+    ))
+    # calendar months of four-digit years: at most 120,000 rows
+    reported = F.broadcast(sums.select("period").distinct().select(following))
+    compared = (
+        sums.select("project", "name", dealt)
+        .groupBy("period", "project", "name")
+        .agg(F.sum("views").alias("views"), F.coalesce(F.sum("before"), F.lit(0)).alias("previous_views"))
+        .where("views is not null")
+        .join(reported, "period", "left_semi")
+        .withColumn("growth", F.col("views") - F.col("previous_views"))
+        .where("growth > 0")
+    )
+    ranked = top_k_per_group(compared, ["period", "project"], [F.desc("growth"), F.asc("name")], k)
+    return ranked.select("period", "project", "rank", "name", "views", "previous_views", "growth")
+
+
 def page_genre_views(items: DataFrame) -> DataFrame:
     return (
         items.select(F.get(F.col("genres"), 0).alias("genre"), "views", "title")

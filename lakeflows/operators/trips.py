@@ -12,7 +12,7 @@ table and are never shuffled for a station lookup.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeflows.functions import (
@@ -254,6 +254,30 @@ def station_daily_net_flow(trips: DataFrame) -> DataFrame:
     )
 
 
+def bike_relocations(trips: DataFrame) -> DataFrame:
+    """Trips that start at another terminal than the one where the bike's previous trip ended.
+
+    Trips of a bike are ordered by start, end and id; those with an unreadable date are
+    left out.  Where two trips overlap, ``next_seen`` lies before ``last_seen``.
+    """
+    dated = trips.select(
+        "id", "bike", "start_terminal", "end_terminal",
+        parse_trip_time(F.col("start_date")).alias("next_seen"),
+        parse_trip_time(F.col("end_date")).alias("ended"),
+    ).where(F.col("next_seen").isNotNull() & F.col("ended").isNotNull())
+    by_bike = Window.partitionBy("bike").orderBy("next_seen", "ended", "id")
+    previous = F.lag(F.struct("id", "end_terminal", "ended")).over(by_bike)
+    return dated.withColumn("previous", previous).where("previous.end_terminal <> start_terminal").select(
+        F.col("id").alias("trip_id"),
+        "bike",
+        F.col("previous.id").alias("previous_trip_id"),
+        F.col("previous.end_terminal").alias("from_terminal"),
+        F.col("start_terminal").alias("to_terminal"),
+        F.col("previous.ended").alias("last_seen"),
+        "next_seen",
+    )
+
+
 def trip_speeds(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Average speed in miles per hour of trips between two different known stations."""
     joined = _ends(trips, stations, ["lat", "lon"]).where(

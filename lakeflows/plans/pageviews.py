@@ -118,6 +118,12 @@ def top_pages_per_project(spark: SparkSession, tables_dir: str, k: int = 10) ->
     return pv.top_pages_per_project(_pageviews(spark, tables_dir), k)
 
 
+def trending_pages(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` pages of each project whose views grew most from one month to the next."""
+    start(spark)
+    return pv.trending_pages(_pageviews(spark, tables_dir), k)
+
+
 def page_genre_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Views, lines and distinct titles per page genre tag."""
     start(spark)
@@ -226,6 +232,24 @@ FROM (SELECT project, name, CAST(sum(views) AS BIGINT) AS views FROM valid GROUP
 QUALIFY rank <= 10
 """
 
+# The ten pages of each month and project that grew most since the month before.
+TRENDING_PAGES_SQL = _DUMP_LINES_CTE + """
+, sums AS (
+  SELECT CAST(found_period || '-01' AS DATE) AS month, project, name, CAST(sum(views) AS BIGINT) AS views
+  FROM valid WHERE regexp_full_match(found_period, '[0-9]{4}-(0[1-9]|1[0-2])') GROUP BY ALL
+), grown AS (
+  SELECT s.month, s.project, s.name, s.views, coalesce(b.views, 0) AS previous_views
+  FROM sums s LEFT JOIN sums b
+    ON b.project = s.project AND b.name = s.name AND b.month = s.month - INTERVAL 1 MONTH
+  WHERE s.month - INTERVAL 1 MONTH IN (SELECT month FROM sums)
+)
+SELECT strftime(month, '%Y-%m') AS period, project,
+       CAST(row_number() OVER (PARTITION BY month, project ORDER BY views - previous_views DESC, name) AS INTEGER) AS rank,
+       name, views, previous_views, views - previous_views AS growth
+FROM grown WHERE views > previous_views
+QUALIFY rank <= 10
+"""
+
 # Every file with its scan flag, period, lines and valid lines.
 DUMP_FILE_INVENTORY_SQL = """
 WITH split AS (

@@ -89,6 +89,12 @@ def hourly_trip_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tr.hourly_trip_profile(tr.unique_trips(_trips(spark, tables_dir)))
 
 
+def bike_relocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every time a bike was moved between terminals without a trip."""
+    start(spark)
+    return tr.bike_relocations(tr.unique_trips(_trips(spark, tables_dir)))
+
+
 def station_daily_net_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily departures, arrivals and net inflow per terminal, for rebalancing."""
     start(spark)
@@ -261,6 +267,22 @@ SELECT day, terminal, sum(dep) AS departures, sum(arr) AS arrivals, sum(arr) - s
 FROM moves GROUP BY day, terminal
 """
 
+# Trips that start elsewhere than the bike's previous trip ended.
+BIKE_RELOCATIONS_SQL = _TRIPS_AND_STATIONS_CTE + """
+, dated AS (
+  SELECT *, try_strptime(start_date, '%m/%d/%Y %H:%M') AS st, try_strptime(end_date, '%m/%d/%Y %H:%M') AS et
+  FROM trips
+), ordered AS (
+  SELECT id, bike, start_terminal, st, lag(id) OVER w AS previous_id, lag(end_terminal) OVER w AS previous_end,
+         lag(et) OVER w AS previous_time
+  FROM dated WHERE st IS NOT NULL AND et IS NOT NULL
+  WINDOW w AS (PARTITION BY bike ORDER BY st, et, id)
+)
+SELECT id AS trip_id, bike, previous_id AS previous_trip_id, previous_end AS from_terminal,
+       start_terminal AS to_terminal, previous_time AS last_seen, st AS next_seen
+FROM ordered WHERE previous_end <> start_terminal
+"""
+
 # Speed of trips between two different known stations with a positive duration.
 TRIP_SPEEDS_SQL = _TRIPS_AND_STATIONS_CTE + """
 , pairs AS (

@@ -42,6 +42,8 @@ CASES = [
     (pageviews.movie_pageview_match, pageviews.MOVIE_PAGEVIEW_MATCH_SQL, ["pageview_lines", "movie_lines"]),
     (pageviews.movie_monthly_wiki_views, pageviews.MOVIE_MONTHLY_WIKI_VIEWS_SQL, ["pageview_lines", "movie_lines"]),
     (trips.station_daily_net_flow, trips.STATION_DAILY_NET_FLOW_SQL, ["trip_lines", "station_lines"]),
+    (trips.bike_relocations, trips.BIKE_RELOCATIONS_SQL, ["trip_lines", "station_lines"]),
+    (pageviews.trending_pages, pageviews.TRENDING_PAGES_SQL, ["pageview_lines"]),
     (trips.trip_speeds, trips.TRIP_SPEEDS_SQL, ["trip_lines", "station_lines"]),
     (pageviews.pageview_domain_records, pageviews.DOMAIN_RECORDS_SQL, ["pageview_lines"]),
     (games.player_sessions, games.PLAYER_SESSIONS_SQL, ["game_event_lines"]),
