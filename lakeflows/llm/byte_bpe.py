@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,9 +28,7 @@ from lakeflows.llm.text_hashing import text_slices
 #: Pieces the vocabulary was trained on: contractions, words, numbers and symbols with
 #: the space before them, and runs of white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pieces up to this length share their prefixes with others; longer ones keep their own list.
-SHARED_BYTES = 32
-#: Chunks, prefixes and token pairs remembered before an encoder starts afresh.
+#: Chunks and token pairs remembered before an encoder starts afresh.
 MAX_REMEMBERED = 400_000
 #: Ids decoded at a time.
 DECODED_IDS = 500_000
@@ -42,8 +41,12 @@ class PrefixEncoder:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
+        # finds all tokens that end at each byte; Latin-1 has one character for each byte
+        self._tokens_ending = ahocorasick.Automaton()
+        for token, rank in ranks.items():
+            self._tokens_ending.add_word(token.decode("latin-1"), (rank, len(token)))
+        self._tokens_ending.make_automaton()
         self._pairs: dict[tuple[int, int], bool] = {}
-        self._last: dict[bytes, int] = {}
         self._reachable: dict[int, bool] = {}
 
     @classmethod
@@ -56,14 +59,17 @@ class PrefixEncoder:
 
     def _merged(self, data: bytes) -> list[bytes]:
         """Merge neighbours of lowest rank until none can be merged: the definition of BPE."""
+        rank_of, none = self.ranks.get, len(self.ranks)
         parts = [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            ranked = [self.ranks.get(a + b, len(self.ranks)) for a, b in zip(parts, parts[1:])]
-            rank = min(ranked)
-            if rank == len(self.ranks):
-                break
+        ranked = [rank_of(a + b, none) for a, b in zip(parts, parts[1:])]
+        while ranked and (rank := min(ranked)) < none:
             at = ranked.index(rank)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del ranked[at]
+            if at:
+                ranked[at - 1] = rank_of(parts[at - 1] + parts[at], none)
+            if at < len(ranked):
+                ranked[at] = rank_of(parts[at] + parts[at + 1], none)
         return parts
 
     def compatible(self, left: int, right: int) -> bool:
@@ -97,8 +103,25 @@ class PrefixEncoder:
     def prefix_tokens(self, data: bytes) -> list[int]:
         """The last token of every prefix of ``data``, from one byte on."""
         last: list[int] = []
-        for end in range(1, len(data) + 1):
-            last.append(self._token_at(data, end, lambda n: last[n - 1]))
+        pairs, reachable = self._pairs.get, self._reachable.get
+        done = 0
+        for at, (token, length) in self._tokens_ending.iter(data.decode("latin-1")):
+            if at < done:
+                continue  # the one token for this prefix is found
+            if length > at:
+                fits = reachable(token)
+                if fits is None:
+                    fits = self.reachable(token)
+            else:
+                before = last[at - length]
+                fits = pairs((before, token))
+                if fits is None:
+                    fits = self.compatible(before, token)
+            if fits:
+                last.append(token)
+                done += 1
+        if done < len(data):
+            raise ValueError("the vocabulary lacks single bytes")
         return last
 
     def replaced(self, data: bytes, last: list[int], start: int, end: int, new: bytes) -> tuple[bytes, list[int]]:
@@ -131,39 +154,10 @@ class PrefixEncoder:
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
-        if len(piece) > SHARED_BYTES:
-            return self.tokens_of(piece, self.prefix_tokens(piece))
-        last, rank_of, pairs = self._last, self.ranks.get, self._pairs
-        known = len(piece)
-        while known and piece[:known] not in last:
-            known -= 1
-        for end in range(known + 1, len(piece) + 1):
-            prefix = piece[:end]
-            # as in _token_at, with the remembered pairs at hand
-            for start in range(end):
-                token = rank_of(prefix[start:])
-                if token is None:
-                    continue
-                if start:
-                    before = last[piece[:start]]
-                    fits = pairs.get((before, token))
-                    if fits is None:
-                        fits = self.compatible(before, token)
-                else:
-                    fits = self.reachable(token)
-                if fits:
-                    last[prefix] = token
-                    break
-        out = []
-        while piece:
-            out.append(last[piece])
-            piece = piece[: -len(self.tokens[out[-1]])]
-        return out[::-1]
+        return self.tokens_of(piece, self.prefix_tokens(piece))
 
     def encode_chunks(self, chunks: list[str]) -> list[list[int]]:
         """Token ids of each text, its matches of the split pattern encoded one by one."""
-        if len(self._last) > MAX_REMEMBERED:
-            self._last.clear()
         if len(self._pairs) > MAX_REMEMBERED:
             self._pairs.clear()
         split = regex.compile(SPLIT_PATTERN).findall
