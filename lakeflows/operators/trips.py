@@ -12,6 +12,8 @@ table and are never shuffled for a station lookup.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from lakeflows.functions import (
     trip_distance_miles,
     utc_date_of_timestamp,
 )
-from lakeflows.operators.common import first_by_key, last_by_key, top_k
+from lakeflows.operators.common import first_by_key, last_by_key, top_k, top_k_per_group
 
 TRIP_HEADER = (
     "Trip ID,Duration,Start Date,Start Station,Start Terminal,End Date,End Station,"
@@ -35,6 +37,8 @@ TRIP_COLUMNS = (
     "id", "duration", "start_date", "start_station", "start_terminal", "end_date",
     "end_station", "end_terminal", "bike", "subscriber_type", "zip_code",
 )
+#: Lower bound of the earth's radius in the trip distance formula.
+SMALLEST_RADIUS_MILES = 3950.0
 STATION_COLUMNS = ("id", "name", "lat", "lon", "docks", "landmark", "install_date")
 
 
@@ -96,10 +100,9 @@ def parse_trips(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return trips, rejects
 
 
-def unique_trips(trips: DataFrame) -> DataFrame:
-    """One row per trip id: the first line by path, then line_no."""
-    values = [c for c in TRIP_COLUMNS if c != "id"]
-    return first_by_key(trips, ["id"], ["path", "line_no"], values).select(*TRIP_COLUMNS)
+def unique_trips(trips: DataFrame, columns: Sequence[str] = TRIP_COLUMNS[1:]) -> DataFrame:
+    """``id`` and ``columns`` of each trip's first line by path, then line_no; only these are shuffled."""
+    return first_by_key(trips, ["id"], ["path", "line_no"], columns)
 
 
 def classify_station_lines(lines: DataFrame) -> DataFrame:
@@ -149,6 +152,32 @@ def upsert_stations(stations: DataFrame, existing: DataFrame | None = None) -> D
     return last_by_key(rows, ["id"], ["path", "line_no"], values + ["path", "line_no"])
 
 
+def nearest_stations(stations: DataFrame, k: int = 5, within_miles: float = 1.0) -> DataFrame:
+    """The ``k`` nearest other stations of each station, at most ``within_miles`` away.
+
+    Stations are placed in cubes on the unit sphere whose side is no shorter than that
+    distance, so only stations of neighbouring cubes are compared, also at the date line.
+    Equal distances are ranked by id.  A station with no other one near has no rows.
+    """
+    side = within_miles / SMALLEST_RADIUS_MILES
+    lat, lon = F.radians("lat"), F.radians("lon")
+    point = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
+    cube = [F.floor(c / side) for c in point]
+    placed = stations.select("id", "lat", "lon", *[c.alias(f"c{i}") for i, c in enumerate(cube)])
+    around = placed
+    for i in range(3):
+        around = around.withColumn(f"c{i}", F.explode(F.array(*[F.col(f"c{i}") + step for step in (-1, 0, 1)])))
+    other = placed.withColumnsRenamed({"id": "near_id", "lat": "near_lat", "lon": "near_lon"})
+    distance = trip_distance_miles(F.col("lat"), F.col("lon"), F.col("near_lat"), F.col("near_lon"))
+    near = (
+        around.join(other, ["c0", "c1", "c2"])
+        .where("id <> near_id")
+        .select("id", "near_id", distance.alias("distance"))
+        .where(F.col("distance") <= within_miles)
+    )
+    return top_k_per_group(near, ["id"], [F.asc("distance"), F.asc("near_id")], k).select("id", "rank", "near_id", "distance")
+
+
 def _ends(trips: DataFrame, stations: DataFrame, fields: list[str]) -> DataFrame:
     """Trips with ``start_*`` and ``end_*`` station fields looked up (left joins)."""
     start = stations.select(

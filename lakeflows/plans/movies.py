@@ -9,7 +9,7 @@ from lakeflows.operators import movies as mv
 from lakeflows.operators import ratings as rt
 from lakeflows.plans.common import lines, start, table
 from lakeflows.session import new_output_dir
-from lakeflows.sinks import write_parquet
+from lakeflows.sinks import merge_stored, write_parquet
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,9 +84,11 @@ def movie_items_with_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def movie_catalog_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The movie table keyed by id, each id holding its last catalogue line."""
+    """The stored movie table keyed by id, each id holding its last catalogue line."""
     start(spark)
-    return _catalogue(spark, tables_dir)
+    movies = mv.catalogue_movies(_parsed(spark, tables_dir))
+    folder = new_output_dir(spark, "movie_catalogue")
+    return merge_stored(spark, folder, lambda existing: mv.upsert_catalogue(movies, existing))
 
 
 def movie_year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,9 +164,11 @@ def rating_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ratings_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each user's current rating of each movie; rows with a null key are set aside."""
+    """The stored table of each user's current rating of each movie; rows with a null key are set aside."""
     start(spark)
-    latest, _ = rt.latest_ratings(_ratings(spark, tables_dir))
+    ratings = _ratings(spark, tables_dir)
+    folder = new_output_dir(spark, "latest_ratings")
+    latest = merge_stored(spark, folder, lambda existing: rt.latest_ratings(ratings, existing)[0])
     return latest.select("userid", "movieid", "rating", "rated_at")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakeflows.operators import trips as tr
 from lakeflows.plans.common import lines, start
 from lakeflows.session import broadcast_if_small, new_output_dir
-from lakeflows.sinks import write_tuple_lines
+from lakeflows.sinks import merge_stored, write_tuple_lines
 
 # Largest station list that is broadcast to trip joins; a bike network has
 # at most a few thousand docking stations.
@@ -20,6 +20,10 @@ def _trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips
 
 
+def _unique_trips(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    return tr.unique_trips(_trips(spark, tables_dir), columns)
+
+
 def _stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     valid, _ = tr.parse_stations(lines(spark, tables_dir, "station_lines"))
     return tr.upsert_stations(valid).select(*tr.STATION_COLUMNS)
@@ -50,9 +54,33 @@ def station_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The station table keyed by id, each station holding its latest listing."""
+    """The stored station table keyed by id, each station holding its latest listing."""
+    start(spark)
+    folder = new_output_dir(spark, "stations")
+    return merge_station_lines(spark, lines(spark, tables_dir, "station_lines"), folder).select(*tr.STATION_COLUMNS)
+
+
+def merge_station_lines(spark: SparkSession, station_lines: DataFrame, folder: str) -> DataFrame:
+    """Merge station files into the table at ``folder/table``; returns the merged table.
+
+    Lines that do not parse go to ``folder/rejects``, in place of earlier ones of the same
+    files.  Merging the same files again changes neither table.
+    """
+    valid, rejects = tr.parse_stations(station_lines)
+
+    def replace_files(existing: DataFrame | None) -> DataFrame:
+        if existing is None:
+            return rejects
+        return existing.join(station_lines.select("path").distinct(), "path", "left_anti").unionByName(rejects)
+
+    merge_stored(spark, f"{folder}/rejects", replace_files)
+    return merge_stored(spark, f"{folder}/table", lambda existing: tr.upsert_stations(valid, existing))
+
+
+def nearest_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other stations within a mile of each station, where riders find a free dock."""
     start(spark)
-    return _stations(spark, tables_dir)
+    return tr.nearest_stations(_stations(spark, tables_dir))
 
 
 def trip_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,49 +102,57 @@ def trip_distance_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def station_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Departures, arrivals and round trips per terminal, with the station name if known."""
     start(spark)
-    return tr.station_activity(tr.unique_trips(_trips(spark, tables_dir)), _stations(spark, tables_dir))
+    trips = _unique_trips(spark, tables_dir, "start_terminal", "end_terminal")
+    return tr.station_activity(trips, _stations(spark, tables_dir))
 
 
 def top_routes(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most travelled start-to-end terminal pairs with trip counts and durations."""
     start(spark)
-    return tr.top_routes(tr.unique_trips(_trips(spark, tables_dir)), k)
+    trips = _unique_trips(spark, tables_dir, "start_terminal", "end_terminal", "duration")
+    return tr.top_routes(trips, k)
 
 
 def hourly_trip_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips and mean duration by weekday and hour of start, per subscriber type."""
     start(spark)
-    return tr.hourly_trip_profile(tr.unique_trips(_trips(spark, tables_dir)))
+    trips = _unique_trips(spark, tables_dir, "start_date", "duration", "subscriber_type")
+    return tr.hourly_trip_profile(trips)
 
 
 def bike_relocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every time a bike was moved between terminals without a trip."""
     start(spark)
-    return tr.bike_relocations(tr.unique_trips(_trips(spark, tables_dir)))
+    trips = _unique_trips(spark, tables_dir, "bike", "start_terminal", "end_terminal", "start_date", "end_date")
+    return tr.bike_relocations(trips)
 
 
 def station_daily_net_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily departures, arrivals and net inflow per terminal, for rebalancing."""
     start(spark)
-    return tr.station_daily_net_flow(tr.unique_trips(_trips(spark, tables_dir)))
+    trips = _unique_trips(spark, tables_dir, "start_terminal", "end_terminal", "start_date", "end_date")
+    return tr.station_daily_net_flow(trips)
 
 
 def trip_speeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average speed of each trip between two different known stations."""
     start(spark)
-    return tr.trip_speeds(tr.unique_trips(_trips(spark, tables_dir)), _station_dim(spark, tables_dir))
+    trips = _unique_trips(spark, tables_dir, "start_terminal", "end_terminal", "duration")
+    return tr.trip_speeds(trips, _station_dim(spark, tables_dir))
 
 
 def trip_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate duration quartiles and 95th percentile per start terminal."""
     start(spark)
-    return tr.trip_duration_quantiles(tr.unique_trips(_trips(spark, tables_dir)))
+    trips = _unique_trips(spark, tables_dir, "start_terminal", "duration")
+    return tr.trip_duration_quantiles(trips)
 
 
 def unknown_terminal_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips referring to terminals missing from the station list, per missing terminal."""
     start(spark)
-    return tr.unknown_terminal_trips(tr.unique_trips(_trips(spark, tables_dir)), _station_dim(spark, tables_dir))
+    trips = _unique_trips(spark, tables_dir, "start_terminal", "end_terminal")
+    return tr.unknown_terminal_trips(trips, _station_dim(spark, tables_dir))
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names) for checking the jobs.
@@ -297,3 +333,18 @@ TRIP_SPEEDS_SQL = _TRIPS_AND_STATIONS_CTE + """
 )
 SELECT id, start_terminal, end_terminal, distance, duration, distance / (duration / 3600.0) AS mph FROM d
 """
+
+# The five nearest other stations within a mile of each station.
+NEAREST_STATIONS_SQL = _TRIPS_AND_STATIONS_CTE + """
+, pairs AS (
+  SELECT s.id, o.id AS near_id, s.lat AS lat1,
+         pow(sin(radians(o.lat - s.lat) / 2), 2)
+           + cos(radians(s.lat)) * cos(radians(o.lat)) * pow(sin(radians(o.lon - s.lon) / 2), 2) AS a
+  FROM stations s JOIN stations o ON s.id <> o.id
+), near AS (
+  SELECT id, near_id, (3963 - 13 * sin(lat1)) * 2 * atan2(sqrt(a), sqrt(1 - a)) AS distance FROM pairs
+)
+SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY distance, near_id) AS INTEGER) AS rank, near_id, distance
+FROM near WHERE distance <= 1.0
+QUALIFY rank <= 5
+"""

@@ -7,6 +7,7 @@ from lakeflows.sinks.files import (
     write_tuple_lines,
 )
 from lakeflows.sinks.search_index import bulk_lines, write_bulk_files, write_to_index
+from lakeflows.sinks.versions import merge_stored, read_stored
 
 __all__ = [
     "write_csv",
@@ -16,4 +17,6 @@ __all__ = [
     "bulk_lines",
     "write_bulk_files",
     "write_to_index",
+    "merge_stored",
+    "read_stored",
 ]

@@ -61,6 +61,7 @@ CASES = [
     (trips.trip_ingest, trips.TRIP_INGEST_SQL, ["trip_lines", "station_lines"]),
     (trips.station_upsert, trips.STATION_UPSERT_SQL, ["trip_lines", "station_lines"]),
     (trips.trip_distances, trips.TRIP_DISTANCES_SQL, ["trip_lines", "station_lines"]),
+    (trips.nearest_stations, trips.NEAREST_STATIONS_SQL, ["trip_lines", "station_lines"]),
     (trips.station_activity, trips.STATION_ACTIVITY_SQL, ["trip_lines", "station_lines"]),
     (trips.top_routes, trips.TOP_ROUTES_SQL, ["trip_lines", "station_lines"]),
     (trips.hourly_trip_profile, trips.HOURLY_TRIP_PROFILE_SQL, ["trip_lines", "station_lines"]),
