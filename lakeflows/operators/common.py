@@ -55,6 +55,23 @@ def top_k_per_group(
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= k)
 
 
+def join_hot_keys(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner", parts: int = 32
+) -> DataFrame:
+    """Join ``rows`` to a much smaller ``lookup`` on ``key`` with the rows of each key in ``parts`` shuffle groups.
+
+    Rows of a key are spread by a hash of ``spread_by`` and the lookup is copied to every
+    group.  Spark still broadcasts a lookup that turns out small.  ``how`` is ``inner`` or ``left``.
+    """
+    part = F.pmod(F.xxhash64(*spread_by), F.lit(parts))
+    copies = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
+    return (
+        rows.withColumn("_part", part)
+        .join(lookup.withColumn("_part", copies), [key, "_part"], how)
+        .drop("_part")
+    )
+
+
 def count_where(condition: Column) -> Column:
     """Number of rows where ``condition`` is true, as a 64-bit count."""
     return F.count(F.when(condition, F.lit(1)))

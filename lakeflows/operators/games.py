@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeflows.functions import legacy_week_year_date, utc_date_from_millis, week_year
-from lakeflows.operators.common import count_where, first_by_key
+from lakeflows.operators.common import count_where, first_by_key, join_hot_keys
 from lakeflows.sources.json_lines import is_json_object, parse_json_lines
 
 EVENT_FIELDS = (
@@ -288,7 +288,7 @@ def answer_speed_anomalies(
         F.percentile_approx("answerSpeed", 0.5, accuracy).alias("median_speed")
     )
     limit = F.least(F.lit(floor_seconds), F.col("median_speed") * F.lit(fast_share))
-    scored = ans.join(medians, "questionId").withColumn(
+    scored = join_hot_keys(ans, medians, "questionId", ["gameId"]).withColumn(
         "fast", F.col("answerCorrect") & (F.col("answerSpeed") < limit)
     )
     games = scored.groupBy("gameId", "playerId", "gameType", "event_time").agg(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeflows.functions import utc_date_of_timestamp
-from lakeflows.operators.common import approx_distinct, last_by_key, top_k_per_group
+from lakeflows.operators.common import approx_distinct, join_hot_keys, last_by_key, top_k_per_group
 
 # Valid ratings: 0.5 to 5.0 in steps of one half.
 VALID_RATINGS = (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
@@ -85,7 +85,7 @@ def genre_rating_stats(ratings: DataFrame, genres: DataFrame) -> DataFrame:
     )
     movie_raters = rated.where(F.col("userid").isNotNull()).select("movieid", "userid").distinct()
     raters = (
-        movie_raters.join(genres, movie_raters.movieid == genres.movie_id)
+        join_hot_keys(movie_raters, genres.withColumnRenamed("movie_id", "movieid"), "movieid", ["userid"])
         .groupBy("genre")
         .agg(F.count_distinct("userid").alias("raters"))
     )
@@ -135,7 +135,7 @@ def monthly_genre_ratings(ratings: DataFrame, genres: DataFrame) -> DataFrame:
         rated.where(F.col("userid").isNotNull()).select("month", "movieid", "userid").distinct()
     )
     raters = (
-        movie_raters.join(genres, movie_raters.movieid == genres.movie_id)
+        join_hot_keys(movie_raters, genres.withColumnRenamed("movie_id", "movieid"), "movieid", ["userid"])
         .groupBy("month", "genre")
         .agg(F.count_distinct("userid").alias("raters"))
     )
@@ -196,12 +196,12 @@ def rating_problems(ratings: DataFrame, catalogue_ids: DataFrame) -> DataFrame:
     """
     cols = ["userid", "movieid", "rating", "rated_at"]
     groups = ratings.groupBy(*cols).agg(F.count("*").alias("copies"))
-    known = catalogue_ids.select(F.col("movie_id").cast("bigint").alias("known_id")).distinct()
-    checked = groups.join(known, groups.movieid == known.known_id, "left")
+    known = catalogue_ids.select(F.col("movie_id").cast("bigint").alias("movieid")).distinct()
+    checked = join_hot_keys(groups, known.withColumn("known", F.lit(True)), "movieid", ["userid", "rated_at"], "left")
     flags = [
         (F.col("userid").isNull(), "null_user"),
         (F.col("movieid").isNull(), "null_movie"),
-        (F.col("movieid").isNotNull() & F.col("known_id").isNull(), "unknown_movie"),
+        (F.col("movieid").isNotNull() & F.col("known").isNull(), "unknown_movie"),
         (F.col("rating").isNull(), "null_rating"),
         (F.col("rating").isNotNull() & ~F.col("rating").isin(*VALID_RATINGS), "bad_rating"),
         (F.col("rated_at").isNull(), "null_time"),

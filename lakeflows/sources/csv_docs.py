@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeflows.operators.common import join_hot_keys
+
 # Reader options for the lake's CSV dialect.
 CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
@@ -73,7 +75,7 @@ def csv_documents(lines: DataFrame, width: int | None = None) -> DataFrame:
         "header_line",
         _without_trailing_nulls(fields("_header")).alias("names"),
     )
-    data = lines.join(headers, "path").where(F.col("line_no") != F.col("header_line"))
+    data = join_hot_keys(lines, headers, "path", ["line_no"]).where(F.col("line_no") != F.col("header_line"))
     return parsed(data, "value", "_row").select(
         "path", "line_no", "value", "names", F.slice(fields("_row"), 1, F.size("names")).alias("cells")
     )
