@@ -37,8 +37,8 @@ TRIP_COLUMNS = (
     "id", "duration", "start_date", "start_station", "start_terminal", "end_date",
     "end_station", "end_terminal", "bike", "subscriber_type", "zip_code",
 )
-#: Lower bound of the earth's radius in the trip distance formula.
-SMALLEST_RADIUS_MILES = 3950.0
+#: How often the cubes that stations are placed in are halved; the smallest have sides of about 12 metres.
+CUBE_HALVINGS = 20
 STATION_COLUMNS = ("id", "name", "lat", "lon", "docks", "landmark", "install_date")
 
 
@@ -152,29 +152,30 @@ def upsert_stations(stations: DataFrame, existing: DataFrame | None = None) -> D
     return last_by_key(rows, ["id"], ["path", "line_no"], values + ["path", "line_no"])
 
 
-def nearest_stations(stations: DataFrame, k: int = 5, within_miles: float = 1.0) -> DataFrame:
-    """The ``k`` nearest other stations of each station, at most ``within_miles`` away.
+def nearest_stations(stations: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` nearest other stations of each station, however far away, or all others if they are fewer.
 
-    Stations are placed in cubes on the unit sphere whose side is no shorter than that
-    distance, so only stations of neighbouring cubes are compared, also at the date line.
-    Equal distances are ranked by id.  A station with no other one near has no rows.
+    Stations lie on the unit sphere, in cubes of side 2 that are halved again and again.
+    If the cube of a station holds ``k`` others, its nearest ones are no farther than the
+    cube's diagonal, so it is compared only with stations in and next to its cube of twice
+    that side, also at the date line.  The largest cubes all touch, so a remote station is
+    compared with every other one.  Equal distances are ranked by id.
     """
-    side = within_miles / SMALLEST_RADIUS_MILES
     lat, lon = F.radians("lat"), F.radians("lon")
     point = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
-    cube = [F.floor(c / side) for c in point]
-    placed = stations.select("id", "lat", "lon", *[c.alias(f"c{i}") for i, c in enumerate(cube)])
-    around = placed
+    halved = F.explode(F.sequence(F.lit(0), F.lit(CUBE_HALVINGS))).alias("halved")
+    placed = stations.select("id", "lat", "lon", halved).select(
+        "*", *[F.floor(c * F.pow(F.lit(2.0), F.col("halved") - 1)).alias(f"c{i}") for i, c in enumerate(point)]
+    )
+    cube = ["halved", "c0", "c1", "c2"]
+    full = placed.groupBy(*cube).count().where(F.col("count") > k)
+    smallest = placed.join(full, cube, "left_semi").groupBy("id").agg(F.max("halved").alias("smallest"))
+    around = placed.join(smallest, "id", "left").where(F.col("halved") == F.greatest(F.coalesce("smallest", F.lit(0)) - 1, F.lit(0)))
     for i in range(3):
         around = around.withColumn(f"c{i}", F.explode(F.array(*[F.col(f"c{i}") + step for step in (-1, 0, 1)])))
     other = placed.withColumnsRenamed({"id": "near_id", "lat": "near_lat", "lon": "near_lon"})
     distance = trip_distance_miles(F.col("lat"), F.col("lon"), F.col("near_lat"), F.col("near_lon"))
-    near = (
-        around.join(other, ["c0", "c1", "c2"])
-        .where("id <> near_id")
-        .select("id", "near_id", distance.alias("distance"))
-        .where(F.col("distance") <= within_miles)
-    )
+    near = around.join(other, cube).where("id <> near_id").select("id", "near_id", distance.alias("distance"))
     return top_k_per_group(near, ["id"], [F.asc("distance"), F.asc("near_id")], k).select("id", "rank", "near_id", "distance")
 
 

@@ -78,7 +78,7 @@ def merge_station_lines(spark: SparkSession, station_lines: DataFrame, folder: s
 
 
 def nearest_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The five nearest other stations within a mile of each station, where riders find a free dock."""
+    """The five nearest other stations of each station, where riders find a free dock."""
     start(spark)
     return tr.nearest_stations(_stations(spark, tables_dir))
 
@@ -334,7 +334,7 @@ TRIP_SPEEDS_SQL = _TRIPS_AND_STATIONS_CTE + """
 SELECT id, start_terminal, end_terminal, distance, duration, distance / (duration / 3600.0) AS mph FROM d
 """
 
-# The five nearest other stations within a mile of each station.
+# The five nearest other stations of each station.
 NEAREST_STATIONS_SQL = _TRIPS_AND_STATIONS_CTE + """
 , pairs AS (
   SELECT s.id, o.id AS near_id, s.lat AS lat1,
@@ -345,6 +345,6 @@ NEAREST_STATIONS_SQL = _TRIPS_AND_STATIONS_CTE + """
   SELECT id, near_id, (3963 - 13 * sin(lat1)) * 2 * atan2(sqrt(a), sqrt(1 - a)) AS distance FROM pairs
 )
 SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY distance, near_id) AS INTEGER) AS rank, near_id, distance
-FROM near WHERE distance <= 1.0
+FROM near
 QUALIFY rank <= 5
 """

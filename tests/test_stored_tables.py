@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
+from pyspark.sql import functions as F
+
+from lakeflows.functions import trip_distance_miles
 from lakeflows.operators import trips as tr
 from lakeflows.plans import trips
 from lakeflows.sinks import merge_stored, read_stored
@@ -50,7 +54,23 @@ def test_nearest_stations_across_the_date_line_and_at_a_pole(spark):
     # Places made up for the test: two at the date line, two at the pole, one alone.
     rows = [(1, 10.0, 179.999), (2, 10.0, -179.999), (3, 89.999, 0.0), (4, 89.999, 180.0), (5, 0.0, 0.0)]
     found = tr.nearest_stations(spark.createDataFrame(rows, "id int, lat double, lon double")).collect()
-    assert sorted((row.id, row.near_id, row["rank"]) for row in found) == [(1, 2, 1), (2, 1, 1), (3, 4, 1), (4, 3, 1)]
+    first = {row.id: row.near_id for row in found if row["rank"] == 1}
+    assert {i: first[i] for i in (1, 2, 3, 4)} == {1: 2, 2: 1, 3: 4, 4: 3}
+    assert sorted((row.id, row["rank"]) for row in found) == [(i, rank) for i in range(1, 6) for rank in range(1, 5)]
+
+
+def test_nearest_stations_are_found_however_far_away(spark):
+    # Places made up for the test: two towns, three stations at one spot, and some anywhere on earth.
+    rng = random.Random(2)
+    towns = [(lat + rng.gauss(0, 0.02), lon + rng.gauss(0, 0.02)) for lat, lon in ((37.8, -122.4), (-17.0, 179.99)) for _ in range(40)]
+    places = towns + [(51.5, 0.0)] * 3 + [(rng.uniform(-90, 90), rng.uniform(-180, 180)) for _ in range(30)]
+    stations = spark.createDataFrame([(i, *place) for i, place in enumerate(places)], "id int, lat double, lon double").cache()
+    pairs = stations.crossJoin(stations.toDF("near_id", "near_lat", "near_lon")).where("id <> near_id")
+    expected: dict[int, list[tuple[float, int]]] = {}
+    for row in pairs.select("id", trip_distance_miles(*map(F.col, ("lat", "lon", "near_lat", "near_lon"))).alias("d"), "near_id").collect():
+        expected.setdefault(row.id, []).append((row.d, row.near_id))
+    found = {(row.id, row["rank"]): (row.distance, row.near_id) for row in tr.nearest_stations(stations).collect()}
+    assert found == {(i, n + 1): near for i, all_near in expected.items() for n, near in enumerate(sorted(all_near)[:5])}
 
 
 def test_trip_reports_shuffle_only_their_columns(spark, data_root):
