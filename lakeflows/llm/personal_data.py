@@ -1,9 +1,9 @@
 """Find personal data by fixed patterns and by a character-level tagger.
 
 The patterns find e-mail and IP addresses, card numbers and international phone
-numbers, each with its own check.  The tagger is a bidirectional LSTM with CRF
-transitions; it adds what has no fixed form: access secrets, and phone numbers written
-without a country code.  All these values hold a digit or an ``@``, so only text near
+numbers, each with its own check; numbers that stand side by side are told apart.  The
+tagger is a bidirectional LSTM with CRF transitions; it finds all these kinds, and what has
+no fixed form: access secrets, and phone numbers written without a country code.  All these values hold a digit or an ``@``, so only text near
 one is tagged.  It is cut into overlapping windows, and each character takes its tag
 from the window in whose middle it lies, so that a value is found whole.
 """
@@ -40,6 +40,15 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _LOCAL_PHONE = re.compile(r"\(?[0-9]{2,4}\)?[\x20.-][0-9]{2,4}(?:[\x20.-][0-9]{2,4})+")
+# The same kinds as they stand alone, for values that the patterns above match together with a neighbour.
+_ALONE = (
+    ("ip", re.compile(r"(?<![0-9])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9])")),
+    ("card", re.compile(r"(?<![0-9])[0-9]{16,19}(?![0-9])")),
+    ("card", re.compile(r"(?<![0-9])(?:[0-9]{4}[\x20-]){3}[0-9]{4}(?![0-9])")),
+    ("card", re.compile(r"(?<![0-9])(?:[0-9]{4}[\x20-]){4}[0-9]{1,3}(?![0-9])")),
+)
+_GROUP = re.compile(r"[0-9]+")
+_ADDRESS = re.compile(r"[^\s@]+@[^\s@.]+(?:\.[^\s@.]+)+")
 _SECRET_TAIL = re.compile(r"[A-Za-z0-9_+/-]*")
 _SECRET = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9_+/=-]{16,}")
 
@@ -66,6 +75,9 @@ def _is_phone(text: str) -> bool:
     return 8 <= len(_digits(text)) <= 15
 
 
+_CHECKS = {"ip": (_IP, _is_ip), "card": (_CARD, _is_card), "phone": (_PHONE, _is_phone)}
+
+
 def base_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all pattern matches that pass their check, by kind, then start."""
     if not _MARK.search(text):
@@ -81,11 +93,45 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
         if start < at:
             end = host.end()
             found.append(("email", start, end))
-    for kind, pattern, valid in (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)):
+    for kind, (pattern, valid) in _CHECKS.items():
         found += [(kind, m.start(), m.end()) for m in pattern.finditer(text) if valid(m[0])]
     return found
 
 
+def neighbour_spans(text: str, base: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """(kind, start, end) of numbers that :func:`base_spans` misses beside another number.
+
+    A pattern matches two cards, or a phone number and an IP address, as one value, which
+    then fails its check.  Here each is looked for alone, outside the spans of ``base``.
+    """
+    found: list[tuple[str, int, int]] = []
+    if not _MARK.search(text):
+        return found
+    taken = bytearray(len(text))
+    for _, start, end in base:
+        taken[start:end] = b"\1" * (end - start)
+
+    def take(kind: str, start: int, end: int) -> bool:
+        if any(taken[start:end]) or not _CHECKS[kind][1](text[start:end]):
+            return False
+        taken[start:end] = b"\1" * (end - start)
+        found.append((kind, start, end))
+        return True
+
+    for kind, pattern in _ALONE:
+        match = pattern.search(text)
+        while match:
+            match = pattern.search(text, match.end() if take(kind, *match.span()) else match.start() + 1)
+    for match in _PHONE.finditer(text):
+        # the number ends before the next value, or else with the group that brings it to ten digits
+        start = match.start()
+        stop = taken.find(1, start, match.end())
+        groups = [g.end() for g in _GROUP.finditer(text, start, match.end() if stop < 0 else stop)]
+        if groups and not take("phone", start, groups[-1]):
+            take("phone", start, next((end for end in groups if len(_digits(text[start:end])) >= 10), start))
+    return found
+
+
 def _char_codes(text: str) -> np.ndarray:
     points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     return np.where(points < 128, points, np.where(points < 0x2000, 128, 129)).astype(np.int64)
@@ -271,7 +317,11 @@ def _valid(kind: str, value: str) -> bool:
     """Whether a tagged value has the form of its kind."""
     if kind == "secret":
         return _SECRET.fullmatch(value) is not None
-    return kind == "phone" and _LOCAL_PHONE.fullmatch(value) is not None and _is_phone(value)
+    if kind == "email":
+        return _ADDRESS.fullmatch(value) is not None
+    pattern, valid = _CHECKS[kind]
+    fits = pattern.fullmatch(value) or (kind == "phone" and _LOCAL_PHONE.fullmatch(value))
+    return bool(fits) and valid(value)
 
 
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[str, int, int]]]:
@@ -296,6 +346,13 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[str, int,
                 value = text[start:end].strip(" \n\"'.,;:=")
                 start = text.index(value, start)
                 end = start + len(value)
+                if kind in _CHECKS:
+                    # a number goes on to its last digit, and a phone number starts with its +
+                    while start and text[start - 1] in "0123456789":
+                        start -= 1
+                    while end < len(text) and text[end] in "0123456789":
+                        end += 1
+                    start -= kind == "phone" and text[start - 1 : start] == "+"
                 if kind == "secret":
                     # a secret goes on to the end of its word
                     while start and _SECRET_TAIL.match(text[start - 1])[0]:
@@ -318,8 +375,9 @@ def personal_data_spans(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     ``docs`` needs ``text``; all its columns stay, and one named ``personal_data`` is
     replaced.  ``personal_data`` lists ``kind``, ``start``, ``end`` (code points, end
-    exclusive) and ``by_pattern``, in the order of :data:`KINDS`, then by start.  A tagged
-    span that touches one found by a pattern is left out.  A null text has none.
+    exclusive) and ``by_pattern``, in the order of :data:`KINDS`, then by start.
+    ``by_pattern`` marks the spans of :func:`base_spans`.  A tagged span that touches one of
+    these or of :func:`neighbour_spans` is left out.  A null text has none.
     """
     docs = docs.drop("personal_data")
     kind = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
@@ -332,7 +390,9 @@ def personal_data_spans(docs: DataFrame, tagger: Tagger) -> DataFrame:
             rows = []
             for text, tagged in zip(texts, tagged_spans(texts, tagger)):
                 base = base_spans(text)
-                extra = [x for x in tagged if all(x[2] <= start or end <= x[1] for _, start, end in base)]
+                extra = neighbour_spans(text, base)
+                fixed = base + extra
+                extra += [x for x in tagged if all(x[2] <= start or end <= x[1] for _, start, end in fixed)]
                 spans = [(*x, True) for x in base] + [(*x, False) for x in extra]
                 spans.sort(key=lambda x: (KINDS.index(x[0]), x[1]))
                 rows.append([dict(zip(("kind", "start", "end", "by_pattern"), x)) for x in spans])

@@ -308,6 +308,33 @@ def test_pattern_matches_equal_plain_regular_expressions():
         assert personal_data.base_spans(text) == plain_pattern_matches(text)
 
 
+def test_numbers_side_by_side_are_all_masked(spark):
+    # All numbers are made up for the test.
+    tagger = personal_data.train_tagger([prose(random.Random(6), 200)], steps=1)
+    texts = {
+        "call +1 (826) 555-4081 190.137.223.204 now": "call <phone> <ip> now",
+        "pay 4111111111111111 5500000000000004 now": "pay <card> <card> now",
+        "pay 4111 1111 1111 1111 5500 0000 0000 0004 now": "pay <card> <card> now",
+        "pay 2353820953013748 4111111111111111 now": "pay 2353820953013748 <card> now",
+        "call +1 (826) 555-4081 4111111111111111 now": "call <phone> <card> now",
+        "call +44 826 555 4081 2353820953013748 now": "call <phone> 2353820953013748 now",
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = personal_data.mask_personal_data(rows, tagger).collect()
+    assert [r.text for r in sorted(masked, key=lambda r: r.doc_id)] == list(texts.values())
+
+
+@pytest.mark.parametrize("kind, value", [("email", "zoë@exämple.org"), ("ip", "10.20.30.40"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (826) 555-4081"), ("phone", "(826) 555-4081")])
+def test_tagged_values_of_every_kind_count(monkeypatch, kind, value):
+    # The values are made up for the test, and so are the tags: those of a tagger that finds them.
+    text = f"so {value} 1"
+    tags = np.zeros((1, personal_data.WINDOW), int)
+    tags[0, 3 : 3 + len(value)] = personal_data.KINDS.index(kind) + 1
+    tagger = personal_data.Tagger.new(np.random.default_rng(1))
+    monkeypatch.setattr(tagger, "tags", lambda codes: tags)
+    assert personal_data.tagged_spans([text], tagger) == [[(kind, 3, 3 + len(value))]]
+
+
 def test_tagger_finds_secrets_and_masks_them(spark, docs):
     rng = random.Random(5)
     tagger = personal_data.train_tagger([prose(rng, 200) for _ in range(50)])
