@@ -3,9 +3,9 @@
 The patterns find e-mail and IP addresses, card numbers and international phone
 numbers, each with its own check; numbers that stand side by side are told apart.  The
 tagger is a bidirectional LSTM with CRF transitions; it finds all these kinds, and what has
-no fixed form: access secrets, and phone numbers written without a country code.  All these values hold a digit or an ``@``, so only text near
-one is tagged.  It is cut into overlapping windows, and each character takes its tag
-from the window in whose middle it lies, so that a value is found whole.
+no fixed form: access secrets, and phone numbers written without a country code.  Whole
+texts are tagged, in overlapping windows; the characters next to a cut take their tags from
+the window that shows more of the text around them, so that a value is found whole.
 """
 
 from __future__ import annotations
@@ -26,9 +26,9 @@ from lakeflows.llm.text_hashing import text_slices
 KINDS = ("email", "ip", "card", "phone", "secret")
 BASE_KINDS = KINDS[:4]
 WINDOW = 96
-STRIDE = WINDOW // 2
-#: Text on both sides of a digit or @ that is tagged with it.
-MARGIN = 40
+#: Texts are tagged in windows of this length; the tags of EDGE characters next to a cut come from the other window.
+READ = 256
+EDGE = 24
 HIDDEN = 16
 #: One code for each ASCII character, one for other letters and one for all else.
 CODES = 130
@@ -49,8 +49,9 @@ _ALONE = (
 )
 _GROUP = re.compile(r"[0-9]+")
 _ADDRESS = re.compile(r"[^\s@]+@[^\s@.]+(?:\.[^\s@.]+)+")
-_SECRET_TAIL = re.compile(r"[A-Za-z0-9_+/-]*")
-_SECRET = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9_+/=-]{16,}")
+_SECRET_TAIL = re.compile(r"[A-Za-z0-9_+/!#$%&*@-]*")
+_SECRET = re.compile(r"[!-~]{4,}")
+_ASSIGNED = re.compile(r"[=:]\s{0,2}[\"']?\Z")
 
 
 def _digits(text: str) -> str:
@@ -210,17 +211,43 @@ class Tagger:
         return [to_inputs, to_recurrent, states.reshape(-1, 2 * HIDDEN).T @ flat, flat.sum(0), moves]
 
     def tags(self, codes: np.ndarray) -> np.ndarray:
-        """The most likely tags of each window (windows, steps), by Viterbi."""
-        scores = self.states(codes)[0] @ self.output + self.bias
-        best, back = scores[0], []
-        for step in scores[1:]:
-            ways = best[:, :, None] + self.transitions
-            back.append(ways.argmax(1))
-            best = ways.max(1) + step
-        tags = [best.argmax(1)]
-        for came in reversed(back):
-            tags.append(came[np.arange(len(came)), tags[-1]])
-        return np.stack(tags[::-1], 1)
+        """The most likely tags of each window (windows, steps), by Viterbi.
+
+        The states are those of :meth:`states`, in single precision and with one array per gate.
+        """
+        count, steps = codes.shape
+
+        def by_gate(weights: np.ndarray) -> np.ndarray:
+            parts = weights.reshape(2, -1, 4, HIDDEN).transpose(0, 2, 1, 3).astype(np.float32)
+            parts[:, :3] /= 2  # a logistic gate is (1 + tanh(x / 2)) / 2
+            return np.ascontiguousarray(parts)
+
+        inputs, recurrent = by_gate(self.inputs), by_gate(self.recurrent)
+        output, moves = self.output.astype(np.float32), self.transitions.astype(np.float32)
+        seen = np.ascontiguousarray(codes.T)
+        states = np.empty((2, steps, count, HIDDEN), np.float32)
+        h = c = np.zeros((2, count, HIDDEN), np.float32)
+        fed = np.empty((2, 4, count, HIDDEN), np.float32)
+        for t in range(steps):
+            np.matmul(h[:, None], recurrent, out=fed)
+            fed[0] += inputs[0].take(seen[t], 1)
+            fed[1] += inputs[1].take(seen[-1 - t], 1)
+            np.tanh(fed, out=fed)
+            gates = fed[:, :3]
+            gates *= 0.5
+            gates += 0.5
+            c = fed[:, 1] * c + fed[:, 0] * fed[:, 3]
+            h = fed[:, 2] * np.tanh(c)
+            states[0, t], states[1, -1 - t] = h
+        scores = states[0] @ output[:HIDDEN] + states[1] @ output[HIDDEN:] + self.bias.astype(np.float32)
+        best = np.ascontiguousarray(scores.transpose(0, 2, 1))
+        for t in range(1, steps):
+            best[t] += (best[t - 1][:, None] + moves[:, :, None]).max(0)
+        tags = np.empty((steps, count), np.int8)
+        tags[-1] = best[-1].argmax(0)
+        for t in range(steps - 1, 0, -1):
+            tags[t - 1] = (best[t - 1] + moves.take(tags[t], 1)).argmax(0)
+        return tags.T
 
 
 def made_up_example(rng: random.Random, text: str) -> tuple[str, list[int]]:
@@ -237,11 +264,17 @@ def made_up_example(rng: random.Random, text: str) -> tuple[str, list[int]]:
     def group(n: int) -> str:
         return some(digits, n, n)
 
-    pieces: list[tuple[str, str | None]] = []
+    pieces: list[tuple[str, str | None]] = [(" " * EDGE, None)]
     at = rng.randrange(max(1, len(text) - WINDOW))
-    while sum(len(x) for x, _ in pieces) < WINDOW:
-        length = rng.randint(5, 50)
-        pieces.append((text[at : at + length] + " ", None))
+    while sum(len(x) for x, _ in pieces) < WINDOW + EDGE:
+        length = rng.choice([rng.randint(5, 50), rng.randint(5, 50), WINDOW])
+        plain = text[at : at + length] + " "
+        form = rng.random()
+        if form < 0.15:
+            plain = plain.upper()
+        elif form < 0.25:
+            plain = (rng.choice(plain.split() or ["a"]) + rng.choice([" ", "! ", "!! ", "*** "])) * rng.randint(2, 9)
+        pieces.append((plain, None))
         at += length
         kind = rng.choice([*KINDS, "secret", "secret", "plain", "plain", "plain"])
         if kind == "email":
@@ -254,10 +287,21 @@ def made_up_example(rng: random.Random, text: str) -> tuple[str, list[int]]:
             value = rng.choice(["+1 ({}) {}-{}", "({}) {}-{}", "{}-{}-{}", "+44 {} {} {}", "{} {} {}"]).format(group(3), group(3), group(4))
         elif kind == "secret":
             name = rng.choice(["token", "api_key", "secret", "password", "key", "access_token"])
-            quote = rng.choice(['"', '"', "'", ""])
+            if rng.random() < 0.2:
+                pieces.append((rng.choice(["the ", "a ", ""]) + name + " ", None))
+                continue
+            if rng.random() < 0.25:
+                # a key in the middle of a sentence
+                pieces.append((some(rng.choice([small, small.upper(), small + small.upper()]) + digits, 18, 48), kind))
+                pieces.append((rng.choice([" ", ". ", ", ", "\n"]), None))
+                continue
+            quote = rng.choice(['"', "'", "", ""])
             pieces.append((rng.choice([name, name.upper()]) + rng.choice([" = ", "=", ": "]) + quote, None))
             letters = rng.choice(["abcdef", "ABCDEF", small, small + small.upper()])
-            pieces.append((some(letters + digits, 18, 48), kind))
+            # keys are long, passwords short; both may lack digits
+            characters = rng.choice([letters + digits, letters + digits, letters])
+            value = some(characters, 18, 48) if rng.random() < 0.6 else some(rng.choice([characters, small, small + digits + "!#$%&*"]), 6, 16)
+            pieces.append((value, kind))
             pieces.append((quote + " ", None))
             continue
         else:
@@ -267,11 +311,12 @@ def made_up_example(rng: random.Random, text: str) -> tuple[str, list[int]]:
         pieces.append((rng.choice([" ", ". ", ", ", "\n"]), None))
     whole = "".join(x for x, _ in pieces)
     tags = [KINDS.index(kind) + 1 if kind else 0 for x, kind in pieces for _ in x]
-    cut = rng.randrange(len(whole) - WINDOW + 1)
+    # a fifth of the windows show the beginning of a text
+    cut = 0 if rng.random() < 0.2 else rng.randrange(EDGE, len(whole) - WINDOW + 1)
     return whole[cut : cut + WINDOW], tags[cut : cut + WINDOW]
 
 
-def train_tagger(texts: list[str], steps: int = 300, batch: int = 48, seed: int = 3) -> Tagger:
+def train_tagger(texts: list[str], steps: int = 450, batch: int = 48, seed: int = 3) -> Tagger:
     """Fit the tagger on windows of ``texts`` into which labelled, made-up values are put."""
     rng, draw = np.random.default_rng(seed), random.Random(seed)
     texts = [t for t in texts if len(t) > WINDOW] or ["lorem ipsum dolor sit amet " * 8]
@@ -291,32 +336,13 @@ def train_tagger(texts: list[str], steps: int = 300, batch: int = 48, seed: int
     return tagger
 
 
-def _windows(text: str) -> Iterator[tuple[int, int, int]]:
-    """Overlapping windows near digits and @: start, and the part that takes its tags from the window."""
-    start = end = None
-    stretches = []
-    for mark in _MARK.finditer(text):
-        if end is None or mark.start() - MARGIN > end:
-            if end is not None:
-                stretches.append((start, end))
-            start = max(0, mark.start() - MARGIN)
-        end = min(len(text), mark.end() + MARGIN)
-    if end is not None:
-        stretches.append((start, end))
-    for start, end in stretches:
-        at = start
-        while True:
-            last = at + WINDOW >= end
-            yield at, at + (STRIDE // 2 if at > start else 0), end if last else at + STRIDE + STRIDE // 2
-            if last:
-                break
-            at += STRIDE
-
-
-def _valid(kind: str, value: str) -> bool:
-    """Whether a tagged value has the form of its kind."""
+def _valid(kind: str, value: str, before: str) -> bool:
+    """Whether a tagged value, after the characters ``before``, has the form of its kind."""
     if kind == "secret":
-        return _SECRET.fullmatch(value) is not None
+        # one repeated character is filler or a secret already masked;
+        # a digit, many capitals or an assignment tell a secret from a word
+        told = re.search("[0-9]|[A-Z]{16}", value) or _ASSIGNED.search(before)
+        return bool(told and _SECRET.fullmatch(value)) and len(set(value)) > 1
     if kind == "email":
         return _ADDRESS.fullmatch(value) is not None
     pattern, valid = _CHECKS[kind]
@@ -326,22 +352,28 @@ def _valid(kind: str, value: str) -> bool:
 
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[str, int, int]]]:
     """Spans that the tagger finds in each text and whose form fits their kind."""
-    places = [(n, *window) for n, text in enumerate(texts) for window in _windows(text)]
+    # blanks before a text stand for the characters that other windows begin with
+    codes = [_char_codes(" " * EDGE + text) for text in texts]
+    places = [(n, at) for n, text in enumerate(texts) if text for at in range(0, max(1, len(text) - EDGE), READ - 2 * EDGE)]
     found: list[list[tuple[str, int, int]]] = [[] for _ in texts]
-    runs: dict[int, list[tuple[int, np.ndarray]]] = {}
-    for cut in range(0, len(places), 2000):
-        part = places[cut : cut + 2000]
-        codes = np.stack([_char_codes(texts[n][at : at + WINDOW].ljust(WINDOW)) for n, at, _, _ in part])
-        for (n, at, first, end), tags in zip(part, tagger.tags(codes)):
-            runs.setdefault(n, []).append((first, tags[first - at : end - at]))
-    for n, pieces in runs.items():
+    all_tags = [np.zeros(len(text), np.int8) for text in texts]
+    for cut in range(0, len(places), 512):
+        part = places[cut : cut + 512]
+        windows = np.full((len(part), READ), ord(" "))
+        for window, (n, at) in zip(windows, part):
+            piece = codes[n][at : at + READ]
+            window[: len(piece)] = piece
+        for (n, at), tags in zip(part, tagger.tags(windows)):
+            # the next window tags this one's last characters anew
+            all_tags[n][at : at + READ - EDGE] = tags[EDGE : len(codes[n]) - at]
+    for n, tags in enumerate(all_tags):
+        if not tags.any():
+            continue
         text = texts[n]
-        at = np.concatenate([np.arange(first, first + len(tags)) for first, tags in pieces])
-        tags = np.concatenate([tags for _, tags in pieces])
-        change = np.flatnonzero((np.diff(tags) != 0) | (np.diff(at) != 1)) + 1
+        change = np.flatnonzero(np.diff(tags)) + 1
         for a, b in zip([0, *change], [*change, len(tags)]):
             if tags[a]:
-                kind, start, end = KINDS[tags[a] - 1], int(at[a]), int(at[b - 1]) + 1
+                kind, start, end = KINDS[tags[a] - 1], int(a), int(b)
                 # the outermost characters may belong to the text around
                 value = text[start:end].strip(" \n\"'.,;:=")
                 start = text.index(value, start)
@@ -358,7 +390,7 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[str, int,
                     while start and _SECRET_TAIL.match(text[start - 1])[0]:
                         start -= 1
                     end += len(_SECRET_TAIL.match(text, end)[0])
-                if _valid(kind, text[start:end]) and (kind, start, end) not in found[n][-1:]:
+                if _valid(kind, text[start:end], text[max(0, start - 4) : start]) and (kind, start, end) not in found[n][-1:]:
                     found[n].append((kind, start, end))
     return found
 

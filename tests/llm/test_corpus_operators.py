@@ -328,13 +328,41 @@ def test_numbers_side_by_side_are_all_masked(spark):
 def test_tagged_values_of_every_kind_count(monkeypatch, kind, value):
     # The values are made up for the test, and so are the tags: those of a tagger that finds them.
     text = f"so {value} 1"
-    tags = np.zeros((1, personal_data.WINDOW), int)
-    tags[0, 3 : 3 + len(value)] = personal_data.KINDS.index(kind) + 1
+    tags = np.zeros((1, personal_data.READ), int)
+    tags[0, personal_data.EDGE + 3 : personal_data.EDGE + 3 + len(value)] = personal_data.KINDS.index(kind) + 1
     tagger = personal_data.Tagger.new(np.random.default_rng(1))
     monkeypatch.setattr(tagger, "tags", lambda codes: tags)
     assert personal_data.tagged_spans([text], tagger) == [[(kind, 3, 3 + len(value))]]
 
 
+def test_tagger_finds_secrets_without_digits_and_short_ones():
+    rng = random.Random(8)
+    tagger = personal_data.train_tagger([prose(rng, 200) for _ in range(50)])
+    # The secrets are made up for the test.
+    secrets = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rng.choice([8, 12, 30]))) for _ in range(60)]
+    starts = [prose(rng, 60) + rng.choice([' password = "', ' token: "', ' API_KEY="']) for _ in secrets]
+    found = personal_data.tagged_spans([f'{a}{s}" {prose(rng, 60)}' for a, s in zip(starts, secrets)], tagger)
+    assert sum(("secret", len(a), len(a) + len(s)) in spans for a, s, spans in zip(starts, secrets, found)) >= 55
+    assert sum(len(spans) for spans in found) <= 65
+
+
+def test_tags_do_not_depend_on_precision_or_layout():
+    rng = np.random.default_rng(4)
+    tagger = personal_data.Tagger.new(rng)
+    tagger.transitions = rng.normal(0, 1, tagger.transitions.shape)
+    codes = rng.integers(32, 127, (20, 50))
+    scores = tagger.states(codes)[0] @ tagger.output + tagger.bias
+    best, back = scores[0], []
+    for step in scores[1:]:
+        ways = best[:, :, None] + tagger.transitions
+        back.append(ways.argmax(1))
+        best = ways.max(1) + step
+    tags = [best.argmax(1)]
+    for came in reversed(back):
+        tags.append(came[np.arange(len(came)), tags[-1]])
+    assert (tagger.tags(codes) == np.stack(tags[::-1], 1)).all()
+
+
 def test_tagger_finds_secrets_and_masks_them(spark, docs):
     rng = random.Random(5)
     tagger = personal_data.train_tagger([prose(rng, 200) for _ in range(50)])
