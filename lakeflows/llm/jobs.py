@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeflows.llm import byte_bpe, embedding_dedup, language_crf, minmax_dedup, personal_data, quality_outliers, repeated_windows, sharding, source_mixing, token_store
+from lakeflows.llm import byte_bpe, embedding_dedup, language_crf, minmax_dedup, personal_data, quality_outliers, repeated_windows, sharding, source_mixing, token_store, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -122,3 +122,12 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("personal_data")).alias("spans"),
     )
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of all documents, by a lexicon learned from labels of two thirds of them."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.learn_toxicity(*toxicity.sample_labelled(docs, _table(spark, tables_dir, "labels").where(~held_out)))
+    predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted, "terms")
