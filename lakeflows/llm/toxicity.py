@@ -124,14 +124,14 @@ def _log_likelihood(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.nd
     return np.where(toxic > share * both, found, 0)
 
 
-def _learn_terms(texts: list[list[str]], toxic: np.ndarray) -> dict[str, float]:
+def _learn_terms(texts: list[str], toxic: np.ndarray) -> dict[str, float]:
     """Terms that are much more frequent in toxic texts, none the start of another.
 
     The weight is the logarithm of how many times as frequent, as a share of the words.
     """
     numbers: dict[str, int] = {}
-    words = np.array([numbers.setdefault(word, len(numbers)) for text in texts for word in text], np.int64)
-    sizes = np.array([len(text) for text in texts])
+    coded = [np.array([numbers.setdefault(word, len(numbers)) for word in fold(text).split()], np.int32) for text in texts]
+    sizes, words = np.array([len(text) for text in coded]), np.concatenate(coded)
     owner = np.repeat(np.arange(len(texts)), sizes)
     pairs, counts = np.unique(owner * len(numbers) + words, return_counts=True)
     owner, words = np.divmod(pairs, len(numbers))
@@ -209,7 +209,7 @@ def learn_toxicity(texts: list[str], toxic: list[bool]) -> ToxicityModel:
     texts, toxic = list(labelled), np.array(list(labelled.values()), bool)
     if not toxic.any() or toxic.all():
         return ToxicityModel({})
-    terms = _learn_terms([fold(text).split() for text in texts], toxic)
+    terms = _learn_terms(texts, toxic)
     model = ToxicityModel(terms, _learn_exceptions(terms, texts, toxic))
     automaton = model.automaton()
     evidence = np.array([model.evidence(text, model.matches(text, automaton)) for text in texts])
