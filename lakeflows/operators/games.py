@@ -214,46 +214,49 @@ def week_year_dates(events: DataFrame) -> DataFrame:
     )
 
 
-def player_sessions(events: DataFrame, gap_minutes: int = 30, bucket: str = "hour") -> DataFrame:
-    """Play sessions: maximal runs of a player's games at most ``gap_minutes`` apart.
+def player_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Play sessions: maximal runs of a player's games at most ``gap_minutes`` apart."""
+    return joined_sessions(session_pieces(events, gap_minutes), gap_minutes)
 
-    Sessions are built in two steps so a very active player is never sorted in
-    one task: first inside ``(player, time bucket)`` partitions, then the
-    per-bucket sessions (a handful per bucket) are stitched across bucket edges.
+
+def session_pieces(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Games of each player added up by time slots of ``gap_minutes``.
+
+    Games within one slot always belong to one session, so very active players are
+    reduced by a partial aggregate.  Returns ``playerId, session_start, session_end,
+    games, answers``, which :func:`joined_sessions` makes sessions of.
     """
-    gap = gap_minutes * 60 * 1_000_000
-    timed = events.where(F.col("playerId").isNotNull()).select(
-        "playerId",
-        F.unix_micros("event_time").alias("t"),
-        "n_questions",
-        F.date_trunc(bucket, "event_time").alias("bucket"),
-    )
-    w1 = Window.partitionBy("playerId", "bucket").orderBy("t")
-    step1 = timed.withColumn(
-        "new", F.coalesce(F.col("t") - F.lag("t").over(w1) > gap, F.lit(True)).cast("int")
-    ).withColumn("sid", F.sum("new").over(w1.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    pieces = step1.groupBy("playerId", "bucket", "sid").agg(
-        F.min("t").alias("start"),
-        F.max("t").alias("end"),
-        F.count("*").alias("games"),
-        F.sum("n_questions").cast("bigint").alias("answers"),
+    slot = F.floor(F.unix_micros("event_time") / (gap_minutes * 60_000_000))
+    return (
+        events.where("playerId is not null")
+        .groupBy("playerId", slot.alias("slot"))
+        .agg(
+            F.min("event_time").alias("session_start"),
+            F.max("event_time").alias("session_end"),
+            F.count("*").alias("games"),
+            F.sum("n_questions").cast("bigint").alias("answers"),
+        )
+        .drop("slot")
     )
-    w2 = Window.partitionBy("playerId").orderBy("start")
-    step2 = pieces.withColumn(
-        "new", F.coalesce(F.col("start") - F.lag("end").over(w2) > gap, F.lit(True)).cast("int")
-    ).withColumn("session", F.sum("new").over(w2.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    sessions = step2.groupBy("playerId", "session").agg(
-        F.min("start").alias("start"),
-        F.max("end").alias("end"),
-        F.sum("games").cast("bigint").alias("games"),
-        F.sum("answers").cast("bigint").alias("answers"),
+
+
+def joined_sessions(pieces: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Join pieces of sessions, or whole ones, that overlap or lie at most ``gap_minutes`` apart."""
+    by_start = Window.partitionBy("playerId").orderBy("session_start", "session_end")
+    before = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.unix_micros("session_start") - F.unix_micros(before) > gap_minutes * 60_000_000
+    numbered = pieces.withColumn("opens", F.coalesce(apart, F.lit(True)).cast("int")).withColumn(
+        "session", F.sum("opens").over(by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    return sessions.select(
-        "playerId",
-        F.timestamp_micros("start").alias("session_start"),
-        F.timestamp_micros("end").alias("session_end"),
-        "games",
-        "answers",
+    return (
+        numbered.groupBy("playerId", "session")
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("games").cast("bigint").alias("games"),
+            F.sum("answers").cast("bigint").alias("answers"),
+        )
+        .drop("session")
     )
 
 

@@ -152,6 +152,35 @@ def upsert_stations(stations: DataFrame, existing: DataFrame | None = None) -> D
     return last_by_key(rows, ["id"], ["path", "line_no"], values + ["path", "line_no"])
 
 
+def merge_station_versions(stations: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """Every version of each station, from listings merged file by file in path order.
+
+    A file counts with its last line for a station, and opens a new version if any value
+    differs from the version in force.  Returns the station columns with ``version`` (from
+    1), ``from_path`` (the file that opened it) and ``to_path`` (the one that replaced it,
+    null while in force).  ``existing`` is an earlier result; files up to the one that
+    opened a station's current version are taken as merged, so a rerun changes nothing.
+    """
+    values = [c for c in STATION_COLUMNS if c != "id"]
+    listed = last_by_key(stations, ["id", "path"], ["line_no"], values).withColumn("known", F.lit(None).cast("int"))
+    if existing is not None:
+        current = existing.where("to_path is null")
+        newer = listed.join(current.select("id", "from_path"), "id", "left").where("from_path is null or path > from_path")
+        listed = newer.drop("from_path").unionByName(current.select("id", F.col("from_path").alias("path"), *values, F.col("version").alias("known")))
+    by_path = Window.partitionBy("id").orderBy("path")
+    now, before = F.struct(*values), F.lag(F.struct(*values)).over(by_path)
+    opened = listed.withColumn("opened", before.isNull() | ~now.eqNullSafe(before)).where("opened")
+    first = F.coalesce(F.first("known").over(by_path), F.lit(1))
+    versions = opened.select(
+        "id",
+        (first + F.row_number().over(by_path) - 1).cast("int").alias("version"),
+        *values,
+        F.col("path").alias("from_path"),
+        F.lead("path").over(by_path).alias("to_path"),
+    )
+    return versions if existing is None else existing.where("to_path is not null").unionByName(versions)
+
+
 def nearest_stations(stations: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` nearest other stations of each station, however far away, or all others if they are fewer.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeflows.operators import movies as mv
+from lakeflows.operators import recommendations as rec
 from lakeflows.operators import ratings as rt
 from lakeflows.plans.common import lines, start, table
 from lakeflows.session import new_output_dir
@@ -91,6 +92,25 @@ def movie_catalog_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_stored(spark, folder, lambda existing: mv.upsert_catalogue(movies, existing))
 
 
+def movie_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` catalogue movies each user has not rated and should like best.
+
+    Learned from all current ratings.  :func:`recommendation_error` tells how good the predictions are.
+    """
+    start(spark)
+    log = _ratings(spark, tables_dir)
+    ratings = rec.usable_ratings(rt.latest_ratings(log)[0])
+    catalogue = _catalogue(spark, tables_dir).select(F.col("movie_id").cast("long").alias("movieid"), "title")
+    found = rec.recommend_movies(rec.fit_rating_model(ratings), catalogue, log, k)
+    return found.join(catalogue, "movieid").select("userid", "rank", F.col("movieid").cast("int").alias("movie_id"), "title", "predicted_rating")
+
+
+def recommendation_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of predicted ratings on a held-out 30%, beside that of always predicting the mean."""
+    start(spark)
+    return rec.held_out_error(rec.usable_ratings(rt.latest_ratings(_ratings(spark, tables_dir))[0]))
+
+
 def movie_year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Movies per release year, and those that list genres."""
     start(spark)

@@ -77,6 +77,18 @@ def merge_station_lines(spark: SparkSession, station_lines: DataFrame, folder: s
     return merge_stored(spark, f"{folder}/table", lambda existing: tr.upsert_stations(valid, existing))
 
 
+def station_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored station table with every version of each station, to read past trips against."""
+    start(spark)
+    return merge_station_history(spark, lines(spark, tables_dir, "station_lines"), new_output_dir(spark, "station_history"))
+
+
+def merge_station_history(spark: SparkSession, station_lines: DataFrame, folder: str) -> DataFrame:
+    """Merge new station files into the stored versions at ``folder``; returns the merged table."""
+    valid, _ = tr.parse_stations(station_lines)
+    return merge_stored(spark, folder, lambda existing: tr.merge_station_versions(valid, existing))
+
+
 def nearest_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest other stations of each station, where riders find a free dock."""
     start(spark)
@@ -217,6 +229,23 @@ STATION_UPSERT_SQL = _TRIPS_AND_STATIONS_CTE + """
 SELECT id, name, lat, lon, docks, landmark, install_date FROM stations
 """
 
+# Every version of a station, by the file that opened it.
+STATION_HISTORY_SQL = _TRIPS_AND_STATIONS_CTE + """
+, listed AS (
+  SELECT * EXCLUDE (line_no), {'n': name, 'la': lat, 'lo': lon, 'd': docks, 'm': landmark, 'i': install_date} AS listing
+  FROM station_rows
+  QUALIFY row_number() OVER (PARTITION BY id, path ORDER BY line_no DESC) = 1
+), opened AS (
+  SELECT * FROM listed
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY path) = 1
+    OR listing IS DISTINCT FROM lag(listing) OVER (PARTITION BY id ORDER BY path)
+)
+SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY path) AS INTEGER) AS version,
+       name, lat, lon, docks, landmark, install_date,
+       path AS from_path, lead(path) OVER (PARTITION BY id ORDER BY path) AS to_path
+FROM opened
+"""
+
 # Distance of every valid trip line; unknown stations sit at (0, 0).
 TRIP_DISTANCES_SQL = _TRIPS_AND_STATIONS_CTE + """
 , ends AS (

@@ -16,7 +16,7 @@ from lakeflows.session import broadcast_if_small
 from lakeflows.sinks import write_partitions_replacing
 
 
-def _start(
+def start_batches(
     stream: DataFrame,
     handler,
     checkpoint: str,
@@ -29,7 +29,7 @@ def _start(
     return writer.foreachBatch(handler).start()
 
 
-def _write_batch(df: DataFrame, batch_id: int, table: str) -> None:
+def write_batch(df: DataFrame, batch_id: int, table: str) -> None:
     """Write one micro-batch's rows into its own ``batch_id`` partition, replacing a replay."""
     write_partitions_replacing(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), table, ["batch_id"])
 
@@ -42,9 +42,9 @@ def batch_word_counts(lines: DataFrame) -> DataFrame:
 def start_word_count(lines: DataFrame, table: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Count words within each micro-batch (nothing carried over) into ``table``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch_word_counts(batch), batch_id, table)
+        write_batch(batch_word_counts(batch), batch_id, table)
 
-    return _start(lines, handle, checkpoint, **trigger)
+    return start_batches(lines, handle, checkpoint, **trigger)
 
 
 def start_batch_top_words(lines: DataFrame, table: str, checkpoint: str, k: int = 10, **trigger) -> StreamingQuery:
@@ -52,9 +52,9 @@ def start_batch_top_words(lines: DataFrame, table: str, checkpoint: str, k: int
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts = batch_word_counts(batch)
         ranked = top_k_per_group(counts, ["path"], [F.desc("count"), F.asc("word")], k)
-        _write_batch(ranked.select("path", "rank", "word", "count"), batch_id, table)
+        write_batch(ranked.select("path", "rank", "word", "count"), batch_id, table)
 
-    return _start(lines, handle, checkpoint, **trigger)
+    return start_batches(lines, handle, checkpoint, **trigger)
 
 
 def start_cumulative_word_count(lines: DataFrame, table: str, checkpoint: str, **trigger) -> StreamingQuery:
@@ -62,9 +62,9 @@ def start_cumulative_word_count(lines: DataFrame, table: str, checkpoint: str, *
     totals = tx.tokens(lines).groupBy("word").agg(F.count("*").alias("total"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, batch_id, table)
+        write_batch(batch, batch_id, table)
 
-    return _start(totals, handle, checkpoint, output_mode="update", **trigger)
+    return start_batches(totals, handle, checkpoint, output_mode="update", **trigger)
 
 
 def start_daily_word_count(
@@ -101,10 +101,10 @@ def start_daily_word_count(
         counts = words.groupBy(F.to_date(F.date_trunc("day", "arrived_at")).alias("day"), "word").agg(
             F.count("*").alias("count")
         )
-        _write_batch(counts, batch_id, table)
-        _write_batch(batch.agg(F.greatest(latest, F.max("arrived_at")).alias("arrived_at")), batch_id, progress)
+        write_batch(counts, batch_id, table)
+        write_batch(batch.agg(F.greatest(latest, F.max("arrived_at")).alias("arrived_at")), batch_id, progress)
 
-    return _start(lines, handle, checkpoint, **trigger)
+    return start_batches(lines, handle, checkpoint, **trigger)
 
 
 def daily_totals(changes: DataFrame) -> DataFrame:
@@ -130,9 +130,9 @@ def start_project_views(lines: DataFrame, table: str, checkpoint: str, **trigger
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, batch_id, table)
+        write_batch(batch, batch_id, table)
 
-    return _start(totals, handle, checkpoint, output_mode="update", **trigger)
+    return start_batches(totals, handle, checkpoint, output_mode="update", **trigger)
 
 
 def start_question_usage(lines: DataFrame, table: str, checkpoint: str, **trigger) -> StreamingQuery:
@@ -162,11 +162,11 @@ def start_question_usage(lines: DataFrame, table: str, checkpoint: str, **trigge
             "q.answerCorrect",
             "q.answerSpeed",
         )
-        _write_batch(usage, batch_id, table)
-        _write_batch(first.select("gameId"), batch_id, games)
+        write_batch(usage, batch_id, table)
+        write_batch(first.select("gameId"), batch_id, games)
         first.unpersist()
 
-    return _start(lines, handle, checkpoint, **trigger)
+    return start_batches(lines, handle, checkpoint, **trigger)
 
 
 def start_trip_enrichment(
@@ -222,6 +222,6 @@ def start_socket_word_count(
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts = socket_word_counts(batch).withColumn("_batch", F.lit(0))
         ranked = top_k_per_group(counts, ["_batch"], [F.desc("count"), F.asc("word")], k).drop("_batch")
-        _write_batch(ranked.select("rank", "word", "count"), batch_id, table)
+        write_batch(ranked.select("rank", "word", "count"), batch_id, table)
 
-    return _start(lines, handle, checkpoint, available_now=False, interval=interval)
+    return start_batches(lines, handle, checkpoint, available_now=False, interval=interval)

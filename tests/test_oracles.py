@@ -60,6 +60,7 @@ CASES = [
     (games.question_usage_export, games.QUESTION_USAGE_EXPORT_SQL, ["game_event_lines"]),
     (trips.trip_ingest, trips.TRIP_INGEST_SQL, ["trip_lines", "station_lines"]),
     (trips.station_upsert, trips.STATION_UPSERT_SQL, ["trip_lines", "station_lines"]),
+    (trips.station_history, trips.STATION_HISTORY_SQL, ["trip_lines", "station_lines"]),
     (trips.trip_distances, trips.TRIP_DISTANCES_SQL, ["trip_lines", "station_lines"]),
     (trips.nearest_stations, trips.NEAREST_STATIONS_SQL, ["trip_lines", "station_lines"]),
     (trips.station_activity, trips.STATION_ACTIVITY_SQL, ["trip_lines", "station_lines"]),

@@ -41,6 +41,29 @@ def test_station_files_merge_into_the_stored_table(spark):
     assert len(corrected[0]) == 3 and len(corrected[1]) == 1
 
 
+def test_station_versions_merge_in_steps(spark):
+    # Station lines made up for the test; file c goes back to older values, and d changes nothing.
+    old, new = "1,Old,37.1,-122.1,10,City,1/1/2013", "1,New,37.1,-122.1,12,City,1/1/2014"
+    files = {
+        "a": [old, "2,Two,37.2,-122.2,10,City,1/1/2013"],
+        "b": [old, new],
+        "c": ["bad", old.replace("37.1,", "37.10,"), "3,Three,37.3,-122.3,9,City,1/1/2014"],
+        "d": [old],
+    }
+    rows = [(path, n, value) for path, values in files.items() for n, value in enumerate(values)]
+
+    def merge(folder, paths):
+        table = trips.merge_station_history(spark, spark.createDataFrame([r for r in rows if r[0] in paths], LINES), folder)
+        return sorted((row.id, row.version, row.name, row.from_path, row.to_path) for row in table.collect())
+
+    once, steps = fresh(), fresh()
+    want = [(1, 1, "Old", "a", "b"), (1, 2, "New", "b", "c"), (1, 3, "Old", "c", None), (2, 1, "Two", "a", None), (3, 1, "Three", "c", None)]
+    assert merge(once, "abcd") == sorted(want, key=str) == merge(once, "abcd")
+    for paths in ("a", "b", "b", "cd", "d"):
+        got = merge(steps, paths)
+    assert got == merge(once, "cd")
+
+
 def test_an_unfinished_version_is_not_read(spark):
     folder = fresh()
     merge_stored(spark, folder, lambda existing: spark.range(3))
