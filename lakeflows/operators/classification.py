@@ -9,8 +9,6 @@ position, so it does not depend on labels, features or partitioning.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorIndexer
@@ -18,8 +16,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
 MAX_CATEGORIES = 4
 
 
@@ -102,7 +98,6 @@ def fit_classifier(
     train = data.where(~held_out)
     test = data.where(held_out)
     model = Pipeline(stages=[labels, features, gbt, decode]).fit(train)
-    log.info("learned trees:\n%s", model.stages[2].toDebugString)
     return model, test
 
 

@@ -237,6 +237,17 @@ def heavy_hitter_pages(pv: DataFrame, share: float = 0.001) -> DataFrame:
     return pages.where(F.col("views_estimate") >= total * share)
 
 
+def film_pages(pv: DataFrame) -> DataFrame:
+    """Views of each title that has a film page, over all domains: ``page_slug, wiki_views``.
+
+    A film page's name ends in a bracket that ends in ``film)``; the slug is what comes before it.
+    """
+    name = F.lower("name")
+    slug = F.replace(F.regexp_extract(name, r"(?s)\A(.*)_\(", 1), F.lit("_"), F.lit("-"))
+    films = pv.where(name.contains("_(") & name.endswith("film)"))
+    return films.groupBy(slug.alias("page_slug")).agg(F.sum("views").cast("bigint").alias("wiki_views"))
+
+
 def film_page_views(catalogue_items: DataFrame, wiki_items: DataFrame) -> DataFrame:
     """Wiki ``[film]`` page items joined to catalogue items by slug.
 

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeflows.operators import classification as cl
-from lakeflows.plans.common import lines, start
+from lakeflows.plans.common import lines, start, store_report
+from lakeflows.session import new_output_dir
 from lakeflows.sources import parse_libsvm_lines
 
-log = logging.getLogger(__name__)
-
 
 def _samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_libsvm_lines(lines(spark, tables_dir, "training_lines"))
@@ -50,11 +47,13 @@ def train_classifier(spark: SparkSession, tables_dir: str, max_iter: int = 10, s
 
 
 def gbt_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predictions for the held-out samples; logs the test error and the learned trees."""
+    """Predictions for the held-out samples; the test error and the learned trees are stored as reports."""
     model, test = train_classifier(spark, tables_dir)
-    scored = cl.predictions(model, test)
-    error = cl.test_error(scored).first()
-    log.info("test rows %s, accuracy %s, test error %s", error.test_rows, error.accuracy, error.test_error)
+    folder = new_output_dir(spark, "gbt_predictions")
+    cl.predictions(model, test).write.parquet(folder)
+    scored = spark.read.parquet(folder)
+    store_report(spark, cl.test_error(scored), "gbt_classifier_job")
+    store_report(spark, cl.model_trees(spark, model), "gbt_trees")
     return scored
 
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StructType
 
 from lakeflows.operators import games as gm
 from lakeflows.plans.common import lines, start
 from lakeflows.session import new_output_dir
 from lakeflows.sinks import write_bulk_files, write_csv, write_parquet
-from lakeflows.sources.json_lines import is_json_object, parse_json_lines
+from lakeflows.sources.json_lines import infer_json_schema, is_json_object, parse_json_lines
 
 INGEST_SCHEMA = (
     "gameId string, playerId bigint, gameType string, score bigint, eventTimestamp bigint, "
@@ -144,10 +145,28 @@ QUESTION_USAGE_SCHEMA = (
 )
 
 
+def inferred_question_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of :func:`question_usage`, read with the nested schema that covers all events.
+
+    If the fields it needs are missing from some schema, or hold values of several kinds,
+    they are read with fixed types instead.
+    """
+    start(spark)
+    docs = parse_json_lines(lines(spark, tables_dir, "game_event_lines")).where(is_json_object(F.col("doc")))
+    schema = infer_json_schema(docs)
+    fields = {field.name: field.dataType for field in StructType.fromDDL(schema).fields}
+    answer = getattr(fields.get("questions"), "elementType", None)
+    plain = all(isinstance(fields.get(name), AtomicType) for name in ("eventTimestamp", "gameId"))
+    if not plain or not isinstance(answer, StructType) or not {"questionId", "answerCorrect", "answerSpeed"} <= set(answer.names):
+        return question_usage(spark, tables_dir)
+    docs.select(F.try_variant_get("doc", "$", schema).alias("event")).select("event.*").createOrReplaceTempView("game_events")
+    return spark.sql(QUESTION_USAGE_SQL)
+
+
 def question_usage_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Answer rows written as CSV files with a header into a new folder, read back from them."""
+    """Answer rows written as one CSV file with a header into a new folder, read back from it."""
     out = new_output_dir(spark, "question_usage")
-    write_csv(question_usage(spark, tables_dir), out, single_file=False)
+    write_csv(inferred_question_usage(spark, tables_dir), out)
     # Only an unquoted empty cell is null, and that needs a null value no text holds.
     reader = spark.read.schema(QUESTION_USAGE_SCHEMA).option("header", True).option("escape", '"')
     return reader.option("multiLine", True).option("nullValue", "\u0001").csv(out)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakeflows.operators import movies as mv
 from lakeflows.operators import recommendations as rec
 from lakeflows.operators import ratings as rt
-from lakeflows.plans.common import lines, start, table
+from lakeflows.plans.common import lines, start, store_rejects, store_report, table
 from lakeflows.session import new_output_dir
 from lakeflows.sinks import merge_stored, write_parquet
 
@@ -26,9 +26,14 @@ def _ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def movie_genre_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Catalogue lines listing each genre (headers and bad lines dropped)."""
+    """Catalogue lines listing each genre (headers and bad lines dropped).
+
+    The numbers of movie lines, distinct genres, headers and bad lines are stored as a report.
+    """
     start(spark)
-    return mv.genre_line_counts(mv.catalogue_movies(_parsed(spark, tables_dir)))
+    parsed = _parsed(spark, tables_dir)
+    store_report(spark, mv.catalogue_summary(parsed), "movie_genre_report")
+    return mv.genre_line_counts(mv.catalogue_movies(parsed))
 
 
 def movie_catalogue_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,9 +90,11 @@ def movie_items_with_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def movie_catalog_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored movie table keyed by id, each id holding its last catalogue line."""
+    """The stored movie table keyed by id, each id holding its last catalogue line; bad lines go to a quarantine folder."""
     start(spark)
-    movies = mv.catalogue_movies(_parsed(spark, tables_dir))
+    parsed = _parsed(spark, tables_dir)
+    movies = mv.catalogue_movies(parsed)
+    store_rejects(spark, mv.catalogue_rejects(parsed), "movie_catalog_upsert")
     folder = new_output_dir(spark, "movie_catalogue")
     return merge_stored(spark, folder, lambda existing: mv.upsert_catalogue(movies, existing))
 
@@ -95,12 +102,14 @@ def movie_catalog_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def movie_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` catalogue movies each user has not rated and should like best.
 
-    Learned from all current ratings.  :func:`recommendation_error` tells how good the predictions are.
+    Learned from all current ratings.  The error on a held-out 30%, beside that of
+    predicting the mean, is stored as a report.
     """
     start(spark)
     log = _ratings(spark, tables_dir)
     ratings = rec.usable_ratings(rt.latest_ratings(log)[0])
     catalogue = _catalogue(spark, tables_dir).select(F.col("movie_id").cast("long").alias("movieid"), "title")
+    store_report(spark, rec.held_out_error(ratings), "movie_recommendations")
     found = rec.recommend_movies(rec.fit_rating_model(ratings), catalogue, log, k)
     return found.join(catalogue, "movieid").select("userid", "rank", F.col("movieid").cast("int").alias("movie_id"), "title", "predicted_rating")
 
@@ -184,9 +193,10 @@ def rating_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ratings_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored table of each user's current rating of each movie; rows with a null key are set aside."""
+    """The stored table of each user's current rating of each movie; rows with a null key go to a quarantine folder."""
     start(spark)
     ratings = _ratings(spark, tables_dir)
+    store_rejects(spark, rt.latest_ratings(ratings)[1], "ratings_latest")
     folder = new_output_dir(spark, "latest_ratings")
     latest = merge_stored(spark, folder, lambda existing: rt.latest_ratings(ratings, existing)[0])
     return latest.select("userid", "movieid", "rating", "rated_at")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeflows.operators import movies as mv
 from lakeflows.operators import pageviews as pv
-from lakeflows.plans.common import lines, start
-from lakeflows.session import new_output_dir
+from lakeflows.operators.similarity import similar_texts
+from lakeflows.plans.common import lines, start, store_report
+from lakeflows.session import new_output_dir, shared_root
 from lakeflows.sinks import write_parquet, write_partitions_replacing
 
 PAGEVIEW_TABLE_SCHEMA = (
@@ -26,9 +27,18 @@ def _pageviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pageview_top_projects(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """The ``k`` projects with the most views over every monthly dump folder."""
+    """The ``k`` projects with the most views over every monthly dump folder.
+
+    The numbers of lines read and of invalid ones are counted in the same pass and stored as a report.
+    """
     start(spark)
-    return pv.top_projects(_pageviews(spark, tables_dir), k)
+    counts = Observation("dump lines")
+    invalid = F.count_if(F.col("reason").isNotNull()).alias("invalid_lines")
+    scanned = _parsed(spark, tables_dir).where("scanned").observe(counts, F.count("*").alias("lines"), invalid)
+    folder = new_output_dir(spark, "top_projects")
+    write_parquet(pv.top_projects(pv.pageviews(scanned), k), folder)
+    store_report(spark, spark.createDataFrame([counts.get]), "pageview_top_projects")
+    return spark.read.parquet(folder)
 
 
 def dump_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,10 +162,13 @@ def movie_items_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def _film_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _catalogue_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     movies = mv.catalogue_movies(mv.parse_catalogue(lines(spark, tables_dir, "movie_lines")))
-    catalogue = pv.latest_catalogue_items(mv.movie_items(movies, keep_position=True))
-    return pv.film_page_views(catalogue, pv.page_items(_pageviews(spark, tables_dir)))
+    return pv.latest_catalogue_items(mv.movie_items(movies, keep_position=True))
+
+
+def _film_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pv.film_page_views(_catalogue_items(spark, tables_dir), pv.page_items(_pageviews(spark, tables_dir)))
 
 
 def movie_pageview_match(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,6 +177,17 @@ def movie_pageview_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pv.movie_page_match(_film_matches(spark, tables_dir))
 
 
+def fuzzy_title_match(spark: SparkSession, tables_dir: str, percent: int = 70) -> DataFrame:
+    """Wiki film pages whose title shares ``percent`` of its letter triples with a catalogue movie's."""
+    start(spark)
+    shared_root(spark)
+    items = _catalogue_items(spark, tables_dir).select("id", "ftitle").checkpoint()
+    pages = pv.film_pages(_pageviews(spark, tables_dir)).checkpoint()
+    similar = similar_texts(items.select(F.col("ftitle").alias("text")), pages.select(F.col("page_slug").alias("text")), percent)
+    found = items.join(similar, F.col("ftitle") == F.col("left_text")).join(pages, F.col("right_text") == F.col("page_slug"))
+    return found.select("id", "ftitle", "page_slug", "similarity", "wiki_views")
+
+
 def movie_monthly_wiki_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wiki film-page views and distinct domains per catalogue movie and dump period."""
     start(spark)

@@ -24,17 +24,19 @@ def source_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     stations = tr.classify_station_lines(lines(spark, tables_dir, "station_lines"))
     trips = tr.classify_trip_lines(lines(spark, tables_dir, "trip_lines"))
     events = gm.parse_events(lines(spark, tables_dir, "game_event_lines"))
-    docs = qs.question_documents(lines(spark, tables_dir, "question_lines"))
-    _, rejects = qs.typed_questions(docs)
-    questions = docs.select("path", "line_no").join(
-        rejects.select("path", "line_no", F.lit(True).alias("rejected")), ["path", "line_no"], "left"
+    question_lines = lines(spark, tables_dir, "question_lines")
+    typed, _ = qs.typed_questions(qs.question_documents(question_lines))
+    question_row = (
+        question_lines.groupBy("path")
+        .agg(F.count("*").alias("n"))
+        .agg(
+            F.lit("question_lines").alias("source"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("lines"),
+            F.count("*").alias("headers"),
+            typed.agg(F.count("*")).scalar().alias("valid"),
+        )
+        .withColumn("rejected", F.col("lines") - F.col("headers") - F.col("valid"))
     )
-    question_row = questions.agg(
-        F.lit("question_lines").alias("source"),
-        (F.count("*") + F.count_distinct("path")).alias("lines"),
-        F.count_distinct("path").alias("headers"),
-        F.count_if(F.col("rejected").isNull()).alias("valid"),
-    ).withColumn("rejected", F.col("lines") - F.col("headers") - F.col("valid"))
     rows = [
         quality_row("movie_lines", movies, F.col("kind") == "header", F.col("kind") == "movie"),
         quality_row("pageview_lines", dumps, F.lit(False), F.col("reason").isNull()),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeflows.operators import questions as qs
-from lakeflows.plans.common import lines, start
+from lakeflows.plans.common import lines, start, store_rejects
 from lakeflows.session import new_output_dir
 from lakeflows.sinks import write_bulk_files
 
@@ -40,9 +40,10 @@ def question_fields_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def question_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed question rows; rows whose date or usage cannot be read are quarantined."""
+    """Typed question rows; rows whose date or usage cannot be read go to a quarantine folder."""
     start(spark)
-    table, _ = qs.typed_questions(_docs(spark, tables_dir))
+    table, rejects = qs.typed_questions(_docs(spark, tables_dir))
+    store_rejects(spark, rejects, "question_csv_ingest")
     return table
 
 

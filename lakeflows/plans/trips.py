@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeflows.operators import trips as tr
-from lakeflows.plans.common import lines, start
+from lakeflows.plans.common import lines, start, store_rejects
 from lakeflows.session import broadcast_if_small, new_output_dir
 from lakeflows.sinks import merge_stored, write_tuple_lines
 
@@ -34,9 +34,11 @@ def _station_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed trip records of every valid trip line (headers dropped, repeats kept)."""
+    """Typed trip records of every valid trip line (headers dropped, repeats kept); the rest go to a quarantine folder."""
     start(spark)
-    return _trips(spark, tables_dir)
+    trips, rejects = tr.parse_trips(lines(spark, tables_dir, "trip_lines"))
+    store_rejects(spark, rejects, "trip_ingest")
+    return trips
 
 
 def trip_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
