@@ -24,7 +24,8 @@ from lakeflows.llm.text_hashing import ASCII_LOWER, IS_SPACE, mixed, prefix_hash
 
 UNDETERMINED = "und"
 FEATURE_BITS = 17
-#: Words in one chain; a longer text is a row of chains.
+#: Words handled side by side with those of other texts; a longer text is a row of such chains, and
+#: messages pass from one to the next.
 CHAIN_WORDS = 64
 AFFIX_BYTES = 4
 
@@ -104,31 +105,31 @@ class LanguageModel:
         chain = np.repeat(first_chain, counts) + place // CHAIN_WORDS
         grid = np.zeros((CHAIN_WORDS, int(chains.sum()), len(self.languages)), np.float32)
         grid[place % CHAIN_WORDS, chain] = scores
-        filled = np.zeros(grid.shape[:2], bool)
-        filled[place % CHAIN_WORDS, chain] = True
-        return _posteriors(grid, filled, self.transitions.astype(np.float32))[place % CHAIN_WORDS, chain], before
+        lengths = np.bincount(chain, minlength=grid.shape[1])
+        return _posteriors(grid, lengths, chains, self.transitions.astype(np.float32))[place % CHAIN_WORDS, chain], before
 
 
-def _posteriors(scores: np.ndarray, filled: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Forward-backward over chains of different lengths, longest first so that ended ones drop out."""
-    lengths = filled.sum(0)
-    order = np.argsort(-lengths, kind="stable")
-    scores = scores[:, order]
-    active = filled[:, order].sum(1)
-    local = np.exp(scores - scores.max(2, keepdims=True))
+def _posteriors(scores: np.ndarray, lengths: np.ndarray, chains: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Forward-backward over whole texts, cut into chains that are handled side by side.
+
+    ``scores`` is (steps, chains, labels), ``lengths`` has the words of each chain and
+    ``chains`` the number of chains of each text.
+    """
+    order = np.argsort(-lengths, kind="stable")  # longest first, so that ended chains drop out
+    active = [int(np.searchsorted(-lengths[order], -t)) for t in range(len(scores))]
+    local = np.exp(scores - scores.max(2, keepdims=True))[:, order]
     move = np.exp(transitions)
-    forward = local
-    backward = np.ones_like(local)
+    entry, leave = _carried_messages(local, active, move, np.argsort(order), chains)
+    forward, backward = local.copy(), np.ones_like(local)
+    forward[0] = entry[order]
+    backward[lengths[order] - 1, np.arange(len(order))] = leave[order]
     for t in range(len(local) - 1, 0, -1):
         m = active[t]
-        if m:
-            step = (backward[t, :m] * local[t, :m]) @ move.T
-            backward[t - 1, :m] = step / step.sum(1, keepdims=True)
+        step = (backward[t, :m] * local[t, :m]) @ move.T
+        backward[t - 1, :m] = step / step.sum(1, keepdims=True)
     for t in range(1, len(local)):
         m = active[t]
-        if m:
-            step = ((forward[t - 1, :m] / forward[t - 1, :m].sum(1, keepdims=True)) @ move) * local[t, :m]
-            forward[t, :m] = step
+        forward[t, :m] = ((forward[t - 1, :m] / forward[t - 1, :m].sum(1, keepdims=True)) @ move) * local[t, :m]
     both = forward * backward
     both /= both.sum(2, keepdims=True)
     out = np.empty_like(both)
@@ -136,13 +137,46 @@ def _posteriors(scores: np.ndarray, filled: np.ndarray, transitions: np.ndarray)
     return out
 
 
+def _carried_messages(
+    local: np.ndarray, active: list[int], move: np.ndarray, place: np.ndarray, chains: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Forward message at the first word of each chain, and backward message at its last.
+
+    The chains of a text are linked through the product of each one's steps.  ``place``
+    tells where in ``local`` a chain lies.
+    """
+    count, labels = len(place), local.shape[2]
+    entry, leave = local[0][place], np.ones((count, labels), local.dtype)
+    if not len(chains) or chains.max() < 2:
+        return entry, leave
+    through = np.broadcast_to(np.eye(labels, dtype=local.dtype), (count, labels, labels)).copy()
+    for t in range(1, len(local)):
+        m = active[t]
+        step = (through[:m] @ move) * local[t, :m, None]
+        through[:m] = step / step.sum((1, 2), keepdims=True)
+    through, own = through[place], entry.copy()
+    first = np.cumsum(chains) - chains
+    for number in range(1, int(chains.max())):
+        at = first[chains > number] + number
+        step = (np.einsum("ci,cij->cj", entry[at - 1], through[at - 1]) @ move) * own[at]
+        entry[at] = step / step.sum(1, keepdims=True)
+    for number in range(int(chains.max()) - 1, 0, -1):
+        at = first[chains > number] + number
+        step = (np.einsum("cij,cj->ci", through[at], leave[at]) * own[at]) @ move.T
+        leave[at - 1] = step / step.sum(1, keepdims=True)
+    return entry, leave
+
+
 def train_language_model(texts: list[str], labels: list[str], epochs: int = 4, seed: int = 5) -> LanguageModel:
     """Fit the field on texts of one language each.
 
     Segments of about 12 words are drawn in random order and strung into chains, so
     most chains switch languages several times.  Weights follow the gradient of the
-    log-likelihood with a step size per weight.
+    log-likelihood with a step size per weight.  Without a text there is no language to
+    learn, and every text is undetermined.
     """
+    if not texts:
+        return LanguageModel([], np.zeros((1 << FEATURE_BITS, 0), np.float32), np.zeros((0, 0)))
     languages = sorted(set(labels))
     rng = np.random.default_rng(seed)
     data = pa.array(texts, pa.string())
@@ -209,7 +243,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns
     ``doc_id``, ``lang_pred``, ``score`` (its mean probability over the words, 0 to 1)
     and ``words``, a map from language to the number of words labelled so.  A null text,
-    or one without a letter, is ``und`` with score 0 and no words.
+    or one without a letter, is ``und`` with score 0 and no words; so is every text if the
+    model has learned no language.
     """
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,6 +278,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     names=["doc_id", "lang_pred", "score", "words"],
                 )
 
+    if not model.languages:
+        nothing = F.create_map().cast("map<string, long>")
+        return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), nothing.alias("words"))
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return docs.select("doc_id", "text", lettered.alias("lettered")).mapInArrow(
         label, "doc_id long, lang_pred string, score double, words map<string, long>"

@@ -457,8 +457,11 @@ def mask_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
             columns = [pa.array(texts, pa.string()) if i == place else c for i, c in enumerate(batch.columns)]
             yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
 
-    found = personal_data_spans(docs, tagger)
-    return found.mapInArrow(mask, found.schema).select(*[F.col(f"`{c}`") for c in docs.columns])
+    # a column that already has the name of the spans is put away until they are used
+    taken = {"personal_data": "_" + max(docs.columns, key=len)} if "personal_data" in docs.columns else {}
+    found = personal_data_spans(docs.withColumnsRenamed(taken), tagger)
+    masked = found.mapInArrow(mask, found.schema).drop("personal_data")
+    return masked.withColumnsRenamed({away: name for name, away in taken.items()})
 
 
 def sample_texts(docs: DataFrame, rows: int = 200) -> list[str]:

@@ -2,8 +2,8 @@
 
 Fixed rules reject texts that are too short or mostly repeated.  The others are held
 against the texts of their own language and source: the minimum covariance determinant
-gives the centre and the spread of the tightest three quarters of them, and texts far
-from the centre by Mahalanobis distance are rejected.  Everything is a DataFrame
+gives the centre and the spread of the tightest half of them, so up to half of a group
+may be junk, and texts far from the centre by Mahalanobis distance are rejected.  Everything is a DataFrame
 expression, so no step leaves the JVM.
 """
 
@@ -32,10 +32,12 @@ GRANTED_SPREAD = {
     "duplicate_line_share": 0.15,
     "repeat_word_share": 0.15,
 }
-SUBSET_SHARE = 0.75
-#: The covariance of the inner 75% of a normal distribution in five dimensions, times this, is the whole one's.
-SUBSET_CORRECTION = 1.412
-CONCENTRATION_STEPS = 3
+SUBSET_SHARE = 0.5
+#: The covariance of the inner half of a normal distribution in five dimensions, times this, is the whole one's.
+SUBSET_CORRECTION = 1.914
+MAX_CONCENTRATION_STEPS = 10
+#: Squared distance within which 97.5% of such a distribution lie, and the correction for them.
+INNER_SQUARED_DISTANCE, INNER_CORRECTION = 12.83, 1.056
 #: The chi-square distribution with five degrees of freedom exceeds this once in a million.
 MAX_SQUARED_DISTANCE = 35.9
 MAX_BROADCAST_GROUPS = 100_000
@@ -121,7 +123,7 @@ def _vector() -> dict[str, Column]:
 NAMES = list(GRANTED_SPREAD)
 
 
-def _moments(rows: DataFrame) -> DataFrame:
+def _moments(rows: DataFrame, correction: float) -> DataFrame:
     """Centre of each group and the Cholesky factor of its covariance, one row per group."""
     pairs = [(i, j) for i in range(len(NAMES)) for j in range(i + 1)]
     out = rows.groupBy("stratum").agg(
@@ -129,7 +131,7 @@ def _moments(rows: DataFrame) -> DataFrame:
         *[F.covar_pop(NAMES[i], NAMES[j]).alias(f"cov_{i}_{j}") for i, j in pairs],
     )
     for i, j in pairs:
-        spread = F.col(f"cov_{i}_{j}") * SUBSET_CORRECTION
+        spread = F.col(f"cov_{i}_{j}") * correction
         if i == j:
             spread += GRANTED_SPREAD[NAMES[i]] ** 2
         for k in range(j):
@@ -154,22 +156,31 @@ def _with_distance(rows: DataFrame, moments: DataFrame) -> DataFrame:
 def covariance_determinant_estimates(rows: DataFrame) -> DataFrame:
     """Minimum-covariance-determinant estimates for each ``stratum`` of vectors.
 
-    Starts from the medians, then repeats: measure all distances, keep the nearest
-    three quarters, and take their mean and covariance.  Each step lowers the
-    determinant.  Groups of any size take the same steps; the granted spread rules
-    where a group has few rows or no spread of its own.
+    Starts from the medians, then repeats until no determinant falls any more: measure
+    all distances, keep the nearest half, and take their mean and covariance.  The last
+    step takes them over all rows that lie near by this measure, which uses more of the
+    clean ones.  Groups of any size take the same steps; the granted spread rules where a
+    group has few rows or no spread of its own.
     """
     medians = rows.groupBy("stratum").agg(*[F.percentile_approx(c, 0.5, 1000).alias(f"centre_{i}") for i, c in enumerate(NAMES)])
     roots = {
         f"root_{i}_{j}": F.lit(GRANTED_SPREAD[c] if i == j else 0.0) for i, c in enumerate(NAMES) for j in range(i + 1)
     }
     moments = medians.withColumns(roots).checkpoint()
-    for _ in range(CONCENTRATION_STEPS):
+    size = sum((F.log(f"root_{i}_{i}") for i in range(len(NAMES))), F.lit(0.0))
+    for step in range(MAX_CONCENTRATION_STEPS):
         measured = _with_distance(rows, moments)
         limits = measured.groupBy("stratum").agg(F.percentile_approx("squared_distance", SUBSET_SHARE, 1000).alias("limit"))
         nearest = measured.join(broadcast_if_small(limits, MAX_BROADCAST_GROUPS), "stratum").where("squared_distance <= limit")
-        moments = _moments(nearest).checkpoint()
-    return moments
+        before, moments = moments, _moments(nearest, SUBSET_CORRECTION).checkpoint()
+        sizes = before.select("stratum", size.alias("before")).join(moments.select("stratum", size.alias("after")), "stratum")
+        # the first step leaves the starting values, which are no estimate
+        if step and sizes.where("after < before - 0.01").isEmpty():
+            break
+    near = _with_distance(rows, moments).where(F.col("squared_distance") <= INNER_SQUARED_DISTANCE)
+    inner = _moments(near, INNER_CORRECTION)
+    # a group keeps its last estimate if no row lies near it
+    return inner.unionByName(moments.join(inner, "stratum", "left_anti")).checkpoint()
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:

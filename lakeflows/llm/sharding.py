@@ -156,7 +156,9 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 11, blocks: in
     spark = docs.sparkSession
     blocks = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.drop("shard", "slot")
-    key = F.col("doc_id")
+    # one column for the whole row, whatever its columns are called
+    rows = docs.select(F.col("doc_id").alias("shuffle_key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("shuffled_row"))
+    key = F.col("shuffle_key")
 
     def dealt(rows: DataFrame, matrix: DataFrame, ties: list[Column]) -> DataFrame:
         """Permute each block, send its rows to shards, and name the part of the shard they go to."""
@@ -170,7 +172,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 11, blocks: in
             .drop("block", "ends", "shuffle_rank", "shuffle_block")
         )
 
-    ids = docs.select("doc_id")
+    ids = rows.select("shuffle_key")
     sizes = ids.groupBy(F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(blocks)).alias("block")).agg(F.count("*").alias("n"))
     matrix = communication_matrix(sizes, shards, seed).checkpoint()
     parts = dealt(ids, matrix, []).groupBy("shard", "shuffle_part").agg(F.count("*").alias("n"))
@@ -180,12 +182,12 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 11, blocks: in
         F.col("shuffle_part").alias("to_part"),
         F.coalesce(F.sum("n").over(before), F.lit(0)).alias("part_start"),
     )
-    ties = [F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])]
+    ties = [F.xxhash64("shuffled_row")]
     order = Window.partitionBy("shard", "shuffle_part").orderBy(F.xxhash64(key, F.lit(seed + 3)), key, *ties)
     return (
-        dealt(docs, matrix, ties)
+        dealt(rows, matrix, ties)
         .withColumn("shuffle_rank", F.row_number().over(order))
         .join(F.broadcast(parts), (F.col("shard") == F.col("to_shard")) & (F.col("shuffle_part") == F.col("to_part")))
         .withColumn("slot", F.col("part_start") + F.col("shuffle_rank") - 1)
-        .select(*[F.col(f"`{c}`") for c in docs.columns], "shard", "slot")
+        .select("shuffled_row.*", "shard", "slot")
     )

@@ -83,15 +83,15 @@ def mix_sources(docs: DataFrame, weights: DataFrame, epochs: float = 1.0, seed:
         (F.col("weight") * bytes_per_weight / F.col("bytes")).alias("mixing_rate"),
     )
     rates = broadcast_if_small(rates, MAX_BROADCAST_SOURCES)
-    columns = [F.col(f"d.`{c}`") for c in docs.columns]
-    copies = poisson_copies(F.col("mixing_rate"), F.col("d.doc_id"), seed)
-    order = F.xxhash64("d.doc_id", "mixing_copy", F.lit(seed))
+    # one column for the whole row, whatever its columns are called
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("mixed_row"))
+    copies = poisson_copies(F.col("mixing_rate"), F.col("mixed_row.doc_id"), seed)
+    order = F.xxhash64("mixed_row.doc_id", "mixing_copy", F.lit(seed))
     dealt = (
-        docs.alias("d")
-        .join(rates, F.struct(F.col("d.source").alias("wanted_source")) == F.col("mixing_key"))
+        rows.join(rates, F.struct(F.col("mixed_row.source").alias("wanted_source")) == F.col("mixing_key"))
         .withColumn("mixing_copies", copies)
         .where("mixing_copies > 0")
         .withColumn("mixing_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("mixing_copies"))))
         .withColumn("mixing_order", order)
     )
-    return dealt.repartition("mixing_order").sortWithinPartitions("mixing_order").select(*columns)
+    return dealt.repartition("mixing_order").sortWithinPartitions("mixing_order").select("mixed_row.*")
