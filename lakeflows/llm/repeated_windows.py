@@ -22,12 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeflows.llm.text_hashing import mixed, prefix_hashes, span_hashes, text_slices
-from lakeflows.session import broadcast_if_small, shared_root
+from lakeflows.session import shared_root
 
 GRAM_BYTES = 32
 BLOCK_WINDOWS = 16
-#: Documents whose list of spans is broadcast to the scan of the texts; with more, both are shuffled.
-MAX_BROADCAST_DOCUMENTS = 300_000
+#: Bytes of span lists that are broadcast to the scan of the texts; with more, both are shuffled.
+MAX_BROADCAST_BYTES = 64_000_000
+#: A key is hot if it has more than this share of all rows, so there are at most as many hot keys as its inverse.
+HOT_SHARE, HOT_PARTS = 1e-5, 64
 
 PIECES = "doc_id long, first int, last int, gram_at int, digit long, whole long"
 
@@ -118,20 +120,40 @@ def _piece_batches(window: int, cut: Callable | None = None):
     return pieces
 
 
+def _with_keys(rows: DataFrame, keys: DataFrame, on: list[str], total: int) -> DataFrame:
+    """The ``rows`` whose key is in ``keys (*on, n)``, where ``n`` counts its rows.
+
+    Rows of a hot key are spread over many tasks, and only hot keys are copied to these.
+    """
+    hot = F.col("n") > max(total * HOT_SHARE, 1000)
+    marks = F.broadcast(keys.where(hot).select(*on, F.lit(HOT_PARTS).alias("parts")))
+    copies = F.when(hot, F.sequence(F.lit(0), F.lit(HOT_PARTS - 1))).otherwise(F.array(F.lit(0)))
+    spread = F.coalesce(F.pmod(F.xxhash64("doc_id", "first"), "parts"), F.lit(0)).cast("int")
+    marked = rows.join(marks, on, "left").withColumn("part", spread).drop("parts")
+    return marked.join(keys.select(*on, F.explode(copies).alias("part")), [*on, "part"], "left_semi").select(*rows.columns)
+
+
 def _radix_pass(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split pieces by their digit: those repeated as a whole, and one of each kind that shares only its digit."""
+    total = pieces.count()
     place = F.struct("doc_id", "first", "last", "gram_at")
     kinds = pieces.groupBy("digit", "whole").agg(F.count("*").alias("n"), F.min(place).alias("piece"))
-    repeated = pieces.join(kinds.where("n > 1").select("digit", "whole"), ["digit", "whole"])
-    contested = kinds.groupBy("digit").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    repeated = _with_keys(pieces, kinds.where("n > 1").select("digit", "whole", "n").checkpoint(), ["digit", "whole"], total)
+    contested = kinds.groupBy("digit").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
     still_open = (
-        kinds.join(contested, "digit")
-        .groupBy("piece.doc_id")
-        .agg(F.collect_list(F.struct("piece.first", "piece.last", "piece.gram_at")).alias("open"))
+        _with_keys(kinds.select("digit", "piece.*"), contested, ["digit"], total)
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("first", "last", "gram_at")).alias("open"))
     )
     return repeated.select("doc_id", "first", "last"), still_open
 
 
+def _broadcast_lists(table: DataFrame, lists: str) -> DataFrame:
+    """Mark a table of ``doc_id`` and span lists for broadcast if its bytes are few."""
+    rows, spans = table.agg(F.count("*"), F.coalesce(F.sum(F.size(lists)), F.lit(0))).first()
+    return F.broadcast(table) if 64 * rows + 32 * spans <= MAX_BROADCAST_BYTES else table
+
+
 def repeated_spans(docs: DataFrame, window: int = 400) -> DataFrame:
     """Byte spans of texts that lie in a window found elsewhere, the same text included.
 
@@ -145,13 +167,13 @@ def repeated_spans(docs: DataFrame, window: int = 400) -> DataFrame:
     found, still_open = _radix_pass(pieces)
 
     def opened(cut: Callable) -> DataFrame:
-        listed = broadcast_if_small(still_open.checkpoint(), MAX_BROADCAST_DOCUMENTS)
+        listed = _broadcast_lists(still_open.checkpoint(), "open")
         return texts.join(listed, "doc_id").mapInArrow(_piece_batches(window, cut), PIECES)
 
     repeated, still_open = _radix_pass(opened(_blocks).checkpoint())
     singles = opened(_single_windows).select("doc_id", "first", "digit").checkpoint()
-    again = singles.groupBy("digit").agg(F.count("*").alias("n")).where("n > 1").select("digit")
-    last = singles.join(again, "digit").select("doc_id", "first", F.col("first").alias("last"))
+    again = singles.groupBy("digit").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
+    last = _with_keys(singles, again, ["digit"], singles.count()).select("doc_id", "first", F.col("first").alias("last"))
     found = found.union(repeated).union(last)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,7 +221,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = 400) -> DataFrame:
                 names=["doc_id", "n_bytes", "removed", "kept"],
             )
 
-    spans = broadcast_if_small(repeated_spans(docs, window).checkpoint(), MAX_BROADCAST_DOCUMENTS)
+    spans = _broadcast_lists(repeated_spans(docs, window).checkpoint(), "spans")
     removed = F.coalesce("spans", F.array().cast("array<struct<start: long, end: long>>")).alias("removed")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return (
