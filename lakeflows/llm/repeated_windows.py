@@ -28,8 +28,8 @@ GRAM_BYTES = 32
 BLOCK_WINDOWS = 16
 #: Bytes of span lists that are broadcast to the scan of the texts; with more, both are shuffled.
 MAX_BROADCAST_BYTES = 64_000_000
-#: A key is hot if it has more than this share of all rows, so there are at most as many hot keys as its inverse.
-HOT_SHARE, HOT_PARTS = 1e-5, 64
+#: A key with more than this share of all rows is dealt to several tasks, so no more than its inverse are.
+TASK_SHARE = 1e-5
 
 PIECES = "doc_id long, first int, last int, gram_at int, digit long, whole long"
 
@@ -123,14 +123,15 @@ def _piece_batches(window: int, cut: Callable | None = None):
 def _with_keys(rows: DataFrame, keys: DataFrame, on: list[str], total: int) -> DataFrame:
     """The ``rows`` whose key is in ``keys (*on, n)``, where ``n`` counts its rows.
 
-    Rows of a hot key are spread over many tasks, and only hot keys are copied to these.
+    Keys with many rows are cut into parts of about equal size, at every size of the
+    data alike.  All parts of such keys together are at most twice the inverse of the share.
     """
-    hot = F.col("n") > max(total * HOT_SHARE, 1000)
-    marks = F.broadcast(keys.where(hot).select(*on, F.lit(HOT_PARTS).alias("parts")))
-    copies = F.when(hot, F.sequence(F.lit(0), F.lit(HOT_PARTS - 1))).otherwise(F.array(F.lit(0)))
-    spread = F.coalesce(F.pmod(F.xxhash64("doc_id", "first"), "parts"), F.lit(0)).cast("int")
-    marked = rows.join(marks, on, "left").withColumn("part", spread).drop("parts")
-    return marked.join(keys.select(*on, F.explode(copies).alias("part")), [*on, "part"], "left_semi").select(*rows.columns)
+    keys = keys.withColumn("parts", F.ceil(F.col("n") / max(total * TASK_SHARE, 1.0)).cast("int"))
+    marks = F.broadcast(keys.where("parts > 1").select(*on, "parts"))
+    part = F.coalesce(F.pmod(F.xxhash64("doc_id", "first"), "parts"), F.lit(0)).cast("int")
+    dealt = rows.join(marks, on, "left").withColumn("part", part).drop("parts")
+    copies = keys.select(*on, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    return dealt.join(copies, [*on, "part"], "left_semi").select(*rows.columns)
 
 
 def _radix_pass(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
