@@ -33,14 +33,19 @@ def pageview_top_projects(spark: SparkSession, tables_dir: str, k: int = 10) ->
     """
     start(spark)
     counts = Observation("dump lines")
-    invalid = F.count_if(F.col("reason").isNotNull()).alias("invalid_lines")
-    scanned = _parsed(spark, tables_dir).where("scanned").observe(counts, F.count("*").alias("lines"), invalid)
     folder = new_output_dir(spark, "top_projects")
-    write_parquet(pv.top_projects(pv.pageviews(scanned), k), folder)
+    write_parquet(top_projects_counting_lines(spark, tables_dir, k, counts), folder)
     store_report(spark, spark.createDataFrame([counts.get]), "pageview_top_projects")
     return spark.read.parquet(folder)
 
 
+def top_projects_counting_lines(spark: SparkSession, tables_dir: str, k: int, counts: Observation) -> DataFrame:
+    """The ``k`` projects with the most views; computing them also counts ``lines`` and ``invalid_lines``."""
+    invalid = F.count_if(F.col("reason").isNotNull()).alias("invalid_lines")
+    scanned = _parsed(spark, tables_dir).where("scanned").observe(counts, F.count("*").alias("lines"), invalid)
+    return pv.top_projects(pv.pageviews(scanned), k)
+
+
 def dump_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every file under the dump root: scanned or not, its period, lines and valid lines."""
     start(spark)

@@ -6,6 +6,7 @@ import io
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import Observation
 
 from lakeflows.plans import games, movies, pageviews, questions, text, trips
 from tests.conftest import tables
@@ -18,6 +19,10 @@ def plan_text(df) -> str:
     return buf.getvalue()
 
 
+def top_projects(spark, tables_dir):
+    return pageviews.top_projects_counting_lines(spark, tables_dir, 10, Observation())
+
+
 def test_trip_distances_broadcast_the_station_list(spark, data_root):
     plan = plan_text(trips.trip_distances(spark, tables(data_root, "0.001")))
     assert plan.count("BroadcastHashJoin") >= 2
@@ -25,7 +30,7 @@ def test_trip_distances_broadcast_the_station_list(spark, data_root):
 
 
 def test_top_projects_is_a_take_ordered(spark, data_root):
-    plan = plan_text(pageviews.pageview_top_projects(spark, tables(data_root, "0.001")))
+    plan = plan_text(top_projects(spark, tables(data_root, "0.001")))
     assert "TakeOrderedAndProject" in plan
 
 
@@ -35,7 +40,7 @@ def test_top_pages_limit_each_project_before_the_shuffle(spark, data_root):
 
 
 def test_scans_read_only_needed_columns(spark, data_root):
-    plan = plan_text(pageviews.pageview_top_projects(spark, tables(data_root, "0.001")))
+    plan = plan_text(top_projects(spark, tables(data_root, "0.001")))
     assert "ReadSchema: struct<path:string,value:string>" in plan
     plan = plan_text(movies.movie_rating_stats(spark, tables(data_root, "0.001")))
     assert "IsNotNull(movieid)" in plan
@@ -47,7 +52,7 @@ def test_scans_read_only_needed_columns(spark, data_root):
         trips.trip_distances, trips.station_activity, trips.top_routes, trips.unknown_terminal_trips,
         movies.movie_genre_report, movies.genre_rating_stats, movies.top_rated_per_genre,
         movies.rating_quality_report, movies.approx_rating_quantiles, movies.movie_reviews_report,
-        pageviews.pageview_top_projects, pageviews.movie_pageview_match, pageviews.pageview_domain_records,
+        top_projects, pageviews.movie_pageview_match, pageviews.pageview_domain_records,
         games.question_answer_stats, games.player_sessions, games.answer_speed_anomalies,
         questions.question_csv_ingest, text.batch_word_count, text.top_words,
     ],
