@@ -81,7 +81,9 @@ def approx_distinct(df: DataFrame, groups: Sequence[str], column: str, estimate:
     """Distinct ``column`` values per group, from one theta sketch per group.
 
     A sketch keeps up to 2^14 hashes: counts below that are exact, larger ones are
-    within about 1%.  With no ``groups`` the result is one row.
+    within about 1%.  With no ``groups`` the result is one row.  Values are hashed first,
+    since a sketch skips empty text.
     """
-    count = F.theta_sketch_estimate(F.theta_sketch_agg(column, 14)).cast("double").alias(estimate)
+    hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+    count = F.theta_sketch_estimate(F.theta_sketch_agg(hashed, 14)).cast("double").alias(estimate)
     return df.groupBy(*groups).agg(count) if groups else df.agg(count)

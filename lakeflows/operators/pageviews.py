@@ -29,6 +29,8 @@ DUMP_SUFFIX = ".combined"
 PERIOD_PATTERN = "[0-9]{4}-[0-9]{2}"
 CALENDAR_MONTH = r"\A[0-9]{4}-(0[1-9]|1[0-2])\z"
 WIKI_SOURCE_PREFIX = "wiki-dump-"
+#: A page sketch keeps up to 2^12 hashes (32 kB), for a standard error of 1.6%.
+REACH_SKETCH_BITS = 12
 PAGEVIEW_COLUMNS = ("path", "line_no", "period", "domain", "project", "mobile", "name", "views", "size")
 
 
@@ -227,6 +229,37 @@ def approx_distinct_pages(pv: DataFrame) -> DataFrame:
     return approx_distinct(pv, ["period", "project"], "name", estimate="pages_estimate")
 
 
+def page_sketches(parsed: DataFrame) -> DataFrame:
+    """One sketch of the pages viewed per dump file and project.
+
+    A file without a valid line leaves a row without a project, so that reloading it can
+    replace what it held before.  Names are hashed first, since a sketch skips empty text.
+    """
+    valid = F.col("reason").isNull()
+    return parsed.where("scanned").groupBy("path", "period", F.when(valid, F.col("project")).alias("project")).agg(
+        F.theta_sketch_agg(F.when(valid, F.xxhash64("name")), REACH_SKETCH_BITS).alias("pages")
+    )
+
+
+def page_reach(sketches: DataFrame) -> DataFrame:
+    """Estimated number of different pages per project and month, year and overall, from the sketches of files."""
+    year = F.when(F.col("period") != "none", F.substring("period", 1, 4))
+    spans = F.array_compact(F.array(F.col("period"), year, F.lit("all")))
+    reach = F.theta_sketch_estimate(F.theta_union_agg("pages", REACH_SKETCH_BITS)).cast("double")
+    return (
+        sketches.where("project IS NOT NULL")
+        .select("project", F.explode(spans).alias("span"), "pages")
+        .groupBy("project", "span")
+        .agg(reach.alias("pages_estimate"))
+    )
+
+
+def film_views_by_slug(wiki_items: DataFrame) -> DataFrame:
+    """Views of all ``[film]`` pages per slug: ``slug, wiki_views``."""
+    films = wiki_items.where(F.col("genres") == F.array(F.lit("film")))
+    return films.groupBy(F.lower("ftitle").alias("slug")).agg(F.sum("views").cast("bigint").alias("wiki_views"))
+
+
 def heavy_hitter_pages(pv: DataFrame, share: float = 0.001) -> DataFrame:
     """Pages ``(domain, name)`` holding at least ``share`` of all views, with their views.
 

@@ -9,6 +9,7 @@ the raw rows of a hot movie to one task.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -287,6 +288,51 @@ def attach_review_counts(items: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
+def complete_items(items: DataFrame, film_views: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Catalogue items with their wiki views, review count and mean rating in place of the placeholders.
+
+    Every item stays, with zeros where nothing is known.  ``film_views`` holds ``slug, wiki_views``.
+    """
+    rated = ratings.where(F.col("movieid").isNotNull()).groupBy("movieid").agg(
+        F.count("userid").alias("n_reviews"), F.avg("rating").alias("mean_rating")
+    )
+    joined = items.join(film_views, items.ftitle == film_views.slug, "left").join(rated, items.id == rated.movieid, "left")
+    filled = {"views": "wiki_views", "reviews": "n_reviews", "rating": "mean_rating"}
+    return joined.select(*[F.coalesce(F.col(filled[c]), items[c]).alias(c) if c in filled else items[c] for c in items.columns])
+
+
+def liked_movies(latest: DataFrame, least: float = 4.0) -> DataFrame:
+    """``userid, movieid`` of current ratings from ``least`` to 5.0."""
+    return latest.where(F.col("rating").between(least, 5.0)).select("userid", "movieid")
+
+
+def sets_liked_together(liked: DataFrame, min_users: int = 3, one_in: int = 200) -> DataFrame:
+    """Sets of two or more movies that at least ``min_users`` users, and one in ``one_in`` of all, like together.
+
+    Found by frequent-pattern growth, which mines the sets that end in each movie apart from
+    the others.  Movies that too few users like are dropped first: each of the rest is
+    liked by one in ``one_in`` users, so they are few, and so is what one user can hold.
+    ``liked`` is read several times.
+    """
+    spark = liked.sparkSession
+    users = liked.select("userid").distinct().count()
+    needed = max(min_users, -(-users // one_in))
+    popular = liked.groupBy("movieid").count().where(F.col("count") >= needed)
+    held = liked.join(popular, "movieid", "left_semi").groupBy("userid").agg(F.collect_set("movieid").alias("movies"))
+    held = held.where(F.size("movies") > 1).persist()
+    holders = held.count()
+    if holders < needed:
+        held.unpersist()
+        return spark.createDataFrame([], "movies array<bigint>, users bigint")
+    growth = FPGrowth(
+        itemsCol="movies",
+        minSupport=(needed - 0.5) / holders,  # half a user less, so that rounding cannot change the number
+        numPartitions=int(spark.conf.get("spark.sql.shuffle.partitions")),
+    )
+    sets = growth.fit(held).freqItemsets.where(F.size("items") > 1)
+    return sets.select(F.array_sort("items").alias("movies"), F.col("freq").alias("users"))
+
+
 def movies_without_ratings(catalogue: DataFrame, ratings: DataFrame) -> DataFrame:
     """Catalogue movies that no rating row refers to."""
     rated = ratings.where(F.col("movieid").isNotNull()).select("movieid").distinct()

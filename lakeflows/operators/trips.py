@@ -337,6 +337,50 @@ def bike_relocations(trips: DataFrame) -> DataFrame:
     )
 
 
+def last_arrivals(trips: DataFrame) -> DataFrame:
+    """For each trip, the last other trip that ended at its start terminal before it started, however long ago.
+
+    The departures and arrivals of a terminal are put in order hour by hour, so a busy terminal
+    is spread over many tasks.  The last two arrivals before an hour come from a table with one
+    row per terminal and hour; two, since a trip dated to end before it starts is not its own
+    arrival.  Arrivals at one time are ranked by id.  Trips with an unreadable date are left out.
+    """
+    dated = trips.select(
+        "id", "start_terminal", "end_terminal",
+        parse_trip_time(F.col("start_date")).alias("started"),
+        parse_trip_time(F.col("end_date")).alias("ended"),
+    ).where(F.col("started").isNotNull() & F.col("ended").isNotNull())
+    move = [
+        F.struct(F.col(f"{end}_terminal").alias("terminal"), F.col(time).alias("time"), F.lit(arrives).alias("arrives"), "id")
+        for end, time, arrives in (("start", "started", False), ("end", "ended", True))
+    ]
+    moves = dated.select(F.explode(F.array(*move)).alias("m")).select("m.*", F.date_trunc("hour", "m.time").alias("hour"))
+
+    before = Window.partitionBy("terminal", "hour").orderBy("time", "arrives", "id").rowsBetween(Window.unboundedPreceding, -1)
+    arrival = F.struct("time", "id")
+    moves = moves.withColumn("last", F.last(F.when(F.col("arrives"), arrival), ignorenulls=True).over(before))
+    moves = moves.withColumn("second", F.last(F.when(F.col("arrives"), F.col("last")), ignorenulls=True).over(before))
+
+    earlier = Window.partitionBy("terminal").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = moves.groupBy("terminal", "hour").agg(F.max(F.when(F.col("arrives"), F.struct("time", "id", "last"))).alias("end"))
+    hours = hours.withColumn("newest", F.when(F.col("end").isNotNull(), F.struct("end.time", "end.id")))
+    hours = hours.withColumn("next", F.coalesce("end.last", F.last("newest", ignorenulls=True).over(earlier)))
+    both = F.when(F.col("end").isNotNull(), F.struct("newest", "next"))
+    hours = hours.select("terminal", "hour", F.last(both, ignorenulls=True).over(earlier).alias("carried"))
+
+    last = F.coalesce("last", "carried.newest")
+    second = F.coalesce("second", F.when(F.col("last").isNotNull(), F.col("carried.newest")).otherwise(F.col("carried.next")))
+    found = F.when(last["id"] == F.col("id"), second).otherwise(last)
+    departures = moves.where(~F.col("arrives")).join(hours, ["terminal", "hour"]).withColumn("found", found)
+    return departures.select(
+        F.col("id").alias("trip_id"),
+        "terminal",
+        F.col("time").alias("start_time"),
+        F.col("found.id").alias("arrival_trip_id"),
+        F.col("found.time").alias("arrival_time"),
+    )
+
+
 def trip_speeds(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Average speed in miles per hour of trips between two different known stations."""
     joined = _ends(trips, stations, ["lat", "lon"]).where(

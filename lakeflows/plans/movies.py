@@ -9,7 +9,7 @@ from lakeflows.operators import movies as mv
 from lakeflows.operators import recommendations as rec
 from lakeflows.operators import ratings as rt
 from lakeflows.plans.common import lines, start, store_rejects, store_report, table
-from lakeflows.session import new_output_dir
+from lakeflows.session import new_output_dir, shared_root
 from lakeflows.sinks import merge_stored, write_parquet
 
 
@@ -120,6 +120,14 @@ def recommendation_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rec.held_out_error(rec.usable_ratings(rt.latest_ratings(_ratings(spark, tables_dir))[0]))
 
 
+def movies_liked_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of movies that many users like together, with the number of those users."""
+    start(spark)
+    shared_root(spark)
+    latest, _ = rt.latest_ratings(_ratings(spark, tables_dir))
+    return rt.sets_liked_together(rt.liked_movies(latest).checkpoint())
+
+
 def movie_year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Movies per release year, and those that list genres."""
     start(spark)

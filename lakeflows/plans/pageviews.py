@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from lakeflows.operators import movies as mv
 from lakeflows.operators import pageviews as pv
+from lakeflows.operators.ratings import complete_items
 from lakeflows.operators.similarity import similar_texts
-from lakeflows.plans.common import lines, start, store_report
+from lakeflows.plans.common import lines, start, store_report, table
 from lakeflows.session import new_output_dir, shared_root
 from lakeflows.sinks import write_parquet, write_partitions_replacing
 
@@ -151,6 +152,23 @@ def approx_distinct_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pv.approx_distinct_pages(_pageviews(spark, tables_dir))
 
 
+def add_page_sketches(spark: SparkSession, dump_lines: DataFrame, folder: str) -> DataFrame:
+    """Store a sketch of the pages of each dump file in ``dump_lines`` and return all stored sketches.
+
+    Only these lines are read: each file has its own partition, and adding it again replaces it.
+    """
+    sketches = pv.page_sketches(pv.parse_dump_lines(dump_lines)).withColumn("file_key", F.sha1("path"))
+    write_partitions_replacing(sketches, folder, ["file_key"])
+    return spark.read.schema(sketches.schema).parquet(folder).drop("file_key")
+
+
+def page_reach_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different pages viewed per project and month, year and overall, estimated from stored sketches of the dump files."""
+    start(spark)
+    folder = new_output_dir(spark, "page_sketches")
+    return pv.page_reach(add_page_sketches(spark, lines(spark, tables_dir, "pageview_lines"), folder))
+
+
 def approx_top_pages(spark: SparkSession, tables_dir: str, share: float = 0.001) -> DataFrame:
     """Pages holding at least ``share`` of all views, with their views."""
     start(spark)
@@ -182,6 +200,20 @@ def movie_pageview_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pv.movie_page_match(_film_matches(spark, tables_dir))
 
 
+def movie_items_complete(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The finished movie table: every catalogue item with its wiki views, review count and mean rating.
+
+    Stored as a Parquet dataset, replacing one at ``out_dir``, and read back.
+    """
+    start(spark)
+    out_dir = out_dir or new_output_dir(spark, "movie_items_complete")
+    items = _catalogue_items(spark, tables_dir)
+    items = items.select("source", *[c for c in items.columns if c != "source"])
+    views = pv.film_views_by_slug(pv.page_items(_pageviews(spark, tables_dir)))
+    write_parquet(complete_items(items, views, table(spark, tables_dir, "movie_ratings")), out_dir, mode="overwrite")
+    return spark.read.parquet(out_dir)
+
+
 def fuzzy_title_match(spark: SparkSession, tables_dir: str, percent: int = 70) -> DataFrame:
     """Wiki film pages whose title shares ``percent`` of its letter triples with a catalogue movie's."""
     start(spark)
@@ -367,6 +399,21 @@ SELECT id, ftitle, count(*) AS wiki_lines, CAST(sum(views) AS BIGINT) AS wiki_vi
 FROM matches GROUP BY id, ftitle
 """
 
+# Every catalogue item with wiki views, reviews and mean rating filled in.
+MOVIE_ITEMS_COMPLETE_SQL = _film_matches_sql() + """
+, whole_items AS (
+  SELECT t.movie_id AS id, t.clean, t.slug, t.year, m.genres
+  FROM titled t JOIN movie_rows m USING (path, line_no)
+  QUALIFY row_number() OVER (PARTITION BY t.movie_id ORDER BY path DESC, line_no DESC) = 1
+)
+SELECT 'movie-lens' AS source, i.id, clean AS title, i.slug AS ftitle, year,
+       CAST(coalesce((SELECT sum(views) FROM films f WHERE f.slug = i.slug), 0) AS BIGINT) AS views,
+       genres, '' AS domain, false AS mobile,
+       (SELECT count(userid) FROM movie_ratings r WHERE r.movieid = i.id) AS reviews,
+       coalesce((SELECT avg(rating) FROM movie_ratings r WHERE r.movieid = i.id), 0.0) AS rating
+FROM whole_items i
+"""
+
 # Wiki film-page views and distinct domains per catalogue movie and period.
 MOVIE_MONTHLY_WIKI_VIEWS_SQL = _film_matches_sql() + """
 SELECT id, substr(source, 11) AS period, CAST(sum(views) AS BIGINT) AS views,

@@ -141,6 +141,12 @@ def bike_relocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tr.bike_relocations(trips)
 
 
+def last_arrival_before_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each trip, the last bike that reached its start terminal before it, to see how long terminals wait for bikes."""
+    start(spark)
+    return tr.last_arrivals(_unique_trips(spark, tables_dir, "start_terminal", "end_terminal", "start_date", "end_date"))
+
+
 def station_daily_net_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily departures, arrivals and net inflow per terminal, for rebalancing."""
     start(spark)
@@ -350,6 +356,19 @@ SELECT id AS trip_id, bike, previous_id AS previous_trip_id, previous_end AS fro
 FROM ordered WHERE previous_end <> start_terminal
 """
 
+# Of all other trips that ended at a trip's start terminal before it started, the last one.
+LAST_ARRIVALS_SQL = _TRIPS_AND_STATIONS_CTE + """
+, dated AS (
+  SELECT id, start_terminal, end_terminal,
+         try_strptime(start_date, '%m/%d/%Y %H:%M') AS st, try_strptime(end_date, '%m/%d/%Y %H:%M') AS et
+  FROM trips
+), whole AS (SELECT * FROM dated WHERE st IS NOT NULL AND et IS NOT NULL)
+SELECT t.id AS trip_id, t.start_terminal AS terminal, t.st AS start_time,
+       max(struct_pack(et := a.et, id := a.id)).id AS arrival_trip_id, max(a.et) AS arrival_time
+FROM whole t LEFT JOIN whole a ON a.end_terminal = t.start_terminal AND a.et < t.st AND a.id <> t.id
+GROUP BY ALL
+"""
+
 # Speed of trips between two different known stations with a positive duration.
 TRIP_SPEEDS_SQL = _TRIPS_AND_STATIONS_CTE + """
 , pairs AS (

@@ -9,6 +9,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from lakeflows.operators.common import approx_distinct
 from lakeflows.plans import games as game_plans
 from lakeflows.plans import movies as movie_plans
 from lakeflows.plans import pageviews as pv_plans
@@ -18,6 +19,11 @@ from lakeflows.plans import trips as trip_plans
 from tests.conftest import tables
 
 
+def test_empty_text_counts_as_a_distinct_value(spark):
+    rows = spark.createDataFrame([("a", ""), ("a", "x"), ("b", ""), ("c", None)], "k string, v string")
+    assert {r.k: r.estimate for r in approx_distinct(rows, ["k"], "v").collect()} == {"a": 2, "b": 1, "c": 0}
+
+
 def test_distinct_estimates_within_their_bounds(spark, data_root):
     tables_dir = tables(data_root, "0.01")
     raters = {r.movieid: r.raters_estimate for r in movie_plans.approx_distinct_raters(spark, tables_dir).collect()}

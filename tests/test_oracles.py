@@ -40,8 +40,10 @@ CASES = [
     (pageviews.pageview_items_load, pageviews.PAGE_ITEMS_SQL, ["pageview_lines"]),
     (pageviews.page_genre_views, pageviews.PAGE_GENRE_VIEWS_SQL, ["pageview_lines"]),
     (pageviews.movie_pageview_match, pageviews.MOVIE_PAGEVIEW_MATCH_SQL, ["pageview_lines", "movie_lines"]),
+    (pageviews.movie_items_complete, pageviews.MOVIE_ITEMS_COMPLETE_SQL, ["pageview_lines", "movie_lines", "movie_ratings"]),
     (pageviews.movie_monthly_wiki_views, pageviews.MOVIE_MONTHLY_WIKI_VIEWS_SQL, ["pageview_lines", "movie_lines"]),
     (trips.station_daily_net_flow, trips.STATION_DAILY_NET_FLOW_SQL, ["trip_lines", "station_lines"]),
+    (trips.last_arrival_before_trip, trips.LAST_ARRIVALS_SQL, ["trip_lines", "station_lines"]),
     (trips.bike_relocations, trips.BIKE_RELOCATIONS_SQL, ["trip_lines", "station_lines"]),
     (pageviews.trending_pages, pageviews.TRENDING_PAGES_SQL, ["pageview_lines"]),
     (trips.trip_speeds, trips.TRIP_SPEEDS_SQL, ["trip_lines", "station_lines"]),
