@@ -27,7 +27,7 @@ KINDS = ("email", "ip", "card", "phone", "secret")
 BASE_KINDS = KINDS[:4]
 WINDOW = 96
 #: Texts are tagged in windows of this length; the tags of EDGE characters next to a cut come from the other window.
-READ = 256
+READ = 512
 EDGE = 24
 HIDDEN = 16
 #: One code for each ASCII character, one for other letters and one for all else.
@@ -219,9 +219,16 @@ class Tagger:
 
         def by_gate(weights: np.ndarray) -> np.ndarray:
             parts = weights.reshape(2, -1, 4, HIDDEN).transpose(0, 2, 1, 3).astype(np.float32)
-            parts[:, :3] /= 2  # a logistic gate is (1 + tanh(x / 2)) / 2
+            # all gates are read off 1 / (1 + exp(x)), which takes less time than tanh
+            parts[:, :3] *= -1
+            parts[:, 3] *= -2
             return np.ascontiguousarray(parts)
 
+        def logistic(x: np.ndarray) -> np.ndarray:
+            np.exp(x, out=x)
+            x += 1
+            return np.divide(1, x, out=x)
+
         inputs, recurrent = by_gate(self.inputs), by_gate(self.recurrent)
         output, moves = self.output.astype(np.float32), self.transitions.astype(np.float32)
         seen = np.ascontiguousarray(codes.T)
@@ -232,12 +239,10 @@ class Tagger:
             np.matmul(h[:, None], recurrent, out=fed)
             fed[0] += inputs[0].take(seen[t], 1)
             fed[1] += inputs[1].take(seen[-1 - t], 1)
-            np.tanh(fed, out=fed)
-            gates = fed[:, :3]
-            gates *= 0.5
-            gates += 0.5
-            c = fed[:, 1] * c + fed[:, 0] * fed[:, 3]
-            h = fed[:, 2] * np.tanh(c)
+            np.minimum(fed, 80, out=fed)  # beyond that exp is infinite
+            logistic(fed)
+            c = fed[:, 1] * c + fed[:, 0] * (2 * fed[:, 3] - 1)
+            h = fed[:, 2] * (2 * logistic(np.maximum(c, -40) * -2) - 1)
             states[0, t], states[1, -1 - t] = h
         scores = states[0] @ output[:HIDDEN] + states[1] @ output[HIDDEN:] + self.bias.astype(np.float32)
         best = np.ascontiguousarray(scores.transpose(0, 2, 1))
