@@ -27,3 +27,14 @@ def test_a_hot_key_is_spread(spark):
         assert held.count() > 4
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_copies_of_a_large_lookup_are_not_broadcast(spark):
+    rows = spark.range(100_000).select((F.col("id") % 5_000).alias("k"), "id")
+    lookup = spark.range(5_000).withColumnRenamed("id", "k").withColumn("name", F.col("k") + 1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "200k")  # one copy is below it, all together are above
+    try:
+        plan = join_hot_keys(rows, lookup, "k", ["id"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
