@@ -27,17 +27,16 @@ def read_line_record_stream(
     folder: str,
     schema: str = LINE_RECORD_SCHEMA,
     max_files_per_trigger: int = 1,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Line records (``path, line_no, value, arrived_at``) from Parquet files as they land.
 
     Files are taken oldest first by modification time, ``max_files_per_trigger``
-    per micro-batch.
+    per micro-batch, or as many as make ``max_bytes_per_trigger``.
+    Many small files are better taken by size, as every micro-batch has a fixed cost.
     """
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
-    )
+    limit = ("maxBytesPerTrigger", max_bytes_per_trigger) if max_bytes_per_trigger else ("maxFilesPerTrigger", max_files_per_trigger)
+    return spark.readStream.schema(schema).option(*limit).parquet(folder)
 
 
 def read_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
