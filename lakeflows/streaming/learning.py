@@ -104,8 +104,8 @@ def start_continuous_classifier(lines: DataFrame, table: str, checkpoint: str, w
                 found = step.select("path", "line_no", "position", "label", F.lit(known).cast("bigint").alias("model_samples"), (value > 0).cast("double").alias("prediction"))
                 scored = found if scored is None else scored.union(found)
             products, known = products + _products(step, features), upto
-        if scored is not None:
-            write_batch(scored, batch_id, table)
+        # without scores too, so that the table exists
+        write_batch(spark.createDataFrame([], SCORED).drop("batch_id") if scored is None else scored, batch_id, table)
         model = spark.createDataFrame([(known, features, products.ravel().tolist())], "samples bigint, features int, products array<double>")
         write_batch(model, batch_id, f"{table}_model")
         samples.unpersist()
