@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from lakeflows.operators import recommendations as rec
@@ -47,6 +48,22 @@ def test_best_unrated_movies_equal_a_sort_of_all_predictions(spark, monkeypatch,
     assert got == {user: pytest.approx(values[:10], abs=1e-5) for user, values in want.items()}
 
 
+def test_movies_that_cannot_be_among_the_best_are_not_scored(monkeypatch):
+    rng = np.random.default_rng(5)
+    movies = pd.DataFrame({"movieid": range(3000), "movie_offset": rng.normal(size=3000).round(1), "movie_factors": list(rng.normal(size=(3000, 4)) / 50)})
+    users = pd.DataFrame({"userid": range(40), "user_offset": 0.5, "user_factors": list(rng.normal(size=(40, 4))), "seen": [None, [7, 9]] * 20})
+    users.at[0, "user_factors"] = np.zeros(4)  # many equal scores
+    blocks, partition = [], np.partition
+    monkeypatch.setattr(np, "partition", lambda scores, *a, **b: blocks.append(scores.shape) or partition(scores, *a, **b))
+    found = pd.concat(rec._scorer(movies, 3.0, 10, block=100)(iter([users])))
+    assert len(blocks) < 15
+    for user in users.itertuples():
+        scores = np.stack(movies.movie_factors) @ user.user_factors + movies.movie_offset + 3.5
+        want = scores.drop(user.seen or []).sort_values(ascending=False, kind="stable")[:10]
+        own = found[found.userid == user.userid]
+        assert list(own.movieid) == list(want.index) and list(own.predicted_rating) == pytest.approx(list(want))
+
+
 def test_no_ratings_give_no_recommendations(spark):
     none = two_tastes(spark).limit(0)
     assert rec.recommend_movies(rec.fit_rating_model(none), none, none).collect() == []
