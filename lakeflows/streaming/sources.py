@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeflows.session import list_files_together
+
 # Landed line files: one file per source file, one record per line.
 LINE_RECORD_SCHEMA = "path string, line_no bigint, value string, arrived_at timestamp"
 
 
 def read_text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Lines of text files as they land: ``path, value, arrived_at`` (file modification time)."""
+    list_files_together(spark)
     return (
         spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
         .text(folder, lineSep="\n")
@@ -35,6 +38,7 @@ def read_line_record_stream(
     per micro-batch, or as many as make ``max_bytes_per_trigger``.
     Many small files are better taken by size, as every micro-batch has a fixed cost.
     """
+    list_files_together(spark)
     limit = ("maxBytesPerTrigger", max_bytes_per_trigger) if max_bytes_per_trigger else ("maxFilesPerTrigger", max_files_per_trigger)
     return spark.readStream.schema(schema).option(*limit).parquet(folder)
 
