@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +41,36 @@ def write_partitions_replacing(df: DataFrame, path: str, partition_by: Sequence[
     )
 
 
+def in_one_partition(df: DataFrame, block_bytes: int = 32 << 20) -> DataFrame:
+    """All rows of ``df`` in one partition.
+
+    One task has to read them all, so they travel in compressed Parquet blocks, each made
+    from about ``block_bytes`` of rows.
+    """
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def block() -> pa.RecordBatch:
+            out = pa.BufferOutputStream()
+            pq.write_table(pa.Table.from_batches(held), out, compression="zstd")
+            return pa.record_batch([pa.array([out.getvalue().to_pybytes()], pa.binary())], ["block"])
+
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(b.nbytes for b in held) >= block_bytes:
+                yield block()
+                held.clear()
+        if held:
+            yield block()
+
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in batch.column(0):
+                yield from pq.ParquetFile(pa.BufferReader(block.as_buffer())).iter_batches(10_000)
+
+    return df.mapInArrow(packed, "block binary").repartition(1).mapInArrow(unpacked, df.schema)
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     """Write CSV with a header into a new folder; fails if ``path`` exists.
 
@@ -46,7 +78,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     the work upstream of the write stays parallel; without it every part has a
     header of its own.  Blanks around text are kept.
     """
-    out = df.repartition(1) if single_file else df
+    out = in_one_partition(df) if single_file else df
     (
         out.write.mode("errorifexists")
         .option("header", True)

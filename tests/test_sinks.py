@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakeflows.plans import pageviews as pv_plans
 from lakeflows.sinks import write_bulk_files, write_csv, write_parquet, write_tuple_lines
+from lakeflows.sinks.files import in_one_partition
 from tests.conftest import tables
 
 
@@ -56,6 +57,18 @@ def test_csv_export_is_one_file_with_a_header(spark):
         write_csv(df, out)
 
 
+def test_rows_reach_one_partition_in_few_blocks(spark):
+    # Rows made up for the test.
+    df = spark.range(0, 30_000, 1, 3).selectExpr("id", "if(id % 3 = 0, null, concat(' q', id % 50)) AS text", "timestamp_micros(id) AS at")
+    for block_bytes in (1, 32 << 20):
+        together = in_one_partition(df, block_bytes)
+        assert together.schema == df.schema
+        assert together.groupBy(F.spark_partition_id()).count().count() == 1
+        assert sorted(together.collect()) == sorted(df.collect())
+    plan = in_one_partition(df)._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" in plan and "block" in plan.split("Exchange SinglePartition")[1]
+
+
 def test_tuple_lines_and_parquet_refuse_existing_paths(spark):
     df = spark.createDataFrame([(1, 3.542615227517951)], "id int, distance double")
     out = fresh("text")
