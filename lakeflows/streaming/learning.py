@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakeflows.sinks import write_parquet
 from lakeflows.sources.libsvm import parse_libsvm_lines
 from lakeflows.streaming.jobs import read_batches, start_batches, write_batch
 
@@ -104,8 +105,11 @@ def start_continuous_classifier(lines: DataFrame, table: str, checkpoint: str, w
                 found = step.select("path", "line_no", "position", "label", F.lit(known).cast("bigint").alias("model_samples"), (value > 0).cast("double").alias("prediction"))
                 scored = found if scored is None else scored.union(found)
             products, known = products + _products(step, features), upto
-        # without scores too, so that the table exists
-        write_batch(spark.createDataFrame([], SCORED).drop("batch_id") if scored is None else scored, batch_id, table)
+        if scored is None:
+            # a file without rows, so that the table exists also where empty folders are not kept
+            write_parquet(spark.createDataFrame([], SCORED).drop("batch_id"), f"{table}/batch_id={batch_id}", "overwrite")
+        else:
+            write_batch(scored, batch_id, table)
         model = spark.createDataFrame([(known, features, products.ravel().tolist())], "samples bigint, features int, products array<double>")
         write_batch(model, batch_id, f"{table}_model")
         samples.unpersist()

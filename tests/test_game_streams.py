@@ -110,3 +110,13 @@ def test_classifier_goes_on_learning_after_a_restart(spark):
         assert sum(row.label == row.prediction for row in rows) / len(rows) > 0.9
         tables.append({row.position: row.label for row in rows})
     assert tables[0] == tables[1]
+
+
+def test_classifier_keeps_a_table_without_scores(spark):
+    root = tempfile.mkdtemp(prefix="learning-")
+    landing, table, progress = (os.path.join(root, name) for name in ("in", "table", "progress"))
+    # samples made up for the test, too few to be scored
+    land(landing, [["1 1:0.5", "0 2:0.5"]])
+    learning.start_continuous_classifier(read_line_record_stream(spark, landing), table, progress).awaitTermination()
+    assert any(name.endswith(".parquet") for _, _, names in os.walk(table) for name in names)
+    assert jobs.read_batches(spark, table, learning.SCORED).collect() == []
